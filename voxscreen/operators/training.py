@@ -162,11 +162,12 @@ def holdout_auc(model, rows: DataFrame) -> float | None:
     return float(auc_evaluator().evaluate(scored))
 
 
-def _pool_map(fn, items, parallelism: int):
+def _pool_map(session, fn, items, parallelism: int):
+    """Run independent Spark jobs from a pool of driver threads."""
     if parallelism <= 1 or len(items) <= 1:
         return [fn(x) for x in items]
     with ThreadPool(min(parallelism, len(items))) as pool:
-        return pool.map(inheritable_thread_target(fn), items)
+        return pool.map(inheritable_thread_target(session)(fn), items)
 
 
 @dataclass(frozen=True)
@@ -196,7 +197,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
         val_c = reducer.transform(val).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
         return fit_c, val_c, fit_c.count(), val_c.count()
 
-    prepared = _pool_map(prepare, list(range(folds)), parallelism)
+    prepared = _pool_map(train.sparkSession, prepare, list(range(folds)), parallelism)
 
     def run(job):
         c, f = job
@@ -212,7 +213,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
 
     try:
         jobs = [(c, f) for c in candidates for f in range(folds)]
-        return _pool_map(run, jobs, parallelism)
+        return _pool_map(train.sparkSession, run, jobs, parallelism)
     finally:
         for fit_c, val_c, _, _ in prepared:
             fit_c.unpersist()
