@@ -134,3 +134,77 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
         part = _scored_rows(family_model(spark, folder, fam), held_out).withColumn("family", F.lit(fam))
         scored = part if scored is None else scored.unionByName(part)
     return metrics.binary_report(scored, ["family"], "label", "score", "probability", "prediction")
+
+
+# Reference SQL (DuckDB) stating the same results over the tables, used by
+# the tests to check the jobs above.  AUC is written as the brute-force share
+# of (class-1, class-0) pairs ordered correctly, ties counting half.
+
+LABELLED_SCORES_SQL = "SELECT * FROM test_scores WHERE class IN (0, 1)"
+
+PAIRWISE_AUC_SQL = f"""
+WITH r AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT model_name, count(*) FILTER (WHERE class = 1) AS n_pos,
+             count(*) FILTER (WHERE class = 0) AS n_neg FROM r GROUP BY model_name),
+w AS (SELECT a.model_name,
+             sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS wins
+      FROM r a JOIN r b ON a.model_name = b.model_name AND a.class = 1 AND b.class = 0
+      GROUP BY a.model_name)
+SELECT c.model_name, c.n_pos, c.n_neg,
+       CASE WHEN c.n_neg = 0 THEN 1.0 WHEN c.n_pos = 0 THEN 0.0
+            ELSE w.wins / (c.n_pos * c.n_neg) END AS auc
+FROM c LEFT JOIN w USING (model_name)
+"""
+
+CLASS_MEASURES_SQL = f"""
+WITH r AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT model_name, count(*) AS n,
+             count(*) FILTER (WHERE class = 1) AS n1, count(*) FILTER (WHERE class = 0) AS n0,
+             count(*) FILTER (WHERE class = 1 AND prediction = 1.0) AS tp1,
+             count(*) FILTER (WHERE class <> 1 AND prediction = 1.0) AS fp1,
+             count(*) FILTER (WHERE class = 1 AND prediction IS DISTINCT FROM 1.0) AS fn1,
+             count(*) FILTER (WHERE class = 0 AND prediction = 0.0) AS tp0,
+             count(*) FILTER (WHERE class <> 0 AND prediction = 0.0) AS fp0,
+             count(*) FILTER (WHERE class = 0 AND prediction IS DISTINCT FROM 0.0) AS fn0,
+             avg(CASE WHEN prediction = class THEN 1.0 ELSE 0.0 END) AS accuracy,
+             avg(-ln(least(greatest(CASE WHEN class = 1 THEN probability ELSE 1 - probability END,
+                                    1e-15), 1 - 1e-15))) AS log_loss
+      FROM r GROUP BY model_name)
+SELECT model_name, n,
+       n1::DOUBLE / n * CASE WHEN 2 * tp1 + fp1 + fn1 > 0 THEN 2.0 * tp1 / (2 * tp1 + fp1 + fn1) ELSE 0 END
+     + n0::DOUBLE / n * CASE WHEN 2 * tp0 + fp0 + fn0 > 0 THEN 2.0 * tp0 / (2 * tp0 + fp0 + fn0) ELSE 0 END AS f1,
+       accuracy, log_loss
+FROM c
+"""
+
+WEIGHTED_F1_SQL = f"SELECT model_name, n, f1 FROM ({CLASS_MEASURES_SQL})"
+ACCURACY_SQL = f"SELECT model_name, n, accuracy FROM ({CLASS_MEASURES_SQL})"
+LOG_LOSS_SQL = f"SELECT model_name, n, log_loss FROM ({CLASS_MEASURES_SQL})"
+
+MEASURES_BY_MODEL_SQL = f"""
+SELECT m.model_name, m.n, a.auc, m.f1, m.accuracy, m.log_loss
+FROM ({CLASS_MEASURES_SQL}) m JOIN ({PAIRWISE_AUC_SQL}) a USING (model_name)
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT model_name,
+       count(*) FILTER (WHERE class = 1 AND prediction = 1.0) AS tp,
+       count(*) FILTER (WHERE class = 0 AND prediction = 1.0) AS fp,
+       count(*) FILTER (WHERE class = 0 AND prediction = 0.0) AS tn,
+       count(*) FILTER (WHERE class = 1 AND prediction = 0.0) AS fn,
+       count(*) FILTER (WHERE prediction IS NULL OR prediction NOT IN (0.0, 1.0)) AS other
+FROM ({LABELLED_SCORES_SQL}) GROUP BY model_name
+"""
+
+ROC_POINTS_SQL = f"""
+WITH r AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT model_name, count(*) FILTER (WHERE class = 1) AS n_pos,
+             count(*) FILTER (WHERE class = 0) AS n_neg FROM r GROUP BY model_name),
+t AS (SELECT DISTINCT model_name, score FROM r)
+SELECT t.model_name, t.score AS threshold,
+       CASE WHEN c.n_pos > 0 THEN (SELECT count(*) FROM r WHERE r.model_name = t.model_name
+                                     AND r.class = 1 AND r.score >= t.score)::DOUBLE / c.n_pos END AS tpr,
+       CASE WHEN c.n_neg > 0 THEN (SELECT count(*) FROM r WHERE r.model_name = t.model_name
+                                     AND r.class = 0 AND r.score >= t.score)::DOUBLE / c.n_neg END AS fpr
+FROM t JOIN c USING (model_name)
+"""

@@ -224,3 +224,49 @@ def export_components_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """As `export_components`, with each listed name taken once (103
     inputs), so no measurement counts double in the components."""
     return _export(spark, folder, distinct=True)
+
+
+# Reference SQL (DuckDB) stating the same results over the tables, used by
+# the tests to check the jobs above.  FEATURE_COLUMNS_SQL lists the feature
+# columns in table order.
+
+FEATURE_COLUMNS_SQL = """
+SELECT row_number() OVER (ORDER BY ordinal_position)::INTEGER AS position, column_name
+FROM information_schema.columns
+WHERE table_name = 'voice_train'
+  AND lower(column_name) NOT IN ('class', 'recording_id', 'subject_id', 'recording_site', 'recorded_at')
+"""
+
+LABEL_CAST_SQL = "SELECT recording_id, class, class::DOUBLE AS label FROM voice_train"
+
+SITE_RANKS_SQL = """
+WITH c AS (SELECT recording_site, count(*) AS n_rows FROM voice_train GROUP BY recording_site),
+k AS (SELECT count(*) AS n FROM c WHERE recording_site IS NOT NULL)
+SELECT recording_site, n_rows,
+       CASE WHEN recording_site IS NULL THEN (SELECT n FROM k)
+            ELSE row_number() OVER (ORDER BY recording_site IS NULL, n_rows DESC,
+                                             recording_site COLLATE "binary") - 1 END::DOUBLE AS site_index
+FROM c
+"""
+
+BASELINE_POLYNOMIAL_SQL = """
+SELECT DISTINCT recording_id,
+       [ppe, ppe * ppe, dfa, ppe * dfa, dfa * dfa, rpde, ppe * rpde, dfa * rpde, rpde * rpde] AS poly
+FROM voice_train WHERE ppe IS NOT NULL AND dfa IS NOT NULL AND rpde IS NOT NULL
+"""
+
+FEATURE_BOUNDS_SQL = f"""
+WITH f AS ({FEATURE_COLUMNS_SQL}),
+u AS (UNPIVOT (SELECT COLUMNS(lambda c: lower(c) NOT IN ('class', 'recording_id', 'subject_id',
+                                                         'recording_site', 'recorded_at'))::DOUBLE
+               FROM voice_train)
+      ON COLUMNS(*) INTO NAME feature_name VALUE v),
+b AS (SELECT feature_name, min(v) AS min_value, max(v) AS max_value FROM u WHERE NOT isnan(v)
+      GROUP BY feature_name)
+SELECT f.position, f.column_name AS feature_name, b.min_value, b.max_value
+FROM f LEFT JOIN b ON b.feature_name = f.column_name
+"""
+
+CONSTANT_FEATURES_SQL = f"""
+SELECT feature_name, min_value AS value FROM ({FEATURE_BOUNDS_SQL}) WHERE min_value = max_value
+"""

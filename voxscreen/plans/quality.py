@@ -153,3 +153,51 @@ def hand_edited_rows(spark: SparkSession, folder: str) -> DataFrame:
 def usable_recordings(df: DataFrame) -> DataFrame:
     """Rows fit for training: class 0 or 1, no null or NaN feature."""
     return df.where(F.col(LABEL).isin(0, 1) & all_present(voice_features(df)))
+
+
+# Reference SQL (DuckDB) stating the same results over the tables, used by
+# the tests to check the jobs above.  KEY_HASH_0 is h(0, recording_id).
+
+KEY_HASH_0 = "('0x' || substr(md5('0:' || recording_id::VARCHAR), 1, 8))::BIGINT"
+
+RECORDING_COPIES_SQL = """
+SELECT recording_id, any_value(subject_id) AS subject_id, count(*) AS n_copies
+FROM voice_train GROUP BY recording_id
+"""
+
+SUBJECT_LABEL_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT recording_id, subject_id, class FROM voice_train WHERE class IN (0, 1)),
+g AS (SELECT subject_id, count(*) FILTER (WHERE class = 1) AS n_pos,
+             count(*) FILTER (WHERE class = 0) AS n_neg FROM r GROUP BY subject_id)
+SELECT subject_id, n_pos, n_neg,
+       CASE WHEN n_pos < n_neg THEN 1 WHEN n_neg < n_pos THEN 0 END AS minority
+FROM g WHERE n_pos > 0 AND n_neg > 0
+"""
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH s AS (SELECT recording_id, subject_id,
+                  CASE WHEN {KEY_HASH_0} % 100 >= 80 THEN 'test' ELSE 'train' END AS side
+           FROM voice_train),
+subj AS (SELECT subject_id, count(*) FILTER (WHERE side = 'test') AS test_rows,
+                count(*) FILTER (WHERE side = 'train') AS train_rows FROM s GROUP BY subject_id)
+SELECT (SELECT count(*) FROM (SELECT recording_id FROM s GROUP BY recording_id
+                              HAVING count(DISTINCT side) > 1)) AS shared_recordings,
+       (SELECT count(*) FROM subj WHERE test_rows > 0 AND train_rows > 0) AS shared_subjects,
+       (SELECT coalesce(sum(test_rows), 0) FROM subj WHERE train_rows > 0) AS test_rows_shared,
+       (SELECT count(*) FROM s WHERE side = 'test') AS test_rows
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH s AS (SELECT CASE WHEN {KEY_HASH_0} % 100 >= 80 THEN 'test' ELSE 'train' END AS split, class
+           FROM voice_train),
+g AS (SELECT split, class, count(*) AS n_rows FROM s GROUP BY split, class)
+SELECT split, class, n_rows, n_rows::DOUBLE / sum(n_rows) OVER (PARTITION BY split) AS share FROM g
+"""
+
+HAND_EDITED_SQL = """
+SELECT 'voice_train' AS table_name, count(*) AS n_rows, count(DISTINCT recording_id) AS n_keys
+FROM voice_train WHERE ppe = 1.0 AND dfa = 1.0 AND rpde = 1.0 AND num_pulses = 1
+UNION ALL
+SELECT 'upload_rows', count(*), count(DISTINCT (upload_id, row_no))
+FROM upload_rows WHERE ppe = 1.0 AND dfa = 1.0 AND rpde = 1.0 AND num_pulses = 1
+"""

@@ -74,3 +74,31 @@ def materialize_split(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{workspace.new_run_dir(spark, 'materialize_split')}/recordings"
     write_split(voice(spark, folder), target)
     return spark.read.parquet(target).select(RECORDING_KEY, "split", "label")
+
+
+# Reference SQL (DuckDB) stating the same results over the tables, used by
+# the tests to check the jobs above.  h(s, k) is the first 8 hex digits of
+# md5('<s>:<k>') read as an unsigned number.
+
+SUBJECT_SIDES_SQL = """
+SELECT subject_id,
+       CASE WHEN ('0x' || substr(md5('0:' || subject_id::VARCHAR), 1, 8))::BIGINT % 100 >= 80
+            THEN 'test' ELSE 'train' END AS split,
+       count(DISTINCT recording_id) AS n_recordings
+FROM voice_train GROUP BY subject_id
+"""
+
+TRAINING_FOLDS_SQL = """
+SELECT DISTINCT recording_id,
+       (('0x' || substr(md5('1:' || recording_id::VARCHAR), 1, 8))::BIGINT % 3)::INTEGER AS fold
+FROM voice_train
+WHERE ('0x' || substr(md5('0:' || recording_id::VARCHAR), 1, 8))::BIGINT % 100 < 80
+"""
+
+KEYED_SPLIT_SQL = """
+SELECT recording_id,
+       CASE WHEN ('0x' || substr(md5('0:' || recording_id::VARCHAR), 1, 8))::BIGINT % 100 >= 80
+            THEN 'test' ELSE 'train' END AS split,
+       class::DOUBLE AS label
+FROM voice_train
+"""

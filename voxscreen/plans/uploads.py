@@ -176,3 +176,63 @@ def intake_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return (uploads.join(counts, UPLOAD, "left")
             .select(UPLOAD, "status", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
                     F.coalesce("n_scorable", F.lit(0)).cast("bigint").alias("n_scorable")))
+
+
+# Reference SQL (DuckDB) stating the same results over the tables, used by
+# the tests to check the jobs above.
+
+ACCEPTED_UPLOADS_SQL = (
+    "SELECT upload_id, file_name FROM uploads "
+    "WHERE file_name IS NOT NULL AND file_name <> '' AND ends_with(file_name, '.csv')")
+
+SUBMISSION_STATUS_SQL = """
+SELECT upload_id,
+       CASE WHEN file_name IS NULL THEN 'no_file'
+            WHEN file_name = '' THEN 'empty_name'
+            WHEN NOT ends_with(file_name, '.csv') THEN 'wrong_type'
+            ELSE 'accepted' END AS status
+FROM uploads
+"""
+
+LINE_VERDICTS_SQL = """
+SELECT DISTINCT upload_id, row_no, prediction,
+       CASE WHEN prediction = 0.0 THEN 'negative' WHEN prediction = 1.0 THEN 'positive' END AS verdict
+FROM row_predictions
+"""
+
+FIRST_ROW_VERDICTS_SQL = """
+WITH p AS (SELECT DISTINCT upload_id, row_no, prediction FROM row_predictions),
+f AS (SELECT upload_id, min(row_no) AS first_row_no, count(*) AS n_lines FROM p GROUP BY upload_id)
+SELECT f.upload_id, f.first_row_no, p.prediction,
+       CASE WHEN p.prediction = 0.0 THEN 'negative' WHEN p.prediction = 1.0 THEN 'positive' END AS verdict,
+       f.n_lines
+FROM f JOIN p ON p.upload_id = f.upload_id AND p.row_no = f.first_row_no
+"""
+
+PREDICTION_COVERAGE_SQL = f"""
+WITH acc AS ({ACCEPTED_UPLOADS_SQL}),
+l AS (SELECT DISTINCT upload_id, row_no FROM upload_rows),
+p AS (SELECT DISTINCT upload_id, row_no, prediction FROM row_predictions),
+lp AS (SELECT l.upload_id, p.prediction, p.row_no IS NOT NULL AS has_p
+       FROM l LEFT JOIN p ON l.upload_id = p.upload_id AND l.row_no = p.row_no),
+orphans AS (SELECT p.upload_id FROM p LEFT JOIN l ON l.upload_id = p.upload_id AND l.row_no = p.row_no
+            WHERE l.row_no IS NULL)
+SELECT acc.upload_id,
+       (SELECT count(*) FROM lp WHERE lp.upload_id = acc.upload_id) AS n_lines,
+       (SELECT count(*) FROM lp WHERE lp.upload_id = acc.upload_id AND has_p) AS n_predicted,
+       (SELECT count(*) FROM lp WHERE lp.upload_id = acc.upload_id AND prediction IN (0.0, 1.0)) AS n_usable,
+       (SELECT count(*) FROM orphans o WHERE o.upload_id = acc.upload_id) AS n_orphan
+FROM acc
+"""
+
+FIRST_ROW_DISAGREEMENT_SQL = """
+WITH p AS (SELECT DISTINCT upload_id, row_no, prediction FROM row_predictions WHERE prediction IN (0.0, 1.0)),
+g AS (SELECT upload_id, arg_min(prediction, row_no) AS first_prediction,
+             count(*) FILTER (WHERE prediction = 1.0) AS n_positive,
+             count(*) FILTER (WHERE prediction = 0.0) AS n_negative
+      FROM p GROUP BY upload_id)
+SELECT upload_id, first_prediction, n_positive, n_negative,
+       (CASE WHEN first_prediction = 1.0 THEN n_negative ELSE n_positive END)::DOUBLE
+         / (n_positive + n_negative) AS share_disagree
+FROM g WHERE n_positive > 0 AND n_negative > 0
+"""
