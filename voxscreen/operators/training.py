@@ -179,45 +179,85 @@ class FoldScore:
     auc: float | None
 
 
+@dataclass
+class Reduced:
+    """Scaling and components fitted on some rows, and those rows reduced."""
+
+    reducer: PipelineModel
+    fit_rows: DataFrame
+    val_rows: DataFrame | None
+    n_fit: int
+    n_validate: int
+
+
+def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
+    fit = train if fold is None else train.where(F.col("fold") != fold)
+    reducer = Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"),
+                               PCA(k=k, inputCol="scaled", outputCol="components")]).fit(fit)
+    fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
+    val_c = None
+    n_val = 0
+    if fold is not None:
+        val = train.where(F.col("fold") == fold)
+        val_c = reducer.transform(val).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
+        n_val = val_c.count()
+    return Reduced(reducer, fit_c, val_c, fit_c.count(), n_val)
+
+
+def _release(reduced: Reduced) -> None:
+    reduced.fit_rows.unpersist()
+    if reduced.val_rows is not None:
+        reduced.val_rows.unpersist()
+
+
+def _leading(rows: DataFrame, k: int, k_max: int) -> DataFrame:
+    return rows if k >= k_max else rows.withColumn("components", first_components("components", k))
+
+
 def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int = 3,
-                   parallelism: int = 8) -> list[FoldScore]:
+                   parallelism: int = 8, with_full: bool = False):
     """Validation AUC of every candidate on every fold of `train`.
 
     `train` has the columns of `training_frame`.  For each fold, scaling and
-    components are fitted on the other folds only.
+    components are fitted on the other folds only.  With `with_full`, the
+    same stages are also fitted on all of `train` at the same time, and
+    (scores, reduced) is returned so a final fit can reuse them.
     """
     k_max = max(c.pca_k for c in candidates)
-
-    def prepare(f: int):
-        fit = train.where(F.col("fold") != f)
-        val = train.where(F.col("fold") == f)
-        reducer = Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"),
-                                   PCA(k=k_max, inputCol="scaled", outputCol="components")]).fit(fit)
-        fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
-        val_c = reducer.transform(val).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
-        return fit_c, val_c, fit_c.count(), val_c.count()
-
-    prepared = _pool_map(train.sparkSession, prepare, list(range(folds)), parallelism)
+    session = train.sparkSession
+    targets = list(range(folds)) + ([None] if with_full else [])
+    prepared = _pool_map(session, lambda f: _reduce(train, f, k_max), targets, parallelism)
 
     def run(job):
         c, f = job
-        fit_c, val_c, n_fit, n_val = prepared[f]
-        if c.pca_k < k_max:
-            fit_c = fit_c.withColumn("components", first_components("components", c.pca_k))
-            val_c = val_c.withColumn("components", first_components("components", c.pca_k))
+        part = prepared[f]
         auc = None
-        if n_fit > 0 and n_val > 0:
-            model = classifier(c, "components").fit(fit_c)
-            auc = holdout_auc(model, val_c)
-        return FoldScore(c.candidate_id, f, n_fit, n_val, auc)
+        if part.n_fit > 0 and part.n_validate > 0:
+            model = classifier(c, "components").fit(_leading(part.fit_rows, c.pca_k, k_max))
+            auc = holdout_auc(model, _leading(part.val_rows, c.pca_k, k_max))
+        return FoldScore(c.candidate_id, f, part.n_fit, part.n_validate, auc)
 
     try:
         jobs = [(c, f) for c in candidates for f in range(folds)]
-        return _pool_map(train.sparkSession, run, jobs, parallelism)
+        scores = _pool_map(session, run, jobs, parallelism)
+    finally:
+        for part in prepared[:folds]:
+            _release(part)
+    if with_full:
+        return scores, prepared[folds]
+    return scores
+
+
+def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) -> PipelineModel:
+    """The winner's chain on all training rows, reusing the scaling and
+    components already fitted there when they have the winner's k."""
+    try:
+        if full.reducer.stages[1].getK() == best.pca_k:
+            clf = classifier(best, "components", seed=seed).fit(full.fit_rows)
+            return PipelineModel(stages=[*full.reducer.stages, clf])
+        return chain(best, seed=seed).fit(train)
     finally:
-        for fit_c, val_c, _, _ in prepared:
-            fit_c.unpersist()
-            val_c.unpersist()
+        _release(full)
 
 
 def mean_scores(scores: Sequence[FoldScore]) -> dict[int, float | None]:

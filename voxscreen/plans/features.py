@@ -44,11 +44,6 @@ EXPORT_K = 78
 EXPORT_LIST = "component_export"
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed upload lines, one per (upload_id, row_no): repeats are copies."""
-    return read_table(spark, folder, "upload_rows").dropDuplicates(list(LINE_KEY))
-
-
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """recording_id and the 753 features as one array of doubles for every
     row that can be assembled (no null, no NaN), repeats included.  Rows set
@@ -76,8 +71,9 @@ def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     df = voice(spark, folder)
     features = voice_features(df)
     bounds = fitted_bounds(df, features)
-    lines = _lines(spark, folder).where(all_non_null(features))
-    return lines.select(*LINE_KEY, scaled_array(features, bounds).alias("scaled"))
+    lines = read_table(spark, folder, "upload_rows").where(all_non_null(features))
+    return (lines.select(*LINE_KEY, scaled_array(features, bounds).alias("scaled"))
+            .dropDuplicates(list(LINE_KEY)))
 
 
 def constant_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,8 +125,9 @@ def pca_project(spark: SparkSession, folder: str) -> DataFrame:
     features = voice_features(df)
     model = _fit_components(df, features, PCA_K)
     signs = axis_signs(model.stages[1].pc.toArray())
-    lines = _lines(spark, folder).where(all_present(features)) \
-        .select(*LINE_KEY, feature_vector(features).alias("features"))
+    lines = (read_table(spark, folder, "upload_rows").where(all_present(features))
+             .select(*LINE_KEY, feature_vector(features).alias("features"))
+             .dropDuplicates(list(LINE_KEY)))
     return model.transform(lines).select(*LINE_KEY, signed_components("components", signs).alias("components"))
 
 
@@ -146,7 +143,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     index, all zeros for a missing or unseen site."""
     df = voice(spark, folder)
     labels = category_labels(df, SITE)
-    return (df.dropDuplicates([RECORDING_KEY])
+    return (df.select(RECORDING_KEY, SITE).dropDuplicates([RECORDING_KEY])
             .select(RECORDING_KEY, indicators(index_column(SITE, labels), len(labels)).alias("site_vector")))
 
 
@@ -158,14 +155,15 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     for col in (SITE, "_gender_text"):
         labels = category_labels(df, col)
         parts.append(indicators(index_column(col, labels), len(labels)))
-    return df.dropDuplicates([RECORDING_KEY]).select(RECORDING_KEY, F.concat(*parts).alias("encoded"))
+    return (df.select(RECORDING_KEY, SITE, "_gender_text").dropDuplicates([RECORDING_KEY])
+            .select(RECORDING_KEY, F.concat(*parts).alias("encoded")))
 
 
 def polynomial_expand(spark: SparkSession, folder: str) -> DataFrame:
     """All degree-one and degree-two monomials of ppe, dfa and rpde (9 terms,
     no constant) per recording whose three inputs are non-null."""
     inputs = ["ppe", "dfa", "rpde"]
-    df = voice(spark, folder).dropDuplicates([RECORDING_KEY])
+    df = voice(spark, folder).select(RECORDING_KEY, *inputs).dropDuplicates([RECORDING_KEY])
     return (df.where(F.col("ppe").isNotNull() & F.col("dfa").isNotNull() & F.col("rpde").isNotNull())
             .select(RECORDING_KEY, F.array(*degree2_terms(inputs)).alias("poly")))
 

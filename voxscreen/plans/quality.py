@@ -17,6 +17,7 @@ from voxscreen.functions.checks import all_present, first_nan_column, first_null
 from voxscreen.functions.keys import keyed_side
 from voxscreen.functions.sqltext import string_lit
 from voxscreen.operators.features import double_array
+from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import small_frame, voice, voice_features
 from voxscreen.sources.sinks import write_parquet
 from voxscreen.sources.tables import read_table
@@ -66,7 +67,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     df = voice(spark, folder)
     features = voice_features(df)
     reason, column = _reason(features)
-    checked = df.dropDuplicates([RECORDING_KEY]).withColumn("reason", reason).withColumn("column_name", column)
+    checked = one_per_key(df, [RECORDING_KEY]).withColumn("reason", reason).withColumn("column_name", column)
     run = workspace.new_run_dir(spark, "quarantine_invalid_rows")
     write_parquet(checked.where(F.col("reason").isNotNull()), f"{run}/quarantine")
     write_parquet(checked.where(F.col("reason").isNull()).drop("reason", "column_name"), f"{run}/clean")
@@ -77,7 +78,7 @@ def dedupe_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per recording with its speaker and number of copies; the
     deduplicated table, all columns, is written alongside."""
     df = voice(spark, folder)
-    write_parquet(df.dropDuplicates([RECORDING_KEY]),
+    write_parquet(one_per_key(df, [RECORDING_KEY]),
                   f"{workspace.new_run_dir(spark, 'dedupe_recordings')}/recordings")
     return df.groupBy(RECORDING_KEY).agg(F.first(SUBJECT_KEY).alias(SUBJECT_KEY),
                                          F.count(F.lit(1)).alias("n_copies"))
@@ -87,7 +88,7 @@ def subject_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Speakers with labelled recordings of both classes, with the counts
     and the minority class (null on a tie)."""
     recs = (voice(spark, folder).where(F.col(LABEL).isin(0, 1))
-            .dropDuplicates([RECORDING_KEY]).select(SUBJECT_KEY, LABEL))
+            .select(RECORDING_KEY, SUBJECT_KEY, LABEL).dropDuplicates([RECORDING_KEY]))
     counts = recs.groupBy(SUBJECT_KEY).agg(F.count_if(F.col(LABEL) == 1).alias("n_pos"),
                                            F.count_if(F.col(LABEL) == 0).alias("n_neg"))
     return (counts.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))

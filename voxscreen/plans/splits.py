@@ -36,7 +36,7 @@ def rebalance_report(spark: SparkSession, folder: str) -> DataFrame:
 def subject_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each speaker's side ('test' when h(0, subject_id) mod 100 >= 80) and
     number of distinct recordings; a speaker never straddles the split."""
-    recs = voice(spark, folder).dropDuplicates([RECORDING_KEY]).select(SUBJECT_KEY)
+    recs = voice(spark, folder).select(RECORDING_KEY, SUBJECT_KEY).dropDuplicates([RECORDING_KEY])
     return (recs.groupBy(SUBJECT_KEY).agg(F.count(F.lit(1)).alias("n_recordings"))
             .select(SUBJECT_KEY, keyed_side(SUBJECT_KEY).alias("split"), "n_recordings"))
 

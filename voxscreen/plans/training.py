@@ -24,6 +24,7 @@ from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_side
 from voxscreen.operators import metrics
 from voxscreen.operators.features import assembler
+from voxscreen.operators.rows import one_per_key
 from voxscreen.operators.training import (
     PRESETS,
     SEED,
@@ -35,6 +36,7 @@ from voxscreen.operators.training import (
     cross_validate,
     holdout_auc,
     mean_scores,
+    refit,
     scoring_model,
     training_frame,
 )
@@ -105,10 +107,10 @@ def fit_family(spark: SparkSession, folder: str, family: str):
         train = data.where(F.col("side") == "train")
         test = data.where(F.col("side") == "test")
         candidates = _grid(spark, folder, family)
-        scores = cross_validate(train, candidates, parallelism=parallelism(spark))
+        scores, full = cross_validate(train, candidates, parallelism=parallelism(spark), with_full=True)
         means = mean_scores(scores)
         best = best_candidate(candidates, means)
-        fitted = chain(best).fit(train)
+        fitted = refit(best, full, train)
         n_train, n_test = _side_counts(data)
         test_auc = holdout_auc(fitted, test)
     finally:
@@ -341,8 +343,8 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{workspace.new_run_dir(spark, 'model_roundtrip')}/model"
     save_model(model, path)
     loaded = load_model(path)
-    lines = (read_table(spark, folder, "upload_rows").dropDuplicates(["upload_id", "row_no"])
-             .where(all_present(features)))
+    lines = one_per_key(read_table(spark, folder, "upload_rows").where(all_present(features))
+                        .select("upload_id", "row_no", *features), ["upload_id", "row_no"])
     produced = ["features", "scaled", "components", "rawPrediction", "probability", "prediction"]
     before = (model.transform(lines)
               .withColumn("probability_before", vector_to_array("probability")[1]).drop(*produced))

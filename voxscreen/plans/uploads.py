@@ -17,6 +17,7 @@ from voxscreen import workspace
 from voxscreen.columns import LINE_KEY
 from voxscreen.functions.checks import all_present, is_accepted, upload_status, verdict
 from voxscreen.functions.sqltext import ident
+from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import voice, voice_features
 from voxscreen.plans.training import family_model
 from voxscreen.sources.sinks import write_lines, write_parquet
@@ -117,11 +118,13 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every scorable landed line (any upload status) with the saved
     logistic model; unscorable lines are written to a quarantine table."""
     features = _features(spark, folder)
-    lines = _lines(spark, folder).dropDuplicates(list(LINE_KEY))
+    lines = _lines(spark, folder)
     ok = all_present(features)
-    write_parquet(lines.where(~ok).select(*LINE_KEY),
+    write_parquet(lines.where(~ok).select(*LINE_KEY).distinct(),
                   f"{workspace.new_run_dir(spark, 'batch_score')}/unscorable")
-    return score_lines(family_model(spark, folder, "logistic"), lines.where(ok))
+    # Copies of a line score identically, so copies are dropped after
+    # scoring, on three narrow columns instead of hundreds.
+    return score_lines(family_model(spark, folder, "logistic"), lines.where(ok)).dropDuplicates(list(LINE_KEY))
 
 
 def score_upload_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +138,9 @@ def score_upload_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n_lines"), F.min("row_no").alias("first_row_no")))
     first_lines = (lines.join(per_upload.select(UPLOAD, F.col("first_row_no").alias("row_no")),
                               list(LINE_KEY), "left_semi")
-                   .dropDuplicates(list(LINE_KEY)).where(all_present(features)))
-    scored = score_lines(family_model(spark, folder, "logistic"), first_lines).drop("row_no")
+                   .where(all_present(features)))
+    scored = (score_lines(family_model(spark, folder, "logistic"), first_lines)
+              .dropDuplicates(list(LINE_KEY)).drop("row_no"))
     return (accepted.join(per_upload, UPLOAD, "left").join(scored, UPLOAD, "left")
             .select(UPLOAD, "file_name", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
                     "first_row_no", "probability",
@@ -149,8 +153,8 @@ def score_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     all its columns plus the class probabilities and prediction, built on
     the executors and written as line-delimited text."""
     features = _features(spark, folder)
-    lines = (_lines(spark, folder).join(_accepted(spark, folder).select(UPLOAD), UPLOAD, "left_semi")
-             .dropDuplicates(list(LINE_KEY)).where(all_present(features)))
+    lines = one_per_key(_lines(spark, folder).join(_accepted(spark, folder).select(UPLOAD), UPLOAD, "left_semi")
+                        .where(all_present(features)), LINE_KEY)
     columns = lines.columns
     scored = (family_model(spark, folder, "logistic").transform(lines)
               .withColumn("_probability", vector_to_array("probability")))
@@ -166,12 +170,12 @@ def intake_uploads(spark: SparkSession, folder: str) -> DataFrame:
     of rejected or unknown uploads go to quarantine with their status."""
     features = _features(spark, folder)
     uploads = _uploads(spark, folder).select(UPLOAD, upload_status("file_name").alias("status"))
-    lines = _lines(spark, folder).dropDuplicates(list(LINE_KEY))
+    lines = one_per_key(_lines(spark, folder), LINE_KEY)
     tagged = lines.join(uploads, UPLOAD, "left").withColumn("status", F.coalesce("status", F.lit("unknown")))
     run = workspace.new_run_dir(spark, "intake_uploads")
     write_parquet(tagged.where(F.col("status") == "accepted").drop("status"), f"{run}/landing")
     write_parquet(tagged.where(F.col("status") != "accepted"), f"{run}/quarantine")
-    counts = (lines.select(*LINE_KEY, all_present(features).alias("_ok"))
+    counts = (_lines(spark, folder).select(*LINE_KEY, all_present(features).alias("_ok")).dropDuplicates(list(LINE_KEY))
               .groupBy(UPLOAD).agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("_ok").alias("n_scorable")))
     return (uploads.join(counts, UPLOAD, "left")
             .select(UPLOAD, "status", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),

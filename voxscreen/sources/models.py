@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from voxscreen import workspace
+from voxscreen import __version__, workspace
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
@@ -36,7 +36,8 @@ def load_model(path: str) -> PipelineModel:
 
 def registry_path(spark: SparkSession, train_table: str, family: str) -> str:
     """Where the published `family` model trained from `train_table` lives."""
-    return f"{workspace.root(spark)}/models/{workspace.table_key(spark, train_table)}/{family}"
+    key = workspace.table_key(spark, train_table)
+    return f"{workspace.root(spark)}/models/v{__version__}/{key}/{family}"
 
 
 def published_model(spark: SparkSession, train_table: str, family: str,
