@@ -89,3 +89,18 @@ def test_pca_loadings_match_numpy(spark, sf001):
     for comp in range(1, 6):
         mine = got[got.component == comp].sort_values("position")["loading"].to_numpy()
         np.testing.assert_allclose(mine, vectors[:, comp - 1], atol=1e-6)
+
+
+def test_upload_drift_brute_force(spark, sf001):
+    df = voice(spark, sf001)
+    features = voice_features(df)
+    bounds = {r["feature_name"]: (r["min_value"], r["max_value"]) for r in feat.bounds_table(df, features).collect()}
+    lines = spark.read.parquet(sf001 + "/upload_rows.parquet").where(all_present(features)) \
+        .dropDuplicates(["upload_id", "row_no"]).select(feat.double_array(features).alias("x")).collect()
+    got = {r["feature_name"]: (r["n_lines"], r["n_below"], r["n_above"])
+           for r in plans.upload_drift(spark, sf001).collect()}
+    for i, name in enumerate(features):
+        lo, hi = bounds[name]
+        below = sum(1 for r in lines if r["x"][i] < lo)
+        above = sum(1 for r in lines if r["x"][i] > hi)
+        assert got[name] == (len(lines), below, above)

@@ -44,3 +44,11 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+CASES_ADDED = [(evaluation.calibration_by_model, evaluation.CALIBRATION_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES_ADDED, ids=[c[0].__name__ for c in CASES_ADDED])
+def test_added_job_matches_sql(spark, job, sql):
+    folder = data_dir("sf0.01")
+    assert_same(job(spark, folder), duck(folder), sql)

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxscreen import workspace
 from voxscreen.operators.running import running_totals
 
 EPSILON = 1e-15
@@ -42,18 +43,24 @@ def _clipped_true_probability(label: Column, probability: Column) -> Column:
 
 
 def score_histogram(df: DataFrame, group: Sequence[str], label: str, score: str,
-                    probability: str | None = None, prediction: str | None = None) -> DataFrame:
+                    probability: str | None = None, prediction: str | None = None,
+                    materialize: bool = True) -> DataFrame:
     """One row per (group, score) with the counts every measure needs.
 
     Only rows with label 0 or 1 are counted.  Columns: the group columns,
     `score`, n_pos, n_neg, tp, fp, tn, fn, other_pos, other_neg (class 1 or 0
     rows whose prediction is neither 0 nor 1) and loss_sum.
+
+    Several measures read the histogram; with `materialize` it is written
+    once to the session's checkpoint folder (a reliable checkpoint), so the
+    scored rows are read in exactly one pass and a lost executor does not
+    send every reader back to them.
     """
     y = F.col(label).cast("int")
     pred = F.col(prediction).cast("double") if prediction else F.lit(None).cast("double")
     prob = F.col(probability).cast("double") if probability else F.lit(None).cast("double")
     odd = ~pred.isin(0.0, 1.0) | pred.isNull()
-    return (labelled(df, label)
+    hist = (labelled(df, label)
             .groupBy(*group, F.col(score).alias("score"))
             .agg(F.count_if(y == 1).alias("n_pos"),
                  F.count_if(y == 0).alias("n_neg"),
@@ -64,6 +71,10 @@ def score_histogram(df: DataFrame, group: Sequence[str], label: str, score: str,
                  F.count_if((y == 1) & odd).alias("other_pos"),
                  F.count_if((y == 0) & odd).alias("other_neg"),
                  F.sum(-F.log(_clipped_true_probability(y, prob))).alias("loss_sum")))
+    if materialize:
+        workspace.root(df.sparkSession)
+        hist = hist.checkpoint(eager=True)
+    return hist
 
 
 def _auc_from(pairs: Column, n_pos: Column, n_neg: Column) -> Column:
@@ -149,11 +160,9 @@ def summary_by_group(hist: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def binary_report(scored: DataFrame, group: Sequence[str], label: str, score: str,
                   probability: str, prediction: str) -> DataFrame:
-    """n, auc, f1, accuracy and log_loss per group, from one pass over `scored`.
-
-    The histogram is persisted for the two readers (AUC and the counts) and
-    is small: one row per distinct score.
-    """
+    """n, auc, f1, accuracy and log_loss per group, from one pass over `scored`
+    (the histogram is materialized once and read by both the AUC and the
+    counts)."""
     hist = score_histogram(scored, group, label, score, probability, prediction)
     auc = auc_by_group(hist, group).select(*group, "auc")
     summary = summary_by_group(hist, group)

@@ -136,6 +136,20 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.binary_report(scored, ["family"], "label", "score", "probability", "prediction")
 
 
+
+def calibration_by_model(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Per model and probability bin (tenths of [0, 1]), the number of
+    labelled held-out rows, their mean predicted probability and the share
+    that is truly positive.  A calibrated model has the two close in every
+    bin; a screening threshold at 0.5 relies on it."""
+    rows = metrics.labelled(_scores(spark, folder), LABEL)
+    bin_no = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (rows.groupBy(MODEL, bin_no.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.avg(F.col(LABEL).cast("double")).alias("positive_rate")))
+
+
 # Reference SQL (DuckDB) stating the same results over the tables, used by
 # the tests to check the jobs above.  AUC is written as the brute-force share
 # of (class-1, class-0) pairs ordered correctly, ties counting half.
@@ -208,3 +222,9 @@ SELECT t.model_name, t.score AS threshold,
                                      AND r.class = 0 AND r.score >= t.score)::DOUBLE / c.n_neg END AS fpr
 FROM t JOIN c USING (model_name)
 """
+
+CALIBRATION_SQL = f"""
+SELECT model_name, least(floor(probability * 10), 9)::INTEGER AS bin, count(*) AS n,
+       avg(probability) AS mean_probability, avg(class::DOUBLE) AS positive_rate
+FROM ({LABELLED_SCORES_SQL}) GROUP BY ALL
+"""

@@ -224,6 +224,33 @@ def export_components_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, folder, distinct=True)
 
 
+
+def upload_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature, how many scorable landed lines fall below the smallest or
+    above the largest value seen in the labelled recordings.  Scaling does
+    not clip, so such values reach the model outside [0, 1]; a rising share
+    shows uploads leaving the range the model was fitted on.
+
+    Lines are reduced to (key, feature array) and de-duplicated, then
+    unpivoted and counted by feature position with partial aggregation; the
+    bounds table has one row per feature, a size fixed by the schema.
+    """
+    df = voice(spark, folder)
+    features = voice_features(df)
+    bounds = bounds_table(df, features).select("position", "feature_name", "min_value", "max_value")
+    lines = (read_table(spark, folder, "upload_rows").where(all_present(features))
+             .select(*LINE_KEY, double_array(features).alias("x")).dropDuplicates(list(LINE_KEY)))
+    cells = lines.select(F.posexplode("x").alias("p", "value")).select(
+        (F.col("p") + 1).cast("int").alias("position"), "value")
+    joined = cells.join(F.broadcast(bounds), "position")
+    counts = joined.groupBy("position", "feature_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("value") < F.col("min_value")).alias("n_below"),
+        F.count_if(F.col("value") > F.col("max_value")).alias("n_above"))
+    return counts.select("position", "feature_name", "n_lines", "n_below", "n_above",
+                         ((F.col("n_below") + F.col("n_above")) / F.col("n_lines")).alias("share_outside"))
+
+
 # Reference SQL (DuckDB) stating the same results over the tables, used by
 # the tests to check the jobs above.  FEATURE_COLUMNS_SQL lists the feature
 # columns in table order.

@@ -63,15 +63,21 @@ def _reason(features: list[str]) -> tuple:
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Recordings unusable for training with the first reason (missing_label,
     bad_label, null_feature, nan_feature) and the first offending column.
-    Failing rows go to a quarantine table and passing rows to a clean table."""
+
+    One pass writes both tables, partitioned by outcome:
+    <run>/recordings/outcome=quarantine (failing rows with reason and column)
+    and <run>/recordings/outcome=clean (passing rows, reason columns null).
+    """
     df = voice(spark, folder)
     features = voice_features(df)
     reason, column = _reason(features)
-    checked = one_per_key(df, [RECORDING_KEY]).withColumn("reason", reason).withColumn("column_name", column)
-    run = workspace.new_run_dir(spark, "quarantine_invalid_rows")
-    write_parquet(checked.where(F.col("reason").isNotNull()), f"{run}/quarantine")
-    write_parquet(checked.where(F.col("reason").isNull()).drop("reason", "column_name"), f"{run}/clean")
-    return spark.read.parquet(f"{run}/quarantine").select(RECORDING_KEY, "reason", "column_name")
+    checked = (one_per_key(df, [RECORDING_KEY])
+               .withColumn("reason", reason).withColumn("column_name", column)
+               .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")))
+    target = f"{workspace.new_run_dir(spark, 'quarantine_invalid_rows')}/recordings"
+    write_parquet(checked, target, partition_by=["outcome"])
+    return (spark.read.parquet(target).where(F.col("outcome") == "quarantine")
+            .select(RECORDING_KEY, "reason", "column_name"))
 
 
 def dedupe_recordings(spark: SparkSession, folder: str) -> DataFrame:
