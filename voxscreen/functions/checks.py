@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxscreen.functions.sqltext import as_double, double_array, ident, string_lit
+from voxscreen.functions.sqltext import double_array, string_lit
 
 
 def all_present(cols: Sequence[str]) -> Column:
@@ -24,23 +24,30 @@ def all_non_null(cols: Sequence[str]) -> Column:
     return F.expr(f"forall({double_array(cols)}, x -> x IS NOT NULL)")
 
 
+def _names(cols: Sequence[str]) -> str:
+    return "array(" + ", ".join(string_lit(c) for c in cols) + ")"
+
+
 def invalid_columns(cols: Sequence[str]) -> Column:
     """Array of the names of null or NaN columns, in the given order."""
-    cases = ", ".join(
-        f"CASE WHEN {ident(c)} IS NULL OR isnan({as_double(c)}) THEN {string_lit(c)} END" for c in cols)
-    return F.expr(f"filter(array({cases}), x -> x IS NOT NULL)")
+    flagged = (f"transform({double_array(cols)}, (x, i) -> "
+               f"CASE WHEN x IS NULL OR isnan(x) THEN element_at({_names(cols)}, i + 1) END)")
+    return F.expr(f"filter({flagged}, y -> y IS NOT NULL)")
+
+
+def _first(cols: Sequence[str], test: str) -> Column:
+    position = f"array_position(transform({double_array(cols)}, x -> {test}), true)"
+    return F.expr(f"CASE WHEN {position} > 0 THEN element_at({_names(cols)}, CAST({position} AS INT)) END")
 
 
 def first_null_column(cols: Sequence[str]) -> Column:
     """Name of the first null column in the given order, else null."""
-    cases = ", ".join(f"CASE WHEN {ident(c)} IS NULL THEN {string_lit(c)} END" for c in cols)
-    return F.expr(f"coalesce({cases}, CAST(NULL AS STRING))")
+    return _first(cols, "x IS NULL")
 
 
 def first_nan_column(cols: Sequence[str]) -> Column:
     """Name of the first NaN column in the given order, else null."""
-    cases = ", ".join(f"CASE WHEN isnan({as_double(c)}) THEN {string_lit(c)} END" for c in cols)
-    return F.expr(f"coalesce({cases}, CAST(NULL AS STRING))")
+    return _first(cols, "isnan(x)")
 
 
 def null_count(cols: Sequence[str]) -> Column:
