@@ -155,7 +155,10 @@ def auc_evaluator() -> BinaryClassificationEvaluator:
 
 
 def holdout_auc(model, rows: DataFrame) -> float | None:
-    """AUC of `model`'s class-1 score on `rows`; None when there are no rows."""
+    """AUC of `model`'s class-1 score on `rows`; None when there are no rows
+    or no model."""
+    if model is None:
+        return None
     scored = model.transform(rows)
     if scored.isEmpty():
         return None
@@ -183,8 +186,8 @@ class FoldScore:
 class Reduced:
     """Scaling and components fitted on some rows, and those rows reduced."""
 
-    reducer: PipelineModel
-    fit_rows: DataFrame
+    reducer: PipelineModel | None
+    fit_rows: DataFrame | None
     val_rows: DataFrame | None
     n_fit: int
     n_validate: int
@@ -192,6 +195,9 @@ class Reduced:
 
 def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
     fit = train if fold is None else train.where(F.col("fold") != fold)
+    if fit.isEmpty():
+        n_val = 0 if fold is None else train.where(F.col("fold") == fold).count()
+        return Reduced(None, None, None, 0, n_val)
     reducer = Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"),
                                PCA(k=k, inputCol="scaled", outputCol="components")]).fit(fit)
     fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,7 +211,8 @@ def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
 
 
 def _release(reduced: Reduced) -> None:
-    reduced.fit_rows.unpersist()
+    if reduced.fit_rows is not None:
+        reduced.fit_rows.unpersist()
     if reduced.val_rows is not None:
         reduced.val_rows.unpersist()
 
@@ -248,10 +255,13 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
     return scores
 
 
-def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) -> PipelineModel:
+def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) -> PipelineModel | None:
     """The winner's chain on all training rows, reusing the scaling and
-    components already fitted there when they have the winner's k."""
+    components already fitted there when they have the winner's k; None
+    when there are no training rows."""
     try:
+        if full.reducer is None:
+            return None
         if full.reducer.stages[1].getK() == best.pca_k:
             clf = classifier(best, "components", seed=seed).fit(full.fit_rows)
             return PipelineModel(stages=[*full.reducer.stages, clf])

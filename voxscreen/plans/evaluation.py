@@ -17,7 +17,7 @@ from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_side
 from voxscreen.operators import metrics
 from voxscreen.operators.training import FAMILIES
-from voxscreen.plans.common import voice, voice_features
+from voxscreen.plans.common import small_frame, voice, voice_features
 from voxscreen.plans.splits import write_split
 from voxscreen.plans.training import family_model
 from voxscreen.sources.sinks import write_lines
@@ -117,9 +117,14 @@ def evaluate_saved(spark: SparkSession, folder: str) -> DataFrame:
     test = spark.read.parquet(stored_split(spark, folder)["test"])
     features = voice_features(voice(spark, folder))
     usable = test.where(F.col(LABEL).isin(0, 1) & all_present(features))
-    scored = metrics.add_group(_scored_rows(family_model(spark, folder, "logistic"), usable))
+    model = family_model(spark, folder, "logistic")
+    empty = small_frame(spark, [[0, None, None, None]], "n bigint, f1 double, accuracy double, log_loss double")
+    if model is None:
+        return empty
+    scored = metrics.add_group(_scored_rows(model, usable))
     hist = metrics.score_histogram(scored, ["_all"], "label", "score", "probability", "prediction")
-    return metrics.summary_by_group(hist, ["_all"]).select("n", "f1", "accuracy", "log_loss")
+    rows = metrics.summary_by_group(hist, ["_all"]).select("n", "f1", "accuracy", "log_loss").collect()
+    return small_frame(spark, rows, "n bigint, f1 double, accuracy double, log_loss double") if rows else empty
 
 
 def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +135,20 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     held_out = df.where(keyed_side(RECORDING_KEY) == "test") \
                  .where(F.col(LABEL).isin(0, 1) & all_present(features))
     scored = None
+    missing = []
     for fam in FAMILIES:
-        part = _scored_rows(family_model(spark, folder, fam), held_out).withColumn("family", F.lit(fam))
+        model = family_model(spark, folder, fam)
+        if model is None:
+            missing.append(fam)
+            continue
+        part = _scored_rows(model, held_out).withColumn("family", F.lit(fam))
         scored = part if scored is None else scored.unionByName(part)
-    return metrics.binary_report(scored, ["family"], "label", "score", "probability", "prediction")
+    schema = "family string, n bigint, auc double, f1 double, accuracy double, log_loss double"
+    absent = small_frame(spark, [[fam, 0, None, None, None, None] for fam in missing], schema)
+    if scored is None:
+        return absent
+    report = metrics.binary_report(scored, ["family"], "label", "score", "probability", "prediction")
+    return report.unionByName(absent)
 
 
 

@@ -87,7 +87,11 @@ def constant_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_components(df: DataFrame, features: list[str], k: int):
+    """Scaling and k axes fitted on rows with every feature present; None
+    when there is no such row."""
     rows = df.where(all_present(features)).select(feature_vector(features).alias("features"))
+    if rows.isEmpty():
+        return None
     return scale_and_reduce(rows, k)
 
 
@@ -96,6 +100,8 @@ def pca_fit(spark: SparkSession, folder: str) -> DataFrame:
     the min-max scaled recordings (usable rows, repeats included)."""
     df = voice(spark, folder)
     model = _fit_components(df, voice_features(df), PCA_K)
+    if model is None:
+        return small_frame(spark, [], "component int, explained double")
     explained = model.stages[1].explainedVariance.toArray()
     return small_frame(spark, [[i + 1, float(v)] for i, v in enumerate(explained)],
                        "component int, explained double")
@@ -106,7 +112,10 @@ def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
     each axis signed so its largest-magnitude element is positive."""
     df = voice(spark, folder)
     features = voice_features(df)
-    axes, _ = signed_axes(_fit_components(df, features, PCA_K).stages[1])
+    model = _fit_components(df, features, PCA_K)
+    if model is None:
+        return small_frame(spark, [], "component int, position int, feature_name string, loading double")
+    axes, _ = signed_axes(model.stages[1])
     d, k = axes.shape
     table = pd.DataFrame({
         "component": np.repeat(np.arange(1, k + 1, dtype=np.int32), d),
@@ -123,6 +132,8 @@ def pca_project(spark: SparkSession, folder: str) -> DataFrame:
     df = voice(spark, folder)
     features = voice_features(df)
     model = _fit_components(df, features, PCA_K)
+    if model is None:
+        return small_frame(spark, [], "upload_id bigint, row_no int, components array<double>")
     signs = axis_signs(model.stages[1].pc.toArray())
     lines = (read_table(spark, folder, "upload_rows").where(all_present(features))
              .select(*LINE_KEY, feature_vector(features).alias("features"))
@@ -199,6 +210,8 @@ def _export(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:
     if distinct:
         names = list(dict.fromkeys(names))
     used = df.where(all_present(names))
+    if used.isEmpty():
+        return small_frame(spark, [], "recording_id bigint, components array<double>")
     vectors = used.withColumn("features", feature_vector(names))
     model = scale_and_reduce(vectors, EXPORT_K)
     signs = axis_signs(model.stages[1].pc.toArray())

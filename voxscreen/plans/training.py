@@ -91,8 +91,12 @@ def holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     report n_test, auc, f1, accuracy and log_loss on the held-out side."""
     _, _, data = _prepared(spark, folder)
     try:
-        model = chain(LOGISTIC).fit(data.where(F.col("side") == "train"))
-        row = _report_row(model.transform(data.where(F.col("side") == "test")))
+        train = data.where(F.col("side") == "train")
+        test = data.where(F.col("side") == "test")
+        if train.isEmpty():
+            row = [test.count(), None, None, None, None]
+        else:
+            row = _report_row(chain(LOGISTIC).fit(train).transform(test))
     finally:
         data.unpersist()
     return small_frame(spark, [row], "n_test bigint, auc double, f1 double, accuracy double, log_loss double")
@@ -115,11 +119,15 @@ def fit_family(spark: SparkSession, folder: str, family: str):
         test_auc = holdout_auc(fitted, test)
     finally:
         data.unpersist()
-    return {"model": scoring_model(features, fitted), "best": best, "cv_auc": means[best.candidate_id],
+    model = scoring_model(features, fitted) if fitted is not None else None
+    return {"model": model, "best": best if model is not None else None,
+            "cv_auc": means[best.candidate_id],
             "scores": scores, "n_train": n_train, "n_test": n_test, "test_auc": test_auc}
 
 
-def _save_and_publish(spark: SparkSession, folder: str, family: str, model) -> str:
+def _save_and_publish(spark: SparkSession, folder: str, family: str, model) -> str | None:
+    if model is None:
+        return None
     path = f"{workspace.new_run_dir(spark, 'train_' + family)}/model"
     save_model(model, path)
     publish(model, registry_path(spark, voice_path(folder), family))
@@ -141,7 +149,7 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     validation fits plus the refit), save the winner and report it."""
     out = fit_family(spark, folder, "forest")
     _save_and_publish(spark, folder, "forest", out["model"])
-    b = out["best"]
+    b = out["best"] or Candidate(None, "forest", None)
     return small_frame(spark, [[out["n_train"], out["n_test"], b.candidate_id, b.max_depth, b.num_trees,
                                 out["cv_auc"], out["test_auc"]]],
                        "n_train bigint, n_test bigint, best_candidate_id int, best_max_depth int, "
@@ -153,7 +161,7 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
     validation fits plus the refit), save the winner and report it."""
     out = fit_family(spark, folder, "boosted")
     _save_and_publish(spark, folder, "boosted", out["model"])
-    b = out["best"]
+    b = out["best"] or Candidate(None, "boosted", None)
     return small_frame(spark, [[out["n_train"], out["n_test"], b.candidate_id, b.max_depth, b.max_iter,
                                 out["cv_auc"], out["test_auc"]]],
                        "n_train bigint, n_test bigint, best_candidate_id int, best_max_depth int, "
@@ -162,14 +170,17 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_model(spark: SparkSession, folder: str, family: str):
     """The published model of `family` for this folder's labelled table,
-    trained and published first when no training job has done so."""
+    trained and published first when no training job has done so; None when
+    the table has no usable training rows."""
     def train():
         if family == "logistic":
             # One candidate: validation cannot change the winner, so refit directly.
             _, features, data = _prepared(spark, folder)
             try:
-                preset = _grid(spark, folder, "logistic")[0]
-                fitted = chain(preset).fit(data.where(F.col("side") == "train"))
+                rows = data.where(F.col("side") == "train")
+                if rows.isEmpty():
+                    return None
+                fitted = chain(_grid(spark, folder, "logistic")[0]).fit(rows)
             finally:
                 data.unpersist()
             return scoring_model(features, fitted)
@@ -187,6 +198,9 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     df = voice(spark, folder)
     features = voice_features(df)
     data = training_frame(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    if data.isEmpty():
+        data.unpersist()
+        return small_frame(spark, [], "term string, weight double")
     try:
         model = Pipeline(stages=[
             MinMaxScaler(inputCol="features", outputCol="scaled"),
@@ -204,9 +218,11 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
 def _tree_fit(spark: SparkSession, folder: str, estimator) -> tuple:
     _, features, data = _prepared(spark, folder)
     try:
+        n_train, n_test = _side_counts(data)
+        if n_train == 0:
+            return None, n_train, n_test, None
         model = estimator.setFeaturesCol("features").setLabelCol("label").fit(
             data.where(F.col("side") == "train"))
-        n_train, n_test = _side_counts(data)
         auc = holdout_auc(model, data.where(F.col("side") == "test"))
     finally:
         data.unpersist()
@@ -219,8 +235,8 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     est = RandomForestClassifier(numTrees=50, maxDepth=5, impurity="gini", maxBins=32, bootstrap=True,
                                  featureSubsetStrategy="sqrt", seed=SEED)
     model, n_train, n_test, auc = _tree_fit(spark, folder, est)
-    depth = max((t.depth for t in model.trees), default=0)
-    return small_frame(spark, [[n_train, n_test, model.getNumTrees, depth, auc]],
+    depth = max((t.depth for t in model.trees), default=0) if model is not None else None
+    return small_frame(spark, [[n_train, n_test, est.getNumTrees(), depth, auc]],
                        "n_train bigint, n_test bigint, num_trees int, max_depth_seen int, test_auc double")
 
 
@@ -231,7 +247,7 @@ def boosted_fit(spark: SparkSession, folder: str) -> DataFrame:
     est = GBTClassifier(maxIter=40, maxDepth=3, lossType="logistic", stepSize=0.1, maxBins=32,
                         subsamplingRate=1.0, featureSubsetStrategy="all", seed=SEED)
     model, n_train, n_test, auc = _tree_fit(spark, folder, est)
-    return small_frame(spark, [[n_train, n_test, model.getNumTrees, auc]],
+    return small_frame(spark, [[n_train, n_test, est.getMaxIter(), auc]],
                        "n_train bigint, n_test bigint, num_trees int, test_auc double")
 
 
@@ -245,13 +261,15 @@ def chain_fit(spark: SparkSession, folder: str) -> DataFrame:
              .where(keyed_side(RECORDING_KEY) == "train") \
              .select(*features, binary_label(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stages = [assembler(features), *chain(LOGISTIC).getStages()]
-        model = Pipeline(stages=stages).fit(rows)
         n_fit = rows.count()
+        stages = [assembler(features), *chain(LOGISTIC).getStages()]
+        model = Pipeline(stages=stages).fit(rows) if n_fit > 0 else None
     finally:
         rows.unpersist()
-    pca = model.stages[2]
-    widths = [len(features), len(features), pca.getK(), model.stages[3].numClasses]
+    if model is not None:
+        widths = [len(features), len(features), model.stages[2].getK(), model.stages[3].numClasses]
+    else:
+        widths = [len(features), len(features), LOGISTIC.pca_k, 2]
     names = ["assemble", "scale", "components", "classifier"]
     return small_frame(spark, [[i + 1, names[i], widths[i], n_fit] for i in range(4)],
                        "stage_no int, stage string, output_width int, n_fit_rows bigint")
@@ -298,13 +316,15 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
         means = mean_scores(cross_validate(train, candidates, parallelism=parallelism(spark)))
         families = sorted({c.family for c in candidates})
         results = []
+        has_rows = not train.isEmpty()
         for fam in families:
             best = best_candidate([c for c in candidates if c.family == fam], means)
-            results.append([fam, best.candidate_id, holdout_auc(chain(best).fit(train), test)])
+            model = chain(best).fit(train) if has_rows else None
+            results.append([fam, best.candidate_id if has_rows else None, holdout_auc(model, test)])
     finally:
         data.unpersist()
     ranked = sorted(results, key=lambda r: (-(r[2] if r[2] is not None else float("-inf")), r[0]))
-    winner = ranked[0][0] if ranked else None
+    winner = ranked[0][0] if ranked and ranked[0][2] is not None else None
     return small_frame(spark, [[f, cid, auc, f == winner] for f, cid, auc in results],
                        "family string, candidate_id int, test_auc double, is_best boolean")
 
@@ -316,8 +336,8 @@ def subject_split_train(spark: SparkSession, folder: str) -> DataFrame:
     features = voice_features(df)
     data = training_frame(df, features, side_key=SUBJECT_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = chain(LOGISTIC).fit(data.where(F.col("side") == "train"))
         n_train, n_test = _side_counts(data)
+        model = chain(LOGISTIC).fit(data.where(F.col("side") == "train")) if n_train else None
         auc = holdout_auc(model, data.where(F.col("side") == "test"))
         side = keyed_side(SUBJECT_KEY)
         shared = (df.where(F.col(LABEL).isin(0, 1) & all_present(features))
@@ -337,6 +357,9 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     features = voice_features(df)
     data = training_frame(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if data.isEmpty():
+            return small_frame(spark, [], "upload_id bigint, row_no int, probability_before double, "
+                                          "probability_after double")
         model = scoring_model(features, chain(LOGISTIC).fit(data))
     finally:
         data.unpersist()
@@ -368,6 +391,10 @@ def train_logistic_with_site(spark: SparkSession, folder: str) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         train = rows.where(F.col("side") == "train")
+        n_train, n_test = _side_counts(rows)
+        if n_train == 0:
+            return small_frame(spark, [[0, n_test, 0, None]],
+                               "n_train bigint, n_test bigint, n_sites int, test_auc double")
         stages = [StringIndexer(inputCol=SITE, outputCol="site_index", handleInvalid="keep",
                                 stringOrderType="frequencyDesc"),
                   OneHotEncoder(inputCol="site_index", outputCol="site_vector", dropLast=True),
@@ -375,7 +402,6 @@ def train_logistic_with_site(spark: SparkSession, folder: str) -> DataFrame:
                   *chain(LOGISTIC).getStages()]
         model = Pipeline(stages=stages).fit(train)
         save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_with_site')}/model")
-        n_train, n_test = _side_counts(rows)
         auc = holdout_auc(model, rows.where(F.col("side") == "test"))
     finally:
         rows.unpersist()
@@ -405,17 +431,20 @@ def train_logistic_poly(spark: SparkSession, folder: str) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         train = rows.where(F.col("side") == "train")
+        n_train, n_test = _side_counts(rows)
+        d = len(expanded)
+        width = 1 + d * (d + 3) // 2 + len(rest)
+        if n_train == 0:
+            return small_frame(spark, [[0, n_test, d, width, None]],
+                               "n_train bigint, n_test bigint, n_expanded int, width int, test_auc double")
         stages = [VectorAssembler(inputCols=expanded, outputCol="baseline"),
                   PolynomialExpansion(degree=2, inputCol="baseline", outputCol="baseline_poly"),
                   VectorAssembler(inputCols=["gender", "baseline_poly", *rest], outputCol="features"),
                   *chain(LOGISTIC).getStages()]
         model = Pipeline(stages=stages).fit(train)
         save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_poly')}/model")
-        n_train, n_test = _side_counts(rows)
         auc = holdout_auc(model, rows.where(F.col("side") == "test"))
     finally:
         rows.unpersist()
-    d = len(expanded)
-    width = 1 + d * (d + 3) // 2 + len(rest)
     return small_frame(spark, [[n_train, n_test, d, width, auc]],
                        "n_train bigint, n_test bigint, n_expanded int, width int, test_auc double")

@@ -47,8 +47,14 @@ def _features(spark: SparkSession, folder: str) -> list[str]:
     return voice_features(voice(spark, folder))
 
 
+SCORED_SCHEMA = "upload_id bigint, row_no int, probability double, prediction double"
+
+
 def score_lines(model, lines: DataFrame) -> DataFrame:
-    """Apply a fitted scoring model: key, class-1 probability, prediction."""
+    """Apply a fitted scoring model: key, class-1 probability, prediction.
+    Without a model (nothing to train on) no line is scored."""
+    if model is None:
+        return lines.sparkSession.createDataFrame([], SCORED_SCHEMA)
     return model.transform(lines).select(
         *LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction")
 
@@ -156,7 +162,10 @@ def score_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     lines = one_per_key(_lines(spark, folder).join(_accepted(spark, folder).select(UPLOAD), UPLOAD, "left_semi")
                         .where(all_present(features)), LINE_KEY)
     columns = lines.columns
-    scored = (family_model(spark, folder, "logistic").transform(lines)
+    model = family_model(spark, folder, "logistic")
+    if model is None:
+        return spark.createDataFrame([], "upload_id bigint, row_no int, record string")
+    scored = (model.transform(lines)
               .withColumn("_probability", vector_to_array("probability")))
     fields = ", ".join([ident(c) for c in columns] + ["_probability AS probability", "prediction"])
     out = scored.select(*LINE_KEY, F.expr(f"to_json(struct({fields}))").alias("record"))

@@ -41,14 +41,17 @@ def registry_path(spark: SparkSession, train_table: str, family: str) -> str:
 
 
 def published_model(spark: SparkSession, train_table: str, family: str,
-                    train: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the published model, training and publishing it first if absent."""
+                    train: Callable[[], PipelineModel | None]) -> PipelineModel | None:
+    """Load the published model, training and publishing it first if absent.
+    None when there is nothing to train on."""
     path = registry_path(spark, train_table, family)
     try:
         return load_model(path)
     except Exception:
         pass
     model = train()
+    if model is None:
+        return None
     publish(model, path)
     return load_model(path)
 

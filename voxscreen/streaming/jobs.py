@@ -139,12 +139,18 @@ def run_score_uploads(spark: SparkSession, source: str, schema: StructType, uplo
                       max_files: int | None = None) -> None:
     """Score each distinct scorable line of an accepted upload once, as it
     lands, with a model loaded once for the run; append key, class-1
-    probability and prediction."""
+    probability and prediction.  Without a model nothing is written; read
+    results with `read_batches`."""
     accepted = uploads.where(is_accepted("file_name")).select(UPLOAD)
     lines = _source(spark, source, schema, max_files).dropDuplicates(list(LINE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ready = batch.join(accepted, UPLOAD, "left_semi").where(all_present(features))
+        if model is None:
+            # Every partition of the batch must still be read so the
+            # de-duplication state of this batch commits.
+            ready.write.format("noop").mode("overwrite").save()
+            return
         (model.transform(ready)
          .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction")
          .write.mode("overwrite").parquet(f"{output}/_batch={batch_id}"))
@@ -166,10 +172,15 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
         mine = batch.join(accepted, UPLOAD, "left_semi")
         firsts = mine.groupBy(UPLOAD).agg(F.min("row_no").alias("row_no"))
         first_lines = mine.join(firsts, list(LINE_KEY), "left_semi").dropDuplicates(list(LINE_KEY))
-        ok = all_present(features)
-        scored = (model.transform(first_lines.where(ok))
-                  .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"),
-                          "prediction"))
+        ok = all_present(features) if model is not None else F.lit(False)
+        if model is not None:
+            scored = (model.transform(first_lines.where(ok))
+                      .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"),
+                              "prediction"))
+        else:
+            scored = first_lines.where(F.lit(False)).select(
+                *LINE_KEY, F.lit(None).cast("double").alias("probability"),
+                F.lit(None).cast("double").alias("prediction"))
         unscored = first_lines.where(~ok).select(*LINE_KEY, F.lit(None).cast("double").alias("probability"),
                                                  F.lit(None).cast("double").alias("prediction"))
         (scored.unionByName(unscored)
