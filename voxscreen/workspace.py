@@ -18,19 +18,23 @@ _PACKAGE_DIR = "voxscreen"
 
 
 def root(spark: SparkSession) -> str:
-    """The shared folder for this session's outputs."""
+    """The shared folder for outputs, kept across sessions.
+
+    It is the folder the cluster names in `spark.checkpoint.dir`, so models
+    published by one job are found by the next.  The session's checkpoint
+    folder (used by `DataFrame.checkpoint`) is set too if it is not yet.
+    """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if path is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="voxscreen-"))
-        else:
+        return f"{configured.rstrip('/')}/{_PACKAGE_DIR}"
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = sc.getCheckpointDir()
-    return f"{path.rstrip('/')}/{_PACKAGE_DIR}"
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="voxscreen-"))
+    return f"{sc.getCheckpointDir().rstrip('/')}/{_PACKAGE_DIR}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
