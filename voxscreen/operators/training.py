@@ -16,6 +16,7 @@ concurrent Spark jobs.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
@@ -36,6 +37,12 @@ from voxscreen.operators.features import assembler, feature_vector, first_compon
 SEED = 1
 FAMILIES = ("logistic", "forest", "boosted")
 
+# PCA decomposes its covariance matrix on the driver with LAPACK.  Without a
+# native LAPACK, the pure-Java fallback keeps static state and is not safe to
+# call from several threads at once, so concurrent fits take turns for the
+# PCA step; scaling and classifier fits still run concurrently.
+_PCA_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -198,8 +205,11 @@ def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
     if fit.isEmpty():
         n_val = 0 if fold is None else train.where(F.col("fold") == fold).count()
         return Reduced(None, None, None, 0, n_val)
-    reducer = Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"),
-                               PCA(k=k, inputCol="scaled", outputCol="components")]).fit(fit)
+    scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(fit)
+    scaled = scaler.transform(fit)
+    with _PCA_LOCK:
+        pca = PCA(k=k, inputCol="scaled", outputCol="components").fit(scaled)
+    reducer = PipelineModel(stages=[scaler, pca])
     fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
     val_c = None
     n_val = 0
