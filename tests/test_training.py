@@ -120,3 +120,15 @@ def test_chain_has_four_stages_every_call(spark, sf001):
         stages = training.chain_fit(spark, sf001).orderBy("stage_no").collect()
         assert [r["stage"] for r in stages] == ["assemble", "scale", "components", "classifier"]
         assert [r["output_width"] for r in stages] == [753, 753, 69, 2]
+
+
+def test_concurrent_cross_validation_is_deterministic(spark, sf001):
+    df = voice(spark, sf001)
+    train = training_frame(df, voice_features(df)).where(F.col("side") == "train").persist()
+    candidates = [PRESETS[0], Candidate(50, "forest", 50, max_depth=3, num_trees=10)]
+    try:
+        first = cross_validate(train, candidates, parallelism=8)
+        second = cross_validate(train, candidates, parallelism=8)
+    finally:
+        train.unpersist()
+    assert first == second

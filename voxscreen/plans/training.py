@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxscreen import workspace
+from voxscreen import __version__, workspace
 from voxscreen.columns import LABEL, RECORDING_KEY, SUBJECT_KEY
 from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_side
@@ -29,6 +29,7 @@ from voxscreen.operators.training import (
     PRESETS,
     SEED,
     Candidate,
+    FoldScore,
     best_candidate,
     binary_label,
     candidates_from,
@@ -42,7 +43,7 @@ from voxscreen.operators.training import (
 )
 from voxscreen.plans.common import parallelism, small_frame, voice, voice_features, voice_path
 from voxscreen.sources.models import load_model, publish, published_model, registry_path, save_model
-from voxscreen.sources.tables import read_table
+from voxscreen.sources.tables import read_table, table_path
 
 LOGISTIC = PRESETS[0]
 
@@ -275,21 +276,45 @@ def chain_fit(spark: SparkSession, folder: str) -> DataFrame:
                        "stage_no int, stage string, output_width int, n_fit_rows bigint")
 
 
-def _all_scores(spark: SparkSession, folder: str):
+FOLD_SCORES_SCHEMA = "candidate_id int, fold int, n_fit bigint, n_validate bigint, auc double"
+
+
+def stored_fold_scores(spark: SparkSession, folder: str) -> tuple[list[Candidate], list[FoldScore]]:
+    """Validation AUC of every tuning candidate on every fold.
+
+    The scores depend only on the labelled table, the grid and fixed seeds,
+    so they are computed once per version of both tables and kept as a
+    small table under the workspace; the tuning reports read it.
+    """
+    candidates = candidates_from(read_table(spark, folder, "tuning_grid"))
+    key = f"{workspace.table_key(spark, voice_path(folder))}-" \
+          f"{workspace.table_key(spark, table_path(folder, 'tuning_grid'))}"
+    path = f"{workspace.root(spark)}/fold_scores/v{__version__}/{key}"
+    try:
+        rows = spark.read.parquet(path).collect()
+        return candidates, [FoldScore(r["candidate_id"], r["fold"], r["n_fit"], r["n_validate"], r["auc"])
+                            for r in rows]
+    except Exception:
+        pass
     _, _, data = _prepared(spark, folder)
     try:
-        candidates = candidates_from(read_table(spark, folder, "tuning_grid"))
         scores = cross_validate(data.where(F.col("side") == "train"), candidates,
                                 parallelism=parallelism(spark))
     finally:
         data.unpersist()
+    table = small_frame(spark, [[x.candidate_id, x.fold, x.n_fit, x.n_validate, x.auc] for x in scores],
+                        FOLD_SCORES_SCHEMA)
+    try:
+        table.coalesce(1).write.parquet(path)
+    except Exception:
+        pass
     return candidates, scores
 
 
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Mean three-fold validation AUC of every tuning candidate, scaling and
     components refitted inside each fold."""
-    candidates, scores = _all_scores(spark, folder)
+    candidates, scores = stored_fold_scores(spark, folder)
     means = mean_scores(scores)
     return small_frame(spark, [[c.candidate_id, c.family, c.pca_k, means.get(c.candidate_id)]
                                for c in candidates],
@@ -299,21 +324,21 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
 def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate's validation AUC on each fold, with the fit and
     validation row counts."""
-    _, scores = _all_scores(spark, folder)
+    _, scores = stored_fold_scores(spark, folder)
     return small_frame(spark, [[s.candidate_id, s.fold, s.n_fit, s.n_validate, s.auc] for s in scores],
-                       "candidate_id int, fold int, n_fit bigint, n_validate bigint, auc double")
+                       FOLD_SCORES_SCHEMA)
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Choose each family's candidate by mean validation AUC on one shared
     split, refit it on the training side, score the held-out side and mark
     the family with the highest test AUC."""
+    candidates, scores = stored_fold_scores(spark, folder)
+    means = mean_scores(scores)
     _, features, data = _prepared(spark, folder)
     try:
         train = data.where(F.col("side") == "train")
         test = data.where(F.col("side") == "test")
-        candidates = candidates_from(read_table(spark, folder, "tuning_grid"))
-        means = mean_scores(cross_validate(train, candidates, parallelism=parallelism(spark)))
         families = sorted({c.family for c in candidates})
         results = []
         has_rows = not train.isEmpty()
