@@ -185,7 +185,19 @@ def family_model(spark: SparkSession, folder: str, family: str):
             finally:
                 data.unpersist()
             return scoring_model(features, fitted)
-        return fit_family(spark, folder, family)["model"]
+        # The winner comes from the stored validation scores, the same
+        # folds and seeds a training job uses, so the refit is that job's model.
+        candidates, scores = stored_fold_scores(spark, folder)
+        best = best_candidate([c for c in candidates if c.family == family], mean_scores(scores))
+        _, features, data = _prepared(spark, folder)
+        try:
+            rows = data.where(F.col("side") == "train")
+            if rows.isEmpty():
+                return None
+            fitted = chain(best).fit(rows)
+        finally:
+            data.unpersist()
+        return scoring_model(features, fitted)
     return published_model(spark, voice_path(folder), family, train)
 
 
