@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, MinMaxScaler, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxscreen.functions import sqltext
+from voxscreen.operators.pca import fit_pca
 
 
 def double_array(cols: Sequence[str]) -> Column:
@@ -93,9 +94,8 @@ def scaled_array(cols: Sequence[str], bounds: Sequence[tuple[float | None, float
 
 def scale_and_reduce(vectors: DataFrame, k: int, input_col: str = "features") -> PipelineModel:
     """Fit min-max scaling then k principal axes on a vector column."""
-    stages = [MinMaxScaler(inputCol=input_col, outputCol="scaled"),
-              PCA(k=k, inputCol="scaled", outputCol="components")]
-    return Pipeline(stages=stages).fit(vectors)
+    scaler = MinMaxScaler(inputCol=input_col, outputCol="scaled").fit(vectors)
+    return PipelineModel(stages=[scaler, fit_pca(scaler.transform(vectors), k)])
 
 
 def axis_signs(pc: np.ndarray) -> np.ndarray:

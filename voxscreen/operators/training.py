@@ -16,7 +16,6 @@ concurrent Spark jobs.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
@@ -33,16 +32,11 @@ from voxscreen.columns import LABEL, RECORDING_KEY
 from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_fold, keyed_side
 from voxscreen.operators.features import assembler, feature_vector, first_components
+from voxscreen.operators.pca import fit_pca
 
 SEED = 1
 FAMILIES = ("logistic", "forest", "boosted")
 
-# PCA decomposes its covariance matrix on the driver with LAPACK.  Without a
-# native LAPACK, the pure-Java fallback keeps static state and is not safe to
-# call from several threads at once, so concurrent fits take turns for the
-# PCA step; scaling and classifier fits still run concurrently.
-_PCA_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -148,6 +142,16 @@ def chain(c: Candidate, input_col: str = "features", seed: int = SEED) -> Pipeli
                             classifier(c, "components", seed=seed)])
 
 
+def fit_chain(c: Candidate, rows: DataFrame, input_col: str = "features", seed: int = SEED) -> PipelineModel:
+    """Fit `chain(c)` on `rows`: scaling, then PCA (one fit at a time per
+    process, see `voxscreen.operators.pca`), then the classifier."""
+    scaler = MinMaxScaler(inputCol=input_col, outputCol="scaled").fit(rows)
+    scaled = scaler.transform(rows)
+    pca = fit_pca(scaled, c.pca_k)
+    clf = classifier(c, "components", seed=seed).fit(pca.transform(scaled))
+    return PipelineModel(stages=[scaler, pca, clf])
+
+
 def scoring_model(features: Sequence[str], fitted_chain: PipelineModel,
                   extra_stages: Sequence = ()) -> PipelineModel:
     """A fitted chain behind a feature assembler: one model from raw columns
@@ -172,8 +176,9 @@ def holdout_auc(model, rows: DataFrame) -> float | None:
     return float(auc_evaluator().evaluate(scored))
 
 
-def _pool_map(session, fn, items, parallelism: int):
-    """Run independent Spark jobs from a pool of driver threads."""
+def run_concurrently(session, fn, items, parallelism: int):
+    """Apply `fn` to each item from a pool of driver threads, so independent
+    Spark jobs share the cluster; results keep the order of `items`."""
     if parallelism <= 1 or len(items) <= 1:
         return [fn(x) for x in items]
     with ThreadPool(min(parallelism, len(items))) as pool:
@@ -207,8 +212,7 @@ def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
         return Reduced(None, None, None, 0, n_val)
     scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(fit)
     scaled = scaler.transform(fit)
-    with _PCA_LOCK:
-        pca = PCA(k=k, inputCol="scaled", outputCol="components").fit(scaled)
+    pca = fit_pca(scaled, k)
     reducer = PipelineModel(stages=[scaler, pca])
     fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
     val_c = None
@@ -243,7 +247,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
     k_max = max(c.pca_k for c in candidates)
     session = train.sparkSession
     targets = list(range(folds)) + ([None] if with_full else [])
-    prepared = _pool_map(session, lambda f: _reduce(train, f, k_max), targets, parallelism)
+    prepared = run_concurrently(session, lambda f: _reduce(train, f, k_max), targets, parallelism)
 
     def run(job):
         c, f = job
@@ -256,7 +260,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
 
     try:
         jobs = [(c, f) for c in candidates for f in range(folds)]
-        scores = _pool_map(session, run, jobs, parallelism)
+        scores = run_concurrently(session, run, jobs, parallelism)
     finally:
         for part in prepared[:folds]:
             _release(part)
@@ -275,7 +279,7 @@ def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) ->
         if full.reducer.stages[1].getK() == best.pca_k:
             clf = classifier(best, "components", seed=seed).fit(full.fit_rows)
             return PipelineModel(stages=[*full.reducer.stages, clf])
-        return chain(best, seed=seed).fit(train)
+        return fit_chain(best, train, seed=seed)
     finally:
         _release(full)
 

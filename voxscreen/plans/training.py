@@ -24,6 +24,7 @@ from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_side
 from voxscreen.operators import metrics
 from voxscreen.operators.features import assembler
+from voxscreen.operators.pca import fit_with_pca
 from voxscreen.operators.rows import one_per_key
 from voxscreen.operators.training import (
     PRESETS,
@@ -37,7 +38,9 @@ from voxscreen.operators.training import (
     cross_validate,
     holdout_auc,
     mean_scores,
+    fit_chain,
     refit,
+    run_concurrently,
     scoring_model,
     training_frame,
 )
@@ -97,7 +100,7 @@ def holdout_report(spark: SparkSession, folder: str) -> DataFrame:
         if train.isEmpty():
             row = [test.count(), None, None, None, None]
         else:
-            row = _report_row(chain(LOGISTIC).fit(train).transform(test))
+            row = _report_row(fit_chain(LOGISTIC, train).transform(test))
     finally:
         data.unpersist()
     return small_frame(spark, [row], "n_test bigint, auc double, f1 double, accuracy double, log_loss double")
@@ -181,7 +184,7 @@ def family_model(spark: SparkSession, folder: str, family: str):
                 rows = data.where(F.col("side") == "train")
                 if rows.isEmpty():
                     return None
-                fitted = chain(_grid(spark, folder, "logistic")[0]).fit(rows)
+                fitted = fit_chain(_grid(spark, folder, "logistic")[0], rows)
             finally:
                 data.unpersist()
             return scoring_model(features, fitted)
@@ -194,7 +197,7 @@ def family_model(spark: SparkSession, folder: str, family: str):
             rows = data.where(F.col("side") == "train")
             if rows.isEmpty():
                 return None
-            fitted = chain(best).fit(rows)
+            fitted = fit_chain(best, rows)
         finally:
             data.unpersist()
         return scoring_model(features, fitted)
@@ -276,7 +279,7 @@ def chain_fit(spark: SparkSession, folder: str) -> DataFrame:
     try:
         n_fit = rows.count()
         stages = [assembler(features), *chain(LOGISTIC).getStages()]
-        model = Pipeline(stages=stages).fit(rows) if n_fit > 0 else None
+        model = fit_with_pca(Pipeline(stages=stages), rows) if n_fit > 0 else None
     finally:
         rows.unpersist()
     if model is not None:
@@ -352,12 +355,14 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
         train = data.where(F.col("side") == "train")
         test = data.where(F.col("side") == "test")
         families = sorted({c.family for c in candidates})
-        results = []
         has_rows = not train.isEmpty()
-        for fam in families:
+
+        def refit_family(fam: str) -> list:
             best = best_candidate([c for c in candidates if c.family == fam], means)
-            model = chain(best).fit(train) if has_rows else None
-            results.append([fam, best.candidate_id if has_rows else None, holdout_auc(model, test)])
+            model = fit_chain(best, train) if has_rows else None
+            return [fam, best.candidate_id if has_rows else None, holdout_auc(model, test)]
+
+        results = run_concurrently(spark, refit_family, families, parallelism(spark))
     finally:
         data.unpersist()
     ranked = sorted(results, key=lambda r: (-(r[2] if r[2] is not None else float("-inf")), r[0]))
@@ -374,7 +379,7 @@ def subject_split_train(spark: SparkSession, folder: str) -> DataFrame:
     data = training_frame(df, features, side_key=SUBJECT_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train, n_test = _side_counts(data)
-        model = chain(LOGISTIC).fit(data.where(F.col("side") == "train")) if n_train else None
+        model = fit_chain(LOGISTIC, data.where(F.col("side") == "train")) if n_train else None
         auc = holdout_auc(model, data.where(F.col("side") == "test"))
         side = keyed_side(SUBJECT_KEY)
         shared = (df.where(F.col(LABEL).isin(0, 1) & all_present(features))
@@ -397,7 +402,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         if data.isEmpty():
             return small_frame(spark, [], "upload_id bigint, row_no int, probability_before double, "
                                           "probability_after double")
-        model = scoring_model(features, chain(LOGISTIC).fit(data))
+        model = scoring_model(features, fit_chain(LOGISTIC, data))
     finally:
         data.unpersist()
     path = f"{workspace.new_run_dir(spark, 'model_roundtrip')}/model"
@@ -437,7 +442,7 @@ def train_logistic_with_site(spark: SparkSession, folder: str) -> DataFrame:
                   OneHotEncoder(inputCol="site_index", outputCol="site_vector", dropLast=True),
                   VectorAssembler(inputCols=[*features, "site_vector"], outputCol="features"),
                   *chain(LOGISTIC).getStages()]
-        model = Pipeline(stages=stages).fit(train)
+        model = fit_with_pca(Pipeline(stages=stages), train)
         save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_with_site')}/model")
         auc = holdout_auc(model, rows.where(F.col("side") == "test"))
     finally:
@@ -478,7 +483,7 @@ def train_logistic_poly(spark: SparkSession, folder: str) -> DataFrame:
                   PolynomialExpansion(degree=2, inputCol="baseline", outputCol="baseline_poly"),
                   VectorAssembler(inputCols=["gender", "baseline_poly", *rest], outputCol="features"),
                   *chain(LOGISTIC).getStages()]
-        model = Pipeline(stages=stages).fit(train)
+        model = fit_with_pca(Pipeline(stages=stages), train)
         save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_poly')}/model")
         auc = holdout_auc(model, rows.where(F.col("side") == "test"))
     finally:
