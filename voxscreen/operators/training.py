@@ -24,7 +24,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import PCA, MinMaxScaler
+from pyspark.ml.feature import PCA, MinMaxScaler, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,21 +205,43 @@ class Reduced:
     n_validate: int
 
 
-def _reduce(train: DataFrame, fold: int | None, k: int) -> Reduced:
+def _stored_reducer(path: str | None, k: int) -> PipelineModel | None:
+    if path is None:
+        return None
+    try:
+        model = PipelineModel.load(path)
+    except Exception:
+        return None
+    return model if model.stages[1].getK() >= k else None
+
+
+def _reduce(train: DataFrame, fold: int | None, k: int, stages_dir: str | None = None) -> Reduced:
+    """Scaling and k components fitted on the rows outside `fold` (all rows
+    when `fold` is None), and both sides reduced.  With `stages_dir`, fitted
+    stages are kept there and later calls load them instead of refitting."""
     fit = train if fold is None else train.where(F.col("fold") != fold)
     if fit.isEmpty():
         n_val = 0 if fold is None else train.where(F.col("fold") == fold).count()
         return Reduced(None, None, None, 0, n_val)
-    scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(fit)
-    scaled = scaler.transform(fit)
-    pca = fit_pca(scaled, k)
-    reducer = PipelineModel(stages=[scaler, pca])
-    fit_c = reducer.transform(fit).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
+    path = None if stages_dir is None else f"{stages_dir}/{'all' if fold is None else f'fold={fold}'}"
+    reducer = _stored_reducer(path, k)
+    if reducer is None:
+        scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(fit)
+        reducer = PipelineModel(stages=[scaler, fit_pca(scaler.transform(fit), k)])
+        if path is not None:
+            try:
+                reducer.write().save(path)
+            except Exception:
+                pass
+    k_have = reducer.stages[1].getK()
+    fit_c = _leading(reducer.transform(fit).select("label", "components"), k, k_have) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     val_c = None
     n_val = 0
     if fold is not None:
         val = train.where(F.col("fold") == fold)
-        val_c = reducer.transform(val).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
+        val_c = _leading(reducer.transform(val).select("label", "components"), k, k_have) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         n_val = val_c.count()
     return Reduced(reducer, fit_c, val_c, fit_c.count(), n_val)
 
@@ -236,26 +258,33 @@ def _leading(rows: DataFrame, k: int, k_max: int) -> DataFrame:
 
 
 def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int = 3,
-                   parallelism: int = 8, with_full: bool = False):
+                   parallelism: int = 8, with_full: bool = False, stages_dir: str | None = None,
+                   k_fit: int | None = None):
     """Validation AUC of every candidate on every fold of `train`.
 
     `train` has the columns of `training_frame`.  For each fold, scaling and
     components are fitted on the other folds only.  With `with_full`, the
     same stages are also fitted on all of `train` at the same time, and
     (scores, reduced) is returned so a final fit can reuse them.
+
+    With `stages_dir`, the per-fold stages are kept there for other jobs on
+    the same rows; `k_fit` (at least every candidate's k) is then the k they
+    are fitted with, so jobs tuning different families share them.
     """
     k_max = max(c.pca_k for c in candidates)
+    k_stage = max(k_max, k_fit or 0)
     session = train.sparkSession
     targets = list(range(folds)) + ([None] if with_full else [])
-    prepared = run_concurrently(session, lambda f: _reduce(train, f, k_max), targets, parallelism)
+    prepared = run_concurrently(session, lambda f: _reduce(train, f, k_stage, stages_dir), targets,
+                                parallelism)
 
     def run(job):
         c, f = job
         part = prepared[f]
         auc = None
         if part.n_fit > 0 and part.n_validate > 0:
-            model = classifier(c, "components").fit(_leading(part.fit_rows, c.pca_k, k_max))
-            auc = holdout_auc(model, _leading(part.val_rows, c.pca_k, k_max))
+            model = classifier(c, "components").fit(_leading(part.fit_rows, c.pca_k, k_stage))
+            auc = holdout_auc(model, _leading(part.val_rows, c.pca_k, k_stage))
         return FoldScore(c.candidate_id, f, part.n_fit, part.n_validate, auc)
 
     try:
@@ -276,9 +305,16 @@ def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) ->
     try:
         if full.reducer is None:
             return None
-        if full.reducer.stages[1].getK() == best.pca_k:
+        k_have = full.reducer.stages[1].getK()
+        if k_have == best.pca_k:
             clf = classifier(best, "components", seed=seed).fit(full.fit_rows)
             return PipelineModel(stages=[*full.reducer.stages, clf])
+        if k_have > best.pca_k:
+            # The leading k of a larger decomposition are PCA(k)'s components.
+            leading = VectorSlicer(inputCol="components", outputCol="leading", indices=list(range(best.pca_k)))
+            rows = leading.transform(full.fit_rows)
+            clf = classifier(best, "leading", seed=seed).fit(rows)
+            return PipelineModel(stages=[*full.reducer.stages, leading, clf])
         return fit_chain(best, train, seed=seed)
     finally:
         _release(full)

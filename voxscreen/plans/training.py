@@ -82,6 +82,15 @@ def _grid(spark: SparkSession, folder: str, family: str) -> list[Candidate]:
     return found or [c for c in PRESETS if c.family == family]
 
 
+def _fold_stages(spark: SparkSession, folder: str) -> tuple[str, int]:
+    """Where fitted per-fold scaling and components of this folder's
+    labelled table are kept, and the k they are fitted with: the largest k
+    of the tuning grid, so every family's tuning shares them."""
+    key = workspace.table_key(spark, voice_path(folder))
+    k_fit = max(c.pca_k for c in (_grid(spark, folder, None) or PRESETS))
+    return f"{workspace.root(spark)}/fold_stages/v{__version__}/{key}/k{k_fit}", k_fit
+
+
 def _prepared(spark: SparkSession, folder: str, side_key: str | None = None):
     df = voice(spark, folder)
     features = voice_features(df)
@@ -115,7 +124,9 @@ def fit_family(spark: SparkSession, folder: str, family: str):
         train = data.where(F.col("side") == "train")
         test = data.where(F.col("side") == "test")
         candidates = _grid(spark, folder, family)
-        scores, full = cross_validate(train, candidates, parallelism=parallelism(spark), with_full=True)
+        stages_dir, k_fit = _fold_stages(spark, folder)
+        scores, full = cross_validate(train, candidates, parallelism=parallelism(spark), with_full=True,
+                                      stages_dir=stages_dir, k_fit=k_fit)
         means = mean_scores(scores)
         best = best_candidate(candidates, means)
         fitted = refit(best, full, train)
@@ -312,9 +323,10 @@ def stored_fold_scores(spark: SparkSession, folder: str) -> tuple[list[Candidate
     except Exception:
         pass
     _, _, data = _prepared(spark, folder)
+    stages_dir, k_fit = _fold_stages(spark, folder)
     try:
         scores = cross_validate(data.where(F.col("side") == "train"), candidates,
-                                parallelism=parallelism(spark))
+                                parallelism=parallelism(spark), stages_dir=stages_dir, k_fit=k_fit)
     finally:
         data.unpersist()
     table = small_frame(spark, [[x.candidate_id, x.fold, x.n_fit, x.n_validate, x.auc] for x in scores],
