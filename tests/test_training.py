@@ -24,7 +24,7 @@ from voxscreen.operators.training import (
 )
 from voxscreen.plans import training
 from voxscreen.plans.common import voice, voice_features
-from voxscreen.sources.models import load_model, save_model
+from voxscreen.sources.models import load_model, model_exists, publish, save_model
 
 
 def _newton_logistic(x, y, reg):
@@ -99,6 +99,20 @@ def test_saved_model_scores_identically(spark, sf001, scratch_dir):
     assert a == b
 
 
+def test_publish_keeps_the_first_model(spark, sf001, scratch_dir):
+    df = voice(spark, sf001)
+    features = voice_features(df)
+    data = training_frame(df, features)
+    first = chain(Candidate(1, "logistic", 3, max_iter=5, reg_param=0.1)).fit(data)
+    second = chain(Candidate(2, "logistic", 4, max_iter=5, reg_param=0.1)).fit(data)
+    path = os.path.join(scratch_dir, "registry", "logistic")
+    assert not model_exists(spark, path)
+    publish(first, path)
+    assert model_exists(spark, path)
+    publish(second, path)
+    assert load_model(path).stages[1].getK() == 3
+
+
 def test_missing_feature_column_is_an_error(spark, sf001):
     df = voice(spark, sf001)
     features = voice_features(df)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -56,8 +57,22 @@ def published_model(spark: SparkSession, train_table: str, family: str,
     return load_model(path)
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model's metadata is at `path`; resolving the path
+    lists files on the driver and runs no job."""
+    try:
+        spark.read.text(f"{path}/metadata")
+        return True
+    except AnalysisException:
+        return False
+
+
 def publish(model: PipelineModel, path: str) -> None:
-    """Save to the registry unless another run already published there."""
+    """Save to the registry unless another run already published there.
+    The first publisher wins; a run that loses a race to the same path
+    checks that the winner's model loads."""
+    if model_exists(SparkSession.active(), path):
+        return
     try:
         save_model(model, path)
     except Exception:
