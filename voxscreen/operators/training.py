@@ -320,6 +320,16 @@ def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) ->
         _release(full)
 
 
+def fit_on_all(c: Candidate, train: DataFrame, stages_dir: str | None = None,
+               k_fit: int | None = None, seed: int = SEED) -> PipelineModel | None:
+    """`c`'s chain fitted on all of `train`.  With `stages_dir`, the scaling
+    and components fitted there on the same rows (with `k_fit`, at least
+    `c`'s k) are reused, so only the classifier is fitted; None when there
+    are no rows."""
+    full = _reduce(train, None, max(c.pca_k, k_fit or 0), stages_dir)
+    return refit(c, full, train, seed=seed)
+
+
 def mean_scores(scores: Sequence[FoldScore]) -> dict[int, float | None]:
     """Unweighted mean fold AUC per candidate (None when a fold has no AUC)."""
     by: dict[int, list] = {}

@@ -39,6 +39,7 @@ from voxscreen.operators.training import (
     holdout_auc,
     mean_scores,
     fit_chain,
+    fit_on_all,
     refit,
     run_concurrently,
     scoring_model,
@@ -101,15 +102,19 @@ def _prepared(spark: SparkSession, folder: str, side_key: str | None = None):
 def holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Train the logistic preset (scaling, 69 components, logistic regression
     with 20 iterations and regularisation 0.1) on the keyed training side and
-    report n_test, auc, f1, accuracy and log_loss on the held-out side."""
+    report n_test, auc, f1, accuracy and log_loss on the held-out side.
+    Scaling and components fitted on the training side by a tuning job are
+    reused, so only the logistic regression is fitted then."""
     _, _, data = _prepared(spark, folder)
     try:
         train = data.where(F.col("side") == "train")
         test = data.where(F.col("side") == "test")
-        if train.isEmpty():
+        stages_dir, k_fit = _fold_stages(spark, folder)
+        model = fit_on_all(LOGISTIC, train, stages_dir, k_fit)
+        if model is None:
             row = [test.count(), None, None, None, None]
         else:
-            row = _report_row(fit_chain(LOGISTIC, train).transform(test))
+            row = _report_row(model.transform(test))
     finally:
         data.unpersist()
     return small_frame(spark, [row], "n_test bigint, auc double, f1 double, accuracy double, log_loss double")
