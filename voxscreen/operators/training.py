@@ -33,6 +33,7 @@ from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_fold, keyed_side
 from voxscreen.operators.features import assembler, feature_vector, first_components
 from voxscreen.operators.pca import fit_pca
+from voxscreen.sources.models import model_exists
 
 SEED = 1
 FAMILIES = ("logistic", "forest", "boosted")
@@ -205,8 +206,8 @@ class Reduced:
     n_validate: int
 
 
-def _stored_reducer(path: str | None, k: int) -> PipelineModel | None:
-    if path is None:
+def _stored_reducer(session, path: str | None, k: int) -> PipelineModel | None:
+    if path is None or not model_exists(session, path):
         return None
     try:
         model = PipelineModel.load(path)
@@ -224,14 +225,15 @@ def _reduce(train: DataFrame, fold: int | None, k: int, stages_dir: str | None =
         n_val = 0 if fold is None else train.where(F.col("fold") == fold).count()
         return Reduced(None, None, None, 0, n_val)
     path = None if stages_dir is None else f"{stages_dir}/{'all' if fold is None else f'fold={fold}'}"
-    reducer = _stored_reducer(path, k)
+    reducer = _stored_reducer(train.sparkSession, path, k)
     if reducer is None:
         scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(fit)
         reducer = PipelineModel(stages=[scaler, fit_pca(scaler.transform(fit), k)])
-        if path is not None:
+        if path is not None and not model_exists(train.sparkSession, path):
             try:
                 reducer.write().save(path)
             except Exception:
+                # Another job stored the same stages first.
                 pass
     k_have = reducer.stages[1].getK()
     fit_c = _leading(reducer.transform(fit).select("label", "components"), k, k_have) \

@@ -46,10 +46,11 @@ def published_model(spark: SparkSession, train_table: str, family: str,
     """Load the published model, training and publishing it first if absent.
     None when there is nothing to train on."""
     path = registry_path(spark, train_table, family)
-    try:
-        return load_model(path)
-    except Exception:
-        pass
+    if model_exists(spark, path):
+        try:
+            return load_model(path)
+        except Exception:
+            pass
     model = train()
     if model is None:
         return None
