@@ -44,6 +44,20 @@ def test_landing_binds_by_name(spark, scratch_dir):
     assert [tuple(r) for r in rejected.collect()] == [("4.csv", "y")]
 
 
+def test_landing_quotes_and_unparsable_cells(spark, scratch_dir):
+    # Made-up uploads: a quoted text column holding the separator, a cell
+    # that is not a number, short and long lines, and three layouts.
+    _write(scratch_dir, "a.csv", 'note,g,x,y\n"left, right",1,2,3\n"plain",0,abc,4\n')
+    _write(scratch_dir, "b.csv", "y,x,g\n5,6\n7,8,1,99\n")
+    _write(scratch_dir, "c.csv", "x,y,g,extra\n1e3,-2.5,0,z\n")
+    lines, rejected = csvs.read_landing(spark, scratch_dir, ["g", "x", "y"])
+    got = {(r["file_name"], r["row_no"]): (r["g"], r["x"], r["y"]) for r in lines.collect()}
+    assert got == {("a.csv", 1): (1.0, 2.0, 3.0), ("a.csv", 2): (0.0, None, 4.0),
+                   ("b.csv", 1): (None, 6.0, 5.0), ("b.csv", 2): (1.0, 8.0, 7.0),
+                   ("c.csv", 1): (0.0, 1000.0, -2.5)}
+    assert rejected.count() == 0
+
+
 def test_line_numbers_across_splits(spark, scratch_dir):
     body = "".join(f"{i},{'x' * 50}\n" for i in range(1, 5001))
     _write(scratch_dir, "big.csv", "n,pad\n" + body)

@@ -8,12 +8,13 @@ missing measurement).  Binding by position would silently swap values, so
 1. All '.csv' files are read once as text.  Each line gets its file, its
    split start and a row id taken right at the scan, and lines are numbered
    within their file from those (`number_lines`), with no per-file window
-   over the lines themselves.
+   over the lines themselves.  The numbered lines are staged as Parquet.
 2. Line 0 of each file is its header.  Distinct headers (layouts; few) come
    to the driver; the file-to-layout map stays distributed.
-3. Each layout's lines are parsed with Spark's CSV parser (`from_csv`) under
-   a schema built from that header, and layouts are combined by column name.
-   Files missing a required column are rejected by name and not parsed.
+3. Every line is split into its fields by Spark's CSV parser (`from_csv`)
+   once, and each required column is taken from its position in the line's
+   layout, so all layouts are parsed in one pass.  Files missing a required
+   column are rejected by name and not parsed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voxscreen import workspace
 from voxscreen.functions.sqltext import string_lit
+from voxscreen.sources.sinks import write_parquet
 
 TYPE_NAMES = {
     "IntegerType": "int",
@@ -126,42 +129,57 @@ def header_status(headers: DataFrame, required: Sequence[str], sep: str = ",") -
 
 
 def read_landing(spark: SparkSession, folder: str, required: Sequence[str], sep: str = ",",
-                 value_type: str = "double") -> tuple[DataFrame, DataFrame]:
+                 value_type: str = "double", staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read every '.csv' file in `folder`, binding columns by header name.
 
     Returns (lines, rejected).  `lines` has file_name, row_no (1-based data
     line order in its file) and every required column as `value_type`
-    (empty cells are null).  `rejected` has file_name and the missing names
-    of files whose header lacks a required column; their lines are not read.
+    (empty or unparsable cells are null).  `rejected` has file_name and the
+    missing names of files whose header lacks a required column; their
+    lines are not read.
+
+    The text is scanned and numbered once and staged as Parquet under
+    `staging` (a fresh run folder in the workspace by default); headers and
+    data lines are read from there.  All layouts are parsed in one pass:
+    each line is split into its fields once, and a table with one row per
+    layout gives the position of every required column in that layout.
     """
-    lines = scan_lines(spark, folder)
+    if staging is None:
+        staging = f"{workspace.new_run_dir(spark, 'landing_lines')}/lines"
+    write_parquet(scan_lines(spark, folder), staging)
+    lines = spark.read.parquet(staging)
     headers = file_headers(lines).withColumn("_layout", F.xxhash64("header"))
-    layout_of = headers.select("file_path", "_layout")
-    data = (lines.where(F.col("line_no") > 0)
-            .join(layout_of, "file_path")
-            .select("file_name", F.col("line_no").cast("int").alias("row_no"), "value", "_layout"))
     layouts = headers.groupBy("_layout").agg(F.first("header").alias("header")).collect()
-    parts, rejected = [], []
-    req_set = set(required)
+    accepted, rejected = [], []
     for layout in layouts:
         names = header_names(layout["header"], sep)
         absent = [r for r in required if r not in names]
         if absent:
-            rejected.append((layout["_layout"], absent))
-            continue
-        schema = ", ".join(f"`{n}` {value_type if n in req_set else 'string'}" for n in names)
-        parsed = (data.where(F.col("_layout") == layout["_layout"])
-                  .select("file_name", "row_no", F.from_csv("value", schema, {"sep": sep}).alias("r")))
-        parts.append(parsed.select("file_name", "row_no", *[F.col(f"r.`{c}`").alias(c) for c in required]))
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            rejected.append((layout["_layout"], ",".join(absent)))
+        else:
+            accepted.append((layout["_layout"], [names.index(r) for r in required], len(names)))
+    out_schema = ", ".join(["file_name string", "row_no int"] + [f"`{c}` {value_type}" for c in required])
+    if accepted:
+        width = max(w for _, _, w in accepted)
+        positions = spark.createDataFrame([(lid, pos) for lid, pos, _ in accepted],
+                                          "_layout bigint, _positions array<int>")
+        # Parse each line once into a struct of strings, turn it into an
+        # array once, then index it; the parse is referenced many times, so
+        # Spark keeps it in its own projection instead of repeating it.
+        fields = F.from_csv("value", ", ".join(f"_f{i} string" for i in range(width)), {"sep": sep})
+        parsed = (lines.where(F.col("line_no") > 0)
+                  .join(headers.select("file_path", "_layout"), "file_path")
+                  .join(positions, "_layout")
+                  .select("file_name", F.col("line_no").cast("int").alias("row_no"), "_positions",
+                          fields.alias("_r")))
+        cells = parsed.select("file_name", "row_no", "_positions",
+                              F.array(*[F.col(f"_r._f{i}") for i in range(width)]).alias("_cells"))
+        out = cells.select("file_name", "row_no",
+                           *[F.get("_cells", F.col("_positions")[i]).try_cast(value_type).alias(c)
+                             for i, c in enumerate(required)])
     else:
-        out = spark.createDataFrame([], ", ".join(["file_name string", "row_no int"] +
-                                                  [f"`{c}` {value_type}" for c in required]))
-    bad = spark.createDataFrame([(lid, ",".join(ab)) for lid, ab in rejected] or [(0, "")],
-                                "_layout bigint, missing_columns string")
+        out = spark.createDataFrame([], out_schema)
+    bad = spark.createDataFrame(rejected or [(0, "")], "_layout bigint, missing_columns string")
     rejected_files = headers.join(bad.where(F.col("missing_columns") != ""), "_layout") \
                             .select("file_name", "missing_columns")
     return out, rejected_files
