@@ -69,6 +69,9 @@ def test_line_numbers_across_splits(spark, scratch_dir):
             F.split("value", ",")[0].cast("int") != F.col("line_no")).count()
         assert bad == 0
         assert lines.where(F.col("line_no") == 0).first()["value"] == "n,pad"
+        headers = [tuple(r) for r in csvs.scan_headers(spark, scratch_dir).collect()]
+        assert headers == [tuple(r) for r in csvs.file_headers(lines).collect()]
+        assert [h[2] for h in headers] == ["n,pad"]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -78,7 +81,7 @@ def test_header_status(spark, scratch_dir):
     _write(scratch_dir, "rev.csv", "c,b,a\n")
     _write(scratch_dir, "miss.csv", "a,c\n")
     _write(scratch_dir, "extra.csv", "a,b,c,\n")
-    headers = csvs.file_headers(csvs.scan_lines(spark, scratch_dir))
+    headers = csvs.scan_headers(spark, scratch_dir)
     got = {r["file_name"]: (r["status"], r["missing"]) for r in csvs.header_status(headers, ["a", "b", "c"]).collect()}
     assert got == {"ok.csv": ("ok", 0), "rev.csv": ("reordered", 0), "miss.csv": ("missing_column", 1),
                    "extra.csv": ("extra_column", 0)}

@@ -110,6 +110,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 0).select("file_path", "file_name", F.col("value").alias("header"))
 
 
+def scan_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """file_path, file_name and header line of every matching file, as
+    `file_headers` gives them, from one scan and without numbering lines.
+
+    Only lines of each file's first split are kept; row ids are consecutive
+    within a split, so the line with the smallest id there is the header.
+    The smallest (id, line) is kept by partial aggregation per file.
+    """
+    first = (spark.read.option("pathGlobFilter", pattern).text(folder)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_name").alias("file_name"),
+                     F.struct(F.monotonically_increasing_id().alias("id"), "value").alias("_line")))
+    return (first.groupBy("file_path", "file_name").agg(F.min("_line").alias("_line"))
+            .select("file_path", "file_name", F.col("_line.value").alias("header")))
+
+
 def header_status(headers: DataFrame, required: Sequence[str], sep: str = ",") -> DataFrame:
     """Check each file's header against the required names (exact, case-
     sensitive): 'missing_column' when any is absent, else 'extra_column' when
