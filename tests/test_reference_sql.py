@@ -36,6 +36,10 @@ CASES = [
     (features.polynomial_expand, features.BASELINE_POLYNOMIAL_SQL),
     (features.minmax_fit, features.FEATURE_BOUNDS_SQL),
     (features.constant_features, features.CONSTANT_FEATURES_SQL),
+    (features.one_hot, features.SITE_VECTORS_SQL),
+    (features.encode_categoricals, features.CATEGORICAL_INDICATORS_SQL),
+    (features.assemble_features, features.ASSEMBLED_ROWS_SQL),
+    (features.features_by_name, features.EXPORT_LIST_ENTRIES_SQL),
 ]
 
 

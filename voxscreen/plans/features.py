@@ -189,7 +189,8 @@ def features_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the named list 'component_export' against the labelled table:
     found when the table has that exact column, kept for a name's first entry."""
     columns = voice(spark, folder).columns
-    entries = read_table(spark, folder, "feature_lists").where(F.col("list_name") == EXPORT_LIST)
+    entries = (read_table(spark, folder, "feature_lists").where(F.col("list_name") == EXPORT_LIST)
+               .dropDuplicates(["position"]))
     first = Window.partitionBy("feature_name").orderBy("position")
     return entries.select(
         "position", "feature_name",
@@ -307,3 +308,52 @@ FROM f LEFT JOIN b ON b.feature_name = f.column_name
 CONSTANT_FEATURES_SQL = f"""
 SELECT feature_name, min_value AS value FROM ({FEATURE_BOUNDS_SQL}) WHERE min_value = max_value
 """
+
+SITE_VECTORS_SQL = f"""
+WITH r AS ({SITE_RANKS_SQL}),
+n AS (SELECT count(*) AS n FROM r WHERE recording_site IS NOT NULL),
+d AS (SELECT DISTINCT recording_id, recording_site FROM voice_train)
+SELECT d.recording_id,
+       list_transform(range((SELECT n FROM n)),
+                      lambda i: CASE WHEN i = r.site_index THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS site_vector
+FROM d LEFT JOIN r ON r.recording_site = d.recording_site
+"""
+
+CATEGORICAL_INDICATORS_SQL = """
+WITH s AS (SELECT recording_site AS v, count(*) AS c FROM voice_train
+           WHERE recording_site IS NOT NULL GROUP BY 1),
+sr AS (SELECT v, row_number() OVER (ORDER BY c DESC, v COLLATE "binary") - 1 AS i FROM s),
+g AS (SELECT gender::VARCHAR AS v, count(*) AS c FROM voice_train WHERE gender IS NOT NULL GROUP BY 1),
+gr AS (SELECT v, row_number() OVER (ORDER BY c DESC, v COLLATE "binary") - 1 AS i FROM g),
+d AS (SELECT DISTINCT recording_id, recording_site, gender::VARCHAR AS gender FROM voice_train)
+SELECT d.recording_id,
+       list_concat(
+         list_transform(range((SELECT count(*) FROM s)), lambda x: CASE WHEN x = sr.i THEN 1.0 ELSE 0.0 END),
+         list_transform(range((SELECT count(*) FROM g)), lambda x: CASE WHEN x = gr.i THEN 1.0 ELSE 0.0 END)
+       )::DOUBLE[] AS encoded
+FROM d LEFT JOIN sr ON sr.v = d.recording_site LEFT JOIN gr ON gr.v = d.gender
+"""
+
+ASSEMBLED_ROWS_SQL = f"""
+WITH f AS ({FEATURE_COLUMNS_SQL}),
+v AS (SELECT row_number() OVER () AS row_id, * FROM voice_train),
+w AS (SELECT row_id, recording_id,
+             COLUMNS(lambda c: lower(c) NOT IN ('class', 'recording_id', 'subject_id', 'recording_site',
+                                                'recorded_at', 'row_id'))::DOUBLE
+      FROM v),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (x FOR feature_name IN (COLUMNS(* EXCLUDE (row_id, recording_id)))))
+SELECT recording_id, list(x ORDER BY f.position) AS features
+FROM u JOIN f ON f.column_name = u.feature_name
+GROUP BY row_id, recording_id
+HAVING count(*) FILTER (WHERE x IS NULL OR isnan(x)) = 0
+"""
+
+EXPORT_LIST_ENTRIES_SQL = """
+WITH l AS (SELECT DISTINCT position::INTEGER AS position, feature_name FROM feature_lists
+           WHERE list_name = 'component_export')
+SELECT position, feature_name,
+       feature_name IN (SELECT column_name FROM information_schema.columns
+                        WHERE table_name = 'voice_train') AS found,
+       position = min(position) OVER (PARTITION BY feature_name) AS kept
+FROM l
+"""
