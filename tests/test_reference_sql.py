@@ -40,6 +40,10 @@ CASES = [
     (features.encode_categoricals, features.CATEGORICAL_INDICATORS_SQL),
     (features.assemble_features, features.ASSEMBLED_ROWS_SQL),
     (features.features_by_name, features.EXPORT_LIST_ENTRIES_SQL),
+    (features.minmax_scale, features.SCALED_LINES_SQL),
+    (quality.measurement_null_audit, quality.MEASUREMENT_NULLS_SQL),
+    (quality.quarantine_invalid_rows, quality.INVALID_RECORDINGS_SQL),
+    (uploads.intake_uploads, uploads.INTAKE_COUNTS_SQL),
 ]
 
 

@@ -357,3 +357,37 @@ SELECT position, feature_name,
        position = min(position) OVER (PARTITION BY feature_name) AS kept
 FROM l
 """
+
+# Every feature cell of the labelled table and of the landed lines, one row
+# per (row, feature), nulls kept, values as doubles; building blocks of the
+# SQL below and of the quality and intake SQL.
+VOICE_CELLS_SQL = f"""
+SELECT v.row_id, v.recording_id, v.class, f.position, f.column_name AS feature_name, v.x
+FROM (SELECT * FROM (SELECT row_number() OVER () AS row_id, recording_id, class,
+                            TRY_CAST(COLUMNS(lambda c: lower(c) NOT IN ('class', 'recording_id', 'subject_id',
+                                                                        'recording_site', 'recorded_at'))
+                                     AS DOUBLE)
+                     FROM voice_train)
+      UNPIVOT INCLUDE NULLS (x FOR feature_name IN (COLUMNS(* EXCLUDE (row_id, recording_id, class))))) v
+JOIN ({FEATURE_COLUMNS_SQL}) f ON f.column_name = v.feature_name
+"""
+
+LANDED_CELLS_SQL = f"""
+SELECT v.upload_id, v.row_no, f.position, f.column_name AS feature_name, v.x
+FROM (SELECT * FROM (SELECT row_number() OVER () AS row_id, upload_id, row_no,
+                            TRY_CAST(COLUMNS(lambda c: c NOT IN ('upload_id', 'row_no', 'arrived_at')) AS DOUBLE)
+                     FROM upload_rows)
+      UNPIVOT INCLUDE NULLS (x FOR feature_name IN (COLUMNS(* EXCLUDE (row_id, upload_id, row_no))))) v
+JOIN ({FEATURE_COLUMNS_SQL}) f ON f.column_name = v.feature_name
+"""
+
+SCALED_LINES_SQL = f"""
+WITH b AS ({FEATURE_BOUNDS_SQL}),
+d AS (SELECT DISTINCT upload_id, row_no, position, x FROM ({LANDED_CELLS_SQL}))
+SELECT d.upload_id, d.row_no,
+       list(CASE WHEN b.max_value = b.min_value THEN 0.5
+                 ELSE (d.x - b.min_value) / (b.max_value - b.min_value) END ORDER BY d.position) AS scaled
+FROM d JOIN b ON b.position = d.position
+GROUP BY d.upload_id, d.row_no
+HAVING count(*) FILTER (WHERE d.x IS NULL) = 0
+"""

@@ -19,6 +19,7 @@ from voxscreen.functions.sqltext import string_lit
 from voxscreen.operators.features import double_array
 from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import small_frame, voice, voice_features
+from voxscreen.plans.features import LANDED_CELLS_SQL, VOICE_CELLS_SQL
 from voxscreen.sources.sinks import write_parquet
 from voxscreen.sources.tables import read_table
 
@@ -208,3 +209,32 @@ UNION ALL
 SELECT 'upload_rows', count(*), count(DISTINCT (upload_id, row_no))
 FROM upload_rows WHERE ppe = 1.0 AND dfa = 1.0 AND rpde = 1.0 AND num_pulses = 1
 """
+
+MEASUREMENT_NULLS_SQL = f"""
+WITH c AS (SELECT 'voice_train' AS table_name, feature_name, x FROM ({VOICE_CELLS_SQL})
+           UNION ALL
+           SELECT 'upload_rows' AS table_name, feature_name, x FROM ({LANDED_CELLS_SQL}))
+SELECT table_name, column_name, n_null, n_nan
+FROM (SELECT table_name, feature_name AS column_name,
+             count(*) FILTER (WHERE x IS NULL) AS n_null,
+             count(*) FILTER (WHERE isnan(x)) AS n_nan
+      FROM c GROUP BY table_name, feature_name)
+WHERE n_null + n_nan > 0
+"""
+
+INVALID_RECORDINGS_SQL = f"""
+WITH r AS (SELECT recording_id, any_value(class) AS class,
+                  arg_min(feature_name, position) FILTER (WHERE x IS NULL) AS first_null,
+                  arg_min(feature_name, position) FILTER (WHERE isnan(x)) AS first_nan
+           FROM ({VOICE_CELLS_SQL}) GROUP BY recording_id),
+checked AS (
+  SELECT recording_id,
+         CASE WHEN class IS NULL THEN 'missing_label'
+              WHEN class NOT IN (0, 1) THEN 'bad_label'
+              WHEN first_null IS NOT NULL THEN 'null_feature'
+              WHEN first_nan IS NOT NULL THEN 'nan_feature' END AS reason,
+         CASE WHEN class IS NULL OR class NOT IN (0, 1) THEN NULL
+              ELSE coalesce(first_null, first_nan) END AS column_name
+  FROM r)
+SELECT recording_id, reason, column_name FROM checked WHERE reason IS NOT NULL
+"""

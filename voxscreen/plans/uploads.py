@@ -19,6 +19,7 @@ from voxscreen.functions.checks import all_present, is_accepted, upload_status,
 from voxscreen.functions.sqltext import ident
 from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import voice, voice_features
+from voxscreen.plans.features import LANDED_CELLS_SQL
 from voxscreen.plans.training import family_model
 from voxscreen.sources.sinks import write_lines, write_parquet
 from voxscreen.sources.tables import read_table
@@ -249,3 +250,13 @@ SELECT upload_id, first_prediction, n_positive, n_negative,
          / (n_positive + n_negative) AS share_disagree
 FROM g WHERE n_positive > 0 AND n_negative > 0
 """
+
+INTAKE_COUNTS_SQL = f"""
+WITH bad AS (SELECT DISTINCT upload_id, row_no FROM ({LANDED_CELLS_SQL}) WHERE x IS NULL OR isnan(x)),
+l AS (SELECT DISTINCT upload_id, row_no FROM upload_rows),
+c AS (SELECT l.upload_id, count(*) AS n_lines, count(*) FILTER (WHERE bad.row_no IS NULL) AS n_scorable
+      FROM l LEFT JOIN bad ON bad.upload_id = l.upload_id AND bad.row_no = l.row_no
+      GROUP BY l.upload_id)
+SELECT s.upload_id, s.status, coalesce(c.n_lines, 0) AS n_lines, coalesce(c.n_scorable, 0) AS n_scorable
+FROM ({SUBMISSION_STATUS_SQL}) s LEFT JOIN c ON c.upload_id = s.upload_id
+"""
