@@ -391,3 +391,17 @@ FROM d JOIN b ON b.position = d.position
 GROUP BY d.upload_id, d.row_no
 HAVING count(*) FILTER (WHERE d.x IS NULL) = 0
 """
+
+UPLOAD_DRIFT_SQL = f"""
+WITH b AS ({FEATURE_BOUNDS_SQL}),
+c AS (SELECT DISTINCT upload_id, row_no, position, x FROM ({LANDED_CELLS_SQL})),
+ok AS (SELECT upload_id, row_no FROM c GROUP BY upload_id, row_no
+       HAVING count(*) FILTER (WHERE x IS NULL OR isnan(x)) = 0),
+n AS (SELECT b.position, b.feature_name, count(*) AS n_lines,
+             count(*) FILTER (WHERE c.x < b.min_value) AS n_below,
+             count(*) FILTER (WHERE c.x > b.max_value) AS n_above
+      FROM c JOIN ok ON ok.upload_id = c.upload_id AND ok.row_no = c.row_no
+      JOIN b ON b.position = c.position
+      GROUP BY b.position, b.feature_name)
+SELECT position, feature_name, n_lines, n_below, n_above, (n_below + n_above) / n_lines AS share_outside FROM n
+"""
