@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voxscreen.columns import LABEL
 from voxscreen.functions.checks import all_present
+from voxscreen.functions.keys import keyed_side
 from voxscreen.operators.features import double_array
 from voxscreen.operators.training import (
     PRESETS,
@@ -25,6 +26,7 @@ from voxscreen.operators.training import (
 from voxscreen.plans import training
 from voxscreen.plans.common import voice, voice_features
 from voxscreen.sources.models import load_model, model_exists, publish, save_model
+from voxscreen.sources.sinks import write_parquet
 
 
 def _newton_logistic(x, y, reg):
@@ -146,3 +148,28 @@ def test_concurrent_cross_validation_is_deterministic(spark, sf001):
     finally:
         train.unpersist()
     assert first == second
+
+
+def test_fit_ignores_held_out_rows(spark, sf001):
+    df = voice(spark, sf001)
+    features = voice_features(df)
+    held_out = keyed_side("recording_id") == "test"
+    # Held-out rows get made-up measurements far outside the labelled range.
+    altered = df.select(*[F.when(held_out & (F.col(c).cast("double") == F.col(c)), F.col(c) * 1000 + 7)
+                          .otherwise(F.col(c)).alias(c) if c in features[1:] else F.col(c) for c in df.columns])
+    candidate = Candidate(1, "logistic", 5, max_iter=10, reg_param=0.1)
+
+    def fitted(table):
+        train = training_frame(table, features).where(F.col("side") == "train")
+        return chain(candidate).fit(train).stages[-1].coefficients.toArray()
+
+    np.testing.assert_array_equal(fitted(df), fitted(altered))
+
+
+def test_parquet_sink_refuses_an_existing_path(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    write_parquet(spark.range(3), path)
+    with pytest.raises(Exception):
+        write_parquet(spark.range(5), path)
+    write_parquet(spark.range(5), path, overwrite=True)
+    assert spark.read.parquet(path).count() == 5
