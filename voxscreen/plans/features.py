@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxscreen import workspace
+from voxscreen import __version__, workspace
 from voxscreen.columns import LABEL, LINE_KEY, RECORDING_KEY, features_except
 from voxscreen.functions.checks import all_non_null, all_present, invalid_columns
 from voxscreen.functions.sqltext import string_lit
@@ -33,7 +34,8 @@ from voxscreen.operators.features import (
     signed_components,
 )
 from voxscreen.operators.features import one_hot as indicators
-from voxscreen.plans.common import small_frame, voice, voice_features
+from voxscreen.plans.common import small_frame, voice, voice_features, voice_path
+from voxscreen.sources.models import model_exists
 from voxscreen.sources.sinks import write_parquet
 from voxscreen.sources.tables import read_table
 
@@ -86,20 +88,39 @@ def constant_features(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("lo").alias("value")))
 
 
-def _fit_components(df: DataFrame, features: list[str], k: int):
+def _fit_components(spark: SparkSession, folder: str, df: DataFrame, features: list[str], k: int):
     """Scaling and k axes fitted on rows with every feature present; None
-    when there is no such row."""
+    when there is no such row.
+
+    The fitted stages are kept under the workspace, keyed by the version of
+    the labelled table, so the variance report, the loadings and the
+    projection of uploads share one fit.
+    """
+    path = (f"{workspace.root(spark)}/labelled_stages/v{__version__}/"
+            f"{workspace.table_key(spark, voice_path(folder))}/k{k}")
+    if model_exists(spark, path):
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            pass
     rows = df.where(all_present(features)).select(feature_vector(features).alias("features"))
     if rows.isEmpty():
         return None
-    return scale_and_reduce(rows, k)
+    model = scale_and_reduce(rows, k)
+    if not model_exists(spark, path):
+        try:
+            model.write().save(path)
+        except Exception:
+            # Another job stored the same stages first.
+            pass
+    return model
 
 
 def pca_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Share of variance explained by each of the top 69 principal axes of
     the min-max scaled recordings (usable rows, repeats included)."""
     df = voice(spark, folder)
-    model = _fit_components(df, voice_features(df), PCA_K)
+    model = _fit_components(spark, folder, df, voice_features(df), PCA_K)
     if model is None:
         return small_frame(spark, [], "component int, explained double")
     explained = model.stages[1].explainedVariance.toArray()
@@ -112,7 +133,7 @@ def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
     each axis signed so its largest-magnitude element is positive."""
     df = voice(spark, folder)
     features = voice_features(df)
-    model = _fit_components(df, features, PCA_K)
+    model = _fit_components(spark, folder, df, features, PCA_K)
     if model is None:
         return small_frame(spark, [], "component int, position int, feature_name string, loading double")
     axes, _ = signed_axes(model.stages[1])
@@ -131,7 +152,7 @@ def pca_project(spark: SparkSession, folder: str) -> DataFrame:
     axes fitted on the scaled labelled rows, without centring."""
     df = voice(spark, folder)
     features = voice_features(df)
-    model = _fit_components(df, features, PCA_K)
+    model = _fit_components(spark, folder, df, features, PCA_K)
     if model is None:
         return small_frame(spark, [], "upload_id bigint, row_no int, components array<double>")
     signs = axis_signs(model.stages[1].pc.toArray())
