@@ -156,8 +156,8 @@ def read_landing(spark: SparkSession, folder: str, required: Sequence[str], sep:
     lines are not read.
 
     The text is scanned and numbered once and staged as Parquet under
-    `staging` (a fresh run folder in the workspace by default); headers and
-    data lines are read from there.  All layouts are parsed in one pass:
+    `staging`, a folder that must not exist yet (a fresh run folder in the
+    workspace by default); headers and data lines are read from there.  All layouts are parsed in one pass:
     each line is split into its fields once, and a table with one row per
     layout gives the position of every required column in that layout.
     """
