@@ -176,17 +176,26 @@ def score_upload_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def intake_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every submission with its distinct and scorable line counts.
-    Distinct lines of accepted uploads are written to a landing table; lines
-    of rejected or unknown uploads go to quarantine with their status."""
+
+    One pass over the landed lines writes each distinct line once, tagged
+    with its upload's status and whether it is scorable, partitioned by
+    outcome: <run>/lines/outcome=landing holds the lines of accepted
+    uploads, <run>/lines/outcome=quarantine those of rejected or unknown
+    ones.  The counts read back only the key, status and scorable columns
+    of that table.
+    """
     features = _features(spark, folder)
     uploads = _uploads(spark, folder).select(UPLOAD, upload_status("file_name").alias("status"))
     lines = one_per_key(_lines(spark, folder), LINE_KEY)
-    tagged = lines.join(uploads, UPLOAD, "left").withColumn("status", F.coalesce("status", F.lit("unknown")))
-    run = workspace.new_run_dir(spark, "intake_uploads")
-    write_parquet(tagged.where(F.col("status") == "accepted").drop("status"), f"{run}/landing")
-    write_parquet(tagged.where(F.col("status") != "accepted"), f"{run}/quarantine")
-    counts = (_lines(spark, folder).select(*LINE_KEY, all_present(features).alias("_ok")).dropDuplicates(list(LINE_KEY))
-              .groupBy(UPLOAD).agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("_ok").alias("n_scorable")))
+    tagged = (lines.join(uploads, UPLOAD, "left")
+              .withColumn("status", F.coalesce("status", F.lit("unknown")))
+              .withColumn("scorable", all_present(features))
+              .withColumn("outcome", F.when(F.col("status") == "accepted", F.lit("landing"))
+                          .otherwise(F.lit("quarantine"))))
+    target = f"{workspace.new_run_dir(spark, 'intake_uploads')}/lines"
+    write_parquet(tagged, target, partition_by=["outcome"])
+    counts = (spark.read.parquet(target).groupBy(UPLOAD)
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("scorable").alias("n_scorable")))
     return (uploads.join(counts, UPLOAD, "left")
             .select(UPLOAD, "status", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
                     F.coalesce("n_scorable", F.lit(0)).cast("bigint").alias("n_scorable")))
