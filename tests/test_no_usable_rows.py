@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from voxscreen.plans import evaluation, features, training, uploads
+from voxscreen.plans import evaluation, features, quality, training, uploads
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +44,19 @@ def test_scoring_without_a_model(spark, unusable_folder):
     verdicts = uploads.score_upload_verdicts(spark, unusable_folder).collect()
     assert verdicts and all(r["probability"] is None and r["verdict"] is None for r in verdicts)
     assert evaluation.evaluate_saved(spark, unusable_folder).first()["n"] == 0
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    source = data_dir("sf0.01")
+    target = str(tmp_path_factory.mktemp("empty"))
+    for name in ("voice_train", "upload_rows", "uploads"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).where(F.lit(False)).write.parquet(
+            os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+def test_partitioned_outputs_of_empty_tables(spark, empty_folder):
+    assert features.assemble_features(spark, empty_folder).count() == 0
+    assert quality.quarantine_invalid_rows(spark, empty_folder).count() == 0
+    assert uploads.intake_uploads(spark, empty_folder).count() == 0

@@ -47,15 +47,24 @@ EXPORT_LIST = "component_export"
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """recording_id and the 753 features as one array of doubles for every
-    row that can be assembled (no null, no NaN), repeats included.  Rows set
-    aside are written, with the names of their null or NaN columns, to a
-    quarantine table."""
+    row that can be assembled (no null, no NaN), repeats included.
+
+    One pass over the wide table writes every row once, partitioned by
+    outcome: <run>/rows/outcome=assembled holds the feature arrays,
+    <run>/rows/outcome=quarantine the set-aside rows with the names of their
+    null or NaN columns.  The result reads back the assembled part.
+    """
     df = voice(spark, folder)
     features = voice_features(df)
     ok = all_present(features)
-    quarantine = df.where(~ok).select(RECORDING_KEY, invalid_columns(features).alias("invalid_columns"))
-    write_parquet(quarantine, f"{workspace.new_run_dir(spark, 'assemble_features')}/quarantine")
-    return df.where(ok).select(RECORDING_KEY, double_array(features).alias("features"))
+    rows = df.select(RECORDING_KEY,
+                     F.when(ok, double_array(features)).alias("features"),
+                     F.when(~ok, invalid_columns(features)).alias("invalid_columns"),
+                     F.when(ok, F.lit("assembled")).otherwise(F.lit("quarantine")).alias("outcome"))
+    target = f"{workspace.new_run_dir(spark, 'assemble_features')}/rows"
+    write_parquet(rows, target, partition_by=["outcome"])
+    return (spark.read.schema(rows.schema).parquet(target).where(F.col("outcome") == "assembled")
+            .select(RECORDING_KEY, "features"))
 
 
 def minmax_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
                .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")))
     target = f"{workspace.new_run_dir(spark, 'quarantine_invalid_rows')}/recordings"
     write_parquet(checked, target, partition_by=["outcome"])
-    return (spark.read.parquet(target).where(F.col("outcome") == "quarantine")
+    return (spark.read.schema(checked.schema).parquet(target).where(F.col("outcome") == "quarantine")
             .select(RECORDING_KEY, "reason", "column_name"))
 
 

@@ -194,7 +194,7 @@ def intake_uploads(spark: SparkSession, folder: str) -> DataFrame:
                           .otherwise(F.lit("quarantine"))))
     target = f"{workspace.new_run_dir(spark, 'intake_uploads')}/lines"
     write_parquet(tagged, target, partition_by=["outcome"])
-    counts = (spark.read.parquet(target).groupBy(UPLOAD)
+    counts = (spark.read.schema(tagged.schema).parquet(target).groupBy(UPLOAD)
               .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("scorable").alias("n_scorable")))
     return (uploads.join(counts, UPLOAD, "left")
             .select(UPLOAD, "status", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
