@@ -236,7 +236,8 @@ def label_cast(spark: SparkSession, folder: str) -> DataFrame:
 def _export(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:
     df = voice(spark, folder)
     entries = (read_table(spark, folder, "feature_lists")
-               .where(F.col("list_name") == EXPORT_LIST).select("position", "feature_name"))
+               .where(F.col("list_name") == EXPORT_LIST).select("position", "feature_name")
+               .dropDuplicates(["position"]))
     names = [r["feature_name"] for r in entries.orderBy("position").collect()]
     if distinct:
         names = list(dict.fromkeys(names))
