@@ -89,40 +89,37 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
     `items` has the columns item_id and terms (its list of words).  Items
     without words match nothing; repeated items match as one.
     """
-    items = items.where("size(terms) > 0").distinct()
-    places = items.select("item_id", "terms", F.posexplode("terms").alias("at", "term"))
+    items = store(items.where("size(terms) > 0").distinct().withColumn("item", F.xxhash64("item_id", "terms")), "items_used")
+    places = items.select("item", F.posexplode("terms").alias("at", "term"))
     counts = index.where("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("n"))
-    anchors = store(
+    anchors = sized(store(
         places.join(counts, "term", "left")
-        .groupBy("item_id", "terms")
-        .agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
-        .select("item_id", "terms", F.posexplode(F.expr(f"""
+        .groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
+        .select("item", F.posexplode(F.expr(f"""
             array_distinct(transform(sequence(0, greatest(size(all) - {window}, 0)),
                 w -> slice(array_sort(transform(slice(all, w + 1, {window}),
                     x -> struct(x.n as n, x.at as at, x.term as term))), 1, 2)))""")).alias("pair", "rarest"))
         .where("rarest[0].n > 0")
-        .select("item_id", "terms", "pair", F.size("rarest").alias("wanted"), F.explode("rarest").alias("x"))
-        .select("item_id", "terms", "pair", "wanted", "x.at", "x.term"), "anchors")
-    anchors = sized(anchors)
+        .select("item", "pair", F.size("rarest").alias("wanted"), F.explode("rarest").alias("x"))
+        .select("item", "pair", "wanted", "x.at", "x.term"), "anchors"))
     starts = store(index.join(anchors, "term")
-                   .select("item_id", "terms", "pair", "wanted", "id", "fp", "at", F.explode("positions").alias("p"))
-                   .groupBy("item_id", "terms", "pair", "wanted", "id", "fp", (F.col("p") - F.col("at")).alias("start"))
+                   .select("item", "pair", "wanted", "id", "fp", "at", F.explode("positions").alias("p"))
+                   .groupBy("item", "pair", "wanted", "id", "fp", (F.col("p") - F.col("at")).alias("start"))
                    .agg(F.min("at").alias("low"), F.max("at").alias("high"))
                    .where("wanted = 1 or low < high")
-                   .select("item_id", "terms", "id", "fp", "start").distinct(), "starts")
+                   .select("item", "id", "fp", "start").distinct(), "starts")
 
     found_in = sized(store(starts.select("id", "fp").distinct(), "found_in"))
     used = sized(places.select("term").distinct())
-    lists = (index.join(used, "term", "left_semi")
-             .join(found_in, index["id"].eqNullSafe(found_in["id"]) & (index["fp"] == found_in["fp"]), "left_semi"))
-    expected = (starts.select("item_id", "terms", F.col("id").alias("doc"), F.col("fp").alias("doc_fp"), "start",
-                              F.posexplode("terms").alias("at", "word")))
-    agreed = (expected.join(lists, (F.col("word") == F.col("term")) & F.col("doc").eqNullSafe(F.col("id"))
-                            & (F.col("doc_fp") == F.col("fp")))
+    lists = store(index.join(used, "term", "left_semi")
+                  .join(found_in, index["id"].eqNullSafe(found_in["id"]) & (index["fp"] == found_in["fp"]), "left_semi"), "lists")
+    expected = (starts.join(sized(items), "item")
+                .select("item_id", "terms", F.col("id").alias("doc"), F.col("fp").alias("doc_fp"), "start", F.posexplode("terms").alias("at", "word")))
+    agreed = (expected.join(lists, (F.col("word") == F.col("term")) & F.col("doc").eqNullSafe(F.col("id")) & (F.col("doc_fp") == F.col("fp")))
               .where("array_contains(positions, start + at)")
-              .groupBy("item_id", "terms", "id", "fp", "start")
+              .groupBy("item_id", F.size("terms").alias("length"), "id", "fp", "start")
               .agg(F.sort_array(F.collect_set("at")).alias("at")))
-    length = f"least({window}, size(terms))"
+    length = f"least({window}, length)"
     return (agreed.where(f"size(at) >= {length}")
             .select("item_id", "id", "fp", "start", F.explode(F.expr(f"""
                 filter(slice(at, 1, size(at) - {length} + 1), (x, i) -> at[i + {length} - 1] = x + {length} - 1)""")).alias("at"),
