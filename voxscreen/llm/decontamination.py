@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from .common import few, sized, store, texts
 
@@ -31,7 +32,7 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORDS).split()
 
 
-@F.udf("array<string>")
+@F.udf(ArrayType(StringType()))
 def word_list(text: str | None) -> list[str]:
     """The words of a text, for short texts such as benchmark items."""
     return [w.decode() for w in words(text)]

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from .common import store
 
@@ -150,7 +151,7 @@ def unchunk(body: bytes) -> bytes:
     return b"".join(out)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def http_payload(blocks: pd.Series) -> pd.Series:
     """The decoded body of each HTTP response; null for a null block."""
     def body(block: bytes | None) -> bytes | None:
