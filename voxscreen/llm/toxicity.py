@@ -23,9 +23,9 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5, 7)
 BITS = 18
 #: Most texts of each kind that a fit reads, taken in the order of a hash of
-#: their ids; about 2 KB of feature numbers each reach the driver.
+#: their ids; about 6 KB of feature numbers each reach the driver.
 MAX_POSITIVE = 5_000
-MAX_UNLABELLED = 15_000
+MAX_UNLABELLED = 10_000
 #: Standard errors by which a telling feature is more frequent among positives.
 SIGNIFICANT = 5.0
 
@@ -36,9 +36,9 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(p.encode()) & ((1 << BITS) - 1) for p in parts]
 
 
-def text_features(text: str | None) -> list[int]:
+def text_features(text: str | None) -> np.ndarray:
     """Feature numbers of the distinct words of a text; none for a null text."""
-    return [f for w in set(WORD.findall((text or "").lower())) for f in word_features(w)]
+    return np.sort(np.array([f for w in set(WORD.findall((text or "").lower())) for f in word_features(w)], np.int32))
 
 
 @dataclass
@@ -87,26 +87,28 @@ def fit_toxicity(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, p
         return ids.orderBy(F.xxhash64("picked"), "picked").limit(most).withColumn("kind", F.lit(kind))
 
     picked = F.broadcast(sample(positives, MAX_POSITIVE, 1).union(sample(unlabelled, MAX_UNLABELLED, 0)))
-    read = F.udf(text_features, "array<int>")
+    read = F.udf(lambda text: text_features(text).tobytes(), "binary")
     rows = (docs.join(picked, docs[id_col] == picked["picked"])
             .select("picked", "kind", read(docs[text_col]).alias("features")).collect())
-    rows.sort(key=lambda r: (r["picked"], r["kind"], r["features"]))
-    return fit_weights([r["features"] for r in rows if r["kind"] == 1],
-                       [r["features"] for r in rows if r["kind"] == 0], prior)
+    rows.sort(key=lambda r: (r["picked"], r["kind"], bytes(r["features"])))
+    sides = [[np.frombuffer(r["features"], np.int32) for r in rows if r["kind"] == kind] for kind in (1, 0)]
+    return fit_weights(*sides, prior)
 
 
-def telling_features(positive: list[list[int]], unlabelled: list[list[int]]) -> np.ndarray:
+def telling_features(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
     """Which features are more frequent among the positive texts than chance
     explains (by over SIGNIFICANT standard errors)."""
-    counts = [np.bincount(np.concatenate([np.unique(np.array(f, np.int64)) for f in side]), minlength=1 << BITS)
-              for side in (positive, unlabelled)]
+    counts = np.zeros((2, 1 << BITS), np.int64)
+    for count, side in zip(counts, (positive, unlabelled)):
+        for features in side:
+            count[features] += 1
     n, m = len(positive), len(unlabelled)
     pooled = (counts[0] + counts[1] + 1) / (n + m + 2)
     error = np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
     return (counts[0] / n - counts[1] / m > SIGNIFICANT * error) & (counts[0] >= 3)
 
 
-def fit_weights(positive: list[list[int]], unlabelled: list[list[int]], prior: float,
+def fit_weights(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                 steps: int = 200, rate: float = 0.5, shrink: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk by adaptive gradient steps.
 
@@ -120,9 +122,9 @@ def fit_weights(positive: list[list[int]], unlabelled: list[list[int]], prior: f
     if not positive or not unlabelled:
         return ToxicityModel(weights, constant)
     telling = np.flatnonzero(telling_features(positive, unlabelled))
-    place = np.full(len(weights), -1)
+    place = np.full(len(weights), -1, np.int64)
     place[telling] = np.arange(len(telling))
-    p, u = (_Rows([[place[i] for i in f if place[i] >= 0] for f in side]) for side in (positive, unlabelled))
+    p, u = (_Rows([place[f][place[f] >= 0] for f in side]) for side in (positive, unlabelled))
     own, squares = np.zeros(len(telling) + 1), np.full(len(telling) + 1, 1e-4)
     own[-1] = constant
     for _ in range(steps):
@@ -147,10 +149,10 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 class _Rows:
     """Texts as runs of feature numbers in one array."""
 
-    def __init__(self, texts: list[list[int]]):
+    def __init__(self, texts: list[np.ndarray]):
         self.size = len(texts)
         self.owner = np.repeat(np.arange(self.size), [len(t) for t in texts])
-        self.features = np.concatenate([np.array(t, np.int64) for t in texts])
+        self.features = np.concatenate(texts)
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, weights[self.features], self.size)
