@@ -35,6 +35,7 @@ from voxscreen.operators.training import (
     binary_label,
     candidates_from,
     chain,
+    classifier,
     cross_validate,
     holdout_auc,
     mean_scores,
@@ -469,41 +470,29 @@ def train_logistic_with_site(spark: SparkSession, folder: str) -> DataFrame:
                        "n_train bigint, n_test bigint, n_sites int, test_auc double")
 
 
-# Baseline voice measures (pitch period entropy through harmonicity) come
-# first in the measurement order; these are the ones expanded.
-BASELINE_MEASURES = 21
-
-
 def train_logistic_poly(spark: SparkSession, folder: str) -> DataFrame:
-    """The logistic preset on degree-two expansions: the baseline measures
-    are expanded into all monomials of degree one and two and assembled with
-    gender and the remaining measurements, then scaled, reduced to 69
-    components and classified.  Expanding every measurement would give
-    d(d+3)/2 (about 284,000) columns, beyond any covariance matrix, so only
-    the baseline group is expanded."""
+    """The logistic preset on degree-two terms of all measurements: gender and
+    every measurement are scaled and reduced to 69 components, and the
+    components are expanded into all monomials of degree one and two before
+    the classifier."""
     df = voice(spark, folder)
     features = voice_features(df)
-    measures = [c for c in features if c != "gender"]
-    expanded, rest = measures[:BASELINE_MEASURES], measures[BASELINE_MEASURES:]
     rows = (df.where(F.col(LABEL).isin(0, 1) & all_present(features))
             .select(*features, binary_label(LABEL), keyed_side(RECORDING_KEY).alias("side"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         train = rows.where(F.col("side") == "train")
         n_train, n_test = _side_counts(rows)
-        d = len(expanded)
-        width = 1 + d * (d + 3) // 2 + len(rest)
-        if n_train == 0:
-            return small_frame(spark, [[0, n_test, d, width, None]],
-                               "n_train bigint, n_test bigint, n_expanded int, width int, test_auc double")
-        stages = [VectorAssembler(inputCols=expanded, outputCol="baseline"),
-                  PolynomialExpansion(degree=2, inputCol="baseline", outputCol="baseline_poly"),
-                  VectorAssembler(inputCols=["gender", "baseline_poly", *rest], outputCol="features"),
-                  *chain(LOGISTIC).getStages()]
-        model = fit_with_pca(Pipeline(stages=stages), train)
-        save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_poly')}/model")
-        auc = holdout_auc(model, rows.where(F.col("side") == "test"))
+        d, auc = LOGISTIC.pca_k, None
+        if n_train:
+            scaler, pca, _ = chain(LOGISTIC).getStages()
+            stages = [VectorAssembler(inputCols=features, outputCol="features"), scaler, pca,
+                      PolynomialExpansion(degree=2, inputCol="components", outputCol="terms"),
+                      classifier(LOGISTIC, "terms")]
+            model = fit_with_pca(Pipeline(stages=stages), train)
+            save_model(model, f"{workspace.new_run_dir(spark, 'train_logistic_poly')}/model")
+            auc = holdout_auc(model, rows.where(F.col("side") == "test"))
     finally:
         rows.unpersist()
-    return small_frame(spark, [[n_train, n_test, d, width, auc]],
+    return small_frame(spark, [[n_train, n_test, d, d * (d + 3) // 2, auc]],
                        "n_train bigint, n_test bigint, n_expanded int, width int, test_auc double")

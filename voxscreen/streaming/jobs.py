@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,7 +63,9 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> D
     """All rows written by a streaming job into `table` (empty if none yet)."""
     try:
         return spark.read.parquet(table).drop("_batch")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -139,18 +142,15 @@ def run_score_uploads(spark: SparkSession, source: str, schema: StructType, uplo
                       max_files: int | None = None) -> None:
     """Score each distinct scorable line of an accepted upload once, as it
     lands, with a model loaded once for the run; append key, class-1
-    probability and prediction.  Without a model nothing is written; read
-    results with `read_batches`."""
+    probability and prediction.  Without a model the run takes no input, so a
+    later run with one scores all lines; read results with `read_batches`."""
+    if model is None:
+        return
     accepted = uploads.where(is_accepted("file_name")).select(UPLOAD)
     lines = _source(spark, source, schema, max_files).dropDuplicates(list(LINE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ready = batch.join(accepted, UPLOAD, "left_semi").where(all_present(features))
-        if model is None:
-            # Every partition of the batch must still be read so the
-            # de-duplication state of this batch commits.
-            ready.write.format("noop").mode("overwrite").save()
-            return
         (model.transform(ready)
          .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction")
          .write.mode("overwrite").parquet(f"{output}/_batch={batch_id}"))
@@ -164,7 +164,10 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
     """Keep each accepted upload's first-line verdict current as lines land.
     Each batch takes, per upload, its smallest new row_no and scores only
     that line (null when it has a null or NaN feature); merging batches by
-    minimum row_no lets an earlier line that lands late take over."""
+    minimum row_no lets an earlier line that lands late take over.  Without a
+    model the run takes no input."""
+    if model is None:
+        return
     accepted = uploads.where(is_accepted("file_name")).select(UPLOAD)
     lines = _source(spark, source, schema, max_files)
 
@@ -172,15 +175,9 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
         mine = batch.join(accepted, UPLOAD, "left_semi")
         firsts = mine.groupBy(UPLOAD).agg(F.min("row_no").alias("row_no"))
         first_lines = mine.join(firsts, list(LINE_KEY), "left_semi").dropDuplicates(list(LINE_KEY))
-        ok = all_present(features) if model is not None else F.lit(False)
-        if model is not None:
-            scored = (model.transform(first_lines.where(ok))
-                      .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"),
-                              "prediction"))
-        else:
-            scored = first_lines.where(F.lit(False)).select(
-                *LINE_KEY, F.lit(None).cast("double").alias("probability"),
-                F.lit(None).cast("double").alias("prediction"))
+        ok = all_present(features)
+        scored = (model.transform(first_lines.where(ok))
+                  .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction"))
         unscored = first_lines.where(~ok).select(*LINE_KEY, F.lit(None).cast("double").alias("probability"),
                                                  F.lit(None).cast("double").alias("prediction"))
         (scored.unionByName(unscored)
@@ -193,7 +190,8 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
 def current_upload_verdicts(spark: SparkSession, table: str) -> DataFrame:
     """Per accepted upload with a landed line: first_row_no, that line's
     probability and verdict ('positive' exactly when predicted 1)."""
-    merged = spark.read.parquet(table).groupBy(UPLOAD).agg(F.min("first").alias("first"))
+    schema = "upload_id bigint, first struct<row_no: int, probability: double, prediction: double>"
+    merged = read_batches(spark, table, schema).groupBy(UPLOAD).agg(F.min("first").alias("first"))
     p = F.col("first.prediction")
     return merged.select(UPLOAD, F.col("first.row_no").alias("first_row_no"),
                          F.col("first.probability").alias("probability"),

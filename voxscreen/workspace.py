@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _PACKAGE_DIR = "voxscreen"
 
@@ -45,10 +46,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_key(spark: SparkSession, path: str) -> str:
     """A short digest naming the content of the table at `path`.
 
-    It is built from the table's data file names, which change whenever the
-    table is rewritten, so results derived from an older version are not
-    picked up by mistake.
+    It changes when any data file's name, length or modification time does, so
+    results derived from an older version, replaced in place or not, are not
+    picked up by mistake.  The files are listed and summed up by Spark; their
+    contents are not read.
     """
-    files = sorted(spark.read.parquet(path).inputFiles())
-    digest = hashlib.sha1("\n".join([path, *files]).encode("utf-8")).hexdigest()
-    return digest[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(each)).first()
+    return hashlib.sha1(f"{path}\n{count}\n{total}".encode()).hexdigest()[:16]
