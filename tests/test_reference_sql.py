@@ -15,6 +15,8 @@ CASES = [
     (uploads.first_row_verdict, uploads.FIRST_ROW_VERDICTS_SQL),
     (uploads.prediction_coverage, uploads.PREDICTION_COVERAGE_SQL),
     (uploads.first_row_disagreement, uploads.FIRST_ROW_DISAGREEMENT_SQL),
+    (uploads.person_verdicts, uploads.PERSON_VERDICTS_SQL),
+    (uploads.predictions_by_file_name, uploads.PREDICTIONS_BY_NAME_SQL),
     (evaluation.roc_auc, evaluation.PAIRWISE_AUC_SQL),
     (evaluation.weighted_f1, evaluation.WEIGHTED_F1_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
@@ -38,6 +40,7 @@ CASES = [
     (features.constant_features, features.CONSTANT_FEATURES_SQL),
     (features.one_hot, features.SITE_VECTORS_SQL),
     (features.encode_categoricals, features.CATEGORICAL_INDICATORS_SQL),
+    (features.encode_columns, features.PART_INDICATORS_SQL),
     (features.assemble_features, features.ASSEMBLED_ROWS_SQL),
     (features.features_by_name, features.EXPORT_LIST_ENTRIES_SQL),
     (features.minmax_scale, features.SCALED_LINES_SQL),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,6 +150,23 @@ def category_labels(df: DataFrame, col: str) -> list[str]:
     return [r["value"] for r in ranks.orderBy("index").collect()]
 
 
+def category_stages(df: DataFrame, columns: Sequence[str], output: str) -> list:
+    """Stages of a training chain that turn categorical columns, of text or
+    numbers, into one vector of indicators, fitted on `df`.
+
+    Values rank as in `category_ranks`; nulls and unseen values have no
+    indicator.  A column added at the end moves no earlier position."""
+    # Each text gets a leading '=', as encoders take no empty label.
+    labels = [[f"={label}" for label in category_labels(df.select(F.col(c).cast("string").alias(c)), c)] for c in columns]
+    text, index, vector = ([f"_{c}_{kind}" for c in columns] for kind in ("text", "index", "vector"))
+    marked = ", ".join(f"concat('=', CAST({sqltext.ident(c)} AS STRING)) AS {sqltext.ident(t)}" for c, t in zip(columns, text))
+    return [SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__"),
+            *[StringIndexerModel.from_labels(known, inputCol=t, outputCol=i, handleInvalid="keep")
+              for known, t, i in zip(labels, text, index)],
+            OneHotEncoder(inputCols=index, outputCols=vector, dropLast=True),
+            VectorAssembler(inputCols=vector, outputCol=output)]
+
+
 def index_column(value: Column | str, labels: Sequence[str]) -> Column:
     """Index of each value among fitted `labels`; n for null or unseen values."""
     col = F.col(value) if isinstance(value, str) else value

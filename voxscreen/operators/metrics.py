@@ -56,27 +56,35 @@ def score_histogram(df: DataFrame, group: Sequence[str], label: str, score: str,
     scored rows are read in exactly one pass and a lost executor does not
     send every reader back to them.
     """
-    y = F.col(label).cast("int")
-    pred = F.col(prediction).cast("double") if prediction else F.lit(None).cast("double")
-    prob = F.col(probability).cast("double") if probability else F.lit(None).cast("double")
-    odd = ~pred.isin(0.0, 1.0) | pred.isNull()
-    hist = (labelled(df, label)
-            .groupBy(*group, F.col(score).alias("score"))
-            .agg(F.count_if(y == 1).alias("n_pos"),
-                 F.count_if(y == 0).alias("n_neg"),
-                 F.count_if((y == 1) & (pred == 1.0)).alias("tp"),
-                 F.count_if((y == 0) & (pred == 1.0)).alias("fp"),
-                 F.count_if((y == 0) & (pred == 0.0)).alias("tn"),
-                 F.count_if((y == 1) & (pred == 0.0)).alias("fn"),
-                 F.count_if((y == 1) & odd).alias("other_pos"),
-                 F.count_if((y == 0) & odd).alias("other_neg"),
-                 F.sum(-F.log(_clipped_true_probability(y, prob))).alias("loss_sum")))
+    hist = labelled(df, label).groupBy(*group, F.col(score).alias("score")).agg(*_counts(label, probability, prediction))
     if materialize:
         workspace.root(df.sparkSession)
         hist = hist.checkpoint(eager=True)
     return hist
 
 
+def class_counts(df: DataFrame, group: Sequence[str], label: str, probability: str, prediction: str) -> DataFrame:
+    """One row per group with the counts of `score_histogram`, for measures that
+    don't depend on the order of scores; rows are summed before the shuffle."""
+    return labelled(df, label).groupBy(*group).agg(*_counts(label, probability, prediction))
+
+
+def _counts(label: str, probability: str | None, prediction: str | None) -> list[Column]:
+    y = F.col(label).cast("int")
+    pred = F.col(prediction).cast("double") if prediction else F.lit(None).cast("double")
+    prob = F.col(probability).cast("double") if probability else F.lit(None).cast("double")
+    odd = ~pred.isin(0.0, 1.0) | pred.isNull()
+    return [F.count_if(y == 1).alias("n_pos"),
+            F.count_if(y == 0).alias("n_neg"),
+            F.count_if((y == 1) & (pred == 1.0)).alias("tp"),
+            F.count_if((y == 0) & (pred == 1.0)).alias("fp"),
+            F.count_if((y == 0) & (pred == 0.0)).alias("tn"),
+            F.count_if((y == 1) & (pred == 0.0)).alias("fn"),
+            F.count_if((y == 1) & odd).alias("other_pos"),
+            F.count_if((y == 0) & odd).alias("other_neg"),
+            F.sum(-F.log(_clipped_true_probability(y, prob))).alias("loss_sum")]
+
+
 def _auc_from(pairs: Column, n_pos: Column, n_neg: Column) -> Column:
     return (F.when(n_neg == 0, F.lit(1.0))
             .when(n_pos == 0, F.lit(0.0))

@@ -18,9 +18,9 @@ from voxscreen.functions.keys import keyed_side
 from voxscreen.operators import metrics
 from voxscreen.operators.training import FAMILIES
 from voxscreen.plans.common import small_frame, voice, voice_features
-from voxscreen.plans.splits import write_split
+from voxscreen.plans.splits import stored_split
 from voxscreen.plans.training import family_model
-from voxscreen.sources.sinks import write_lines
+from voxscreen.sources.sinks import write_records
 from voxscreen.sources.tables import read_table
 
 MODEL = "model_name"
@@ -34,6 +34,10 @@ def _histogram(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.score_histogram(_scores(spark, folder), [MODEL], LABEL, "score", "probability", "prediction")
 
 
+def _class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.class_counts(_scores(spark, folder), [MODEL], LABEL, "probability", "prediction")
+
+
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC of each model's raw score over labelled held-out rows."""
     return metrics.auc_by_group(_histogram(spark, folder), [MODEL])
@@ -41,17 +45,17 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Class-share weighted F1 of each model's predictions."""
-    return metrics.summary_by_group(_histogram(spark, folder), [MODEL]).select(MODEL, "n", "f1")
+    return metrics.summary_by_group(_class_counts(spark, folder), [MODEL]).select(MODEL, "n", "f1")
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Share of labelled held-out rows each model predicts correctly."""
-    return metrics.summary_by_group(_histogram(spark, folder), [MODEL]).select(MODEL, "n", "accuracy")
+    return metrics.summary_by_group(_class_counts(spark, folder), [MODEL]).select(MODEL, "n", "accuracy")
 
 
 def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Mean negative log probability of the true class, clipped."""
-    return metrics.summary_by_group(_histogram(spark, folder), [MODEL]).select(MODEL, "n", "log_loss")
+    return metrics.summary_by_group(_class_counts(spark, folder), [MODEL]).select(MODEL, "n", "log_loss")
 
 
 def metrics_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +66,7 @@ def metrics_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """True and false positives and negatives per model, plus rows whose
     prediction is neither 0 nor 1."""
-    return (metrics.summary_by_group(_histogram(spark, folder), [MODEL])
+    return (metrics.summary_by_group(_class_counts(spark, folder), [MODEL])
             .select(MODEL, "tp", "fp", "tn", "fn",
                     (F.col("other_pos") + F.col("other_neg")).alias("other")))
 
@@ -83,24 +87,7 @@ def scored_json_records(spark: SparkSession, folder: str) -> DataFrame:
     rows = _scores(spark, folder)
     record = F.to_json(F.struct(RECORDING_KEY, MODEL, LABEL, "score", "probability", "prediction"))
     out = rows.select(RECORDING_KEY, MODEL, record.alias("record"))
-    write_lines(out, "record", f"{workspace.new_run_dir(spark, 'scored_json_records')}/records")
-    return out
-
-
-def stored_split(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Paths of the stored training and held-out tables for this folder's
-    labelled table, written once by `write_split` when absent."""
-    path = f"{workspace.root(spark)}/splits/{workspace.table_key(spark, folder.rstrip('/') + '/voice_train.parquet')}"
-    sides = {"train": f"{path}/split=train", "test": f"{path}/split=test"}
-    try:
-        spark.read.parquet(sides["test"]).schema
-        return sides
-    except Exception:
-        pass
-    try:
-        return write_split(voice(spark, folder), path)
-    except Exception:
-        return sides
+    return write_records(out, workspace.new_run_dir(spark, "scored_json_records"))
 
 
 def _scored_rows(model, rows: DataFrame) -> DataFrame:
@@ -114,7 +101,7 @@ def _scored_rows(model, rows: DataFrame) -> DataFrame:
 def evaluate_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Score the stored held-out table with the saved logistic model (no
     refit) and report n, weighted F1, accuracy and log loss from one scoring."""
-    test = spark.read.parquet(stored_split(spark, folder)["test"])
+    test = stored_split(spark, folder).where("split = 'test'")
     features = voice_features(voice(spark, folder))
     usable = test.where(F.col(LABEL).isin(0, 1) & all_present(features))
     model = family_model(spark, folder, "logistic")

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxscreen import __version__, workspace
 from voxscreen.columns import LABEL, LINE_KEY, RECORDING_KEY, features_except
 from voxscreen.functions.checks import all_non_null, all_present, invalid_columns
+from voxscreen.functions.keys import keyed_side
 from voxscreen.functions.sqltext import string_lit
 from voxscreen.operators.features import (
+    category_stages,
     axis_signs,
     bounds_long,
     bounds_table,
@@ -199,6 +202,20 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
             .select(RECORDING_KEY, F.concat(*parts).alias("encoded")))
 
 
+PART_CATEGORIES = ("p_brand", "p_type", "p_size")
+
+
+def encode_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand, type and size of every part as one indicator vector, fitted on the
+    training side: its width and the positions that hold 1."""
+    parts = read_table(spark, folder, "part").select("p_partkey", *PART_CATEGORIES)
+    seen = parts.where(keyed_side("p_partkey") == "train")
+    encoded = Pipeline(stages=category_stages(seen, PART_CATEGORIES, "encoded")).fit(seen).transform(parts)
+    active = "filter(transform(cells, (x, i) -> if(x = 1, i, null)), i -> i is not null)"
+    return (encoded.select("p_partkey", vector_to_array("encoded").alias("cells"))
+            .selectExpr("p_partkey", "size(cells) as width", f"{active} as active"))
+
+
 def polynomial_expand(spark: SparkSession, folder: str) -> DataFrame:
     """All degree-one and degree-two monomials of ppe, dfa and rpde (9 terms,
     no constant) per recording whose three inputs are non-null."""
@@ -436,3 +453,16 @@ n AS (SELECT b.position, b.feature_name, count(*) AS n_lines,
       GROUP BY b.position, b.feature_name)
 SELECT position, feature_name, n_lines, n_below, n_above, (n_below + n_above) / n_lines AS share_outside FROM n
 """
+
+PART_INDICATORS_SQL = """
+WITH v AS (SELECT p_partkey, 0 AS c, p_brand::VARCHAR AS value FROM part
+           UNION ALL SELECT p_partkey, 1, p_type::VARCHAR FROM part
+           UNION ALL SELECT p_partkey, 2, p_size::VARCHAR FROM part),
+k AS (SELECT c, value, row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, value) - 1 AS place
+      FROM v WHERE value IS NOT NULL AND ('0x' || substr(md5('0:' || p_partkey::VARCHAR), 1, 8))::BIGINT % 100 < 80
+      GROUP BY c, value),
+s AS (SELECT c, sum(count(*)) OVER (ORDER BY c) - count(*) AS earlier FROM k GROUP BY c)
+SELECT p_partkey, (SELECT count(*) FROM k)::INTEGER AS width,
+       coalesce(list((place + earlier)::INTEGER ORDER BY c) FILTER (WHERE place IS NOT NULL), []) AS active
+FROM v LEFT JOIN k USING (c, value) LEFT JOIN s USING (c) GROUP BY p_partkey
+"""

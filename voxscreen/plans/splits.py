@@ -8,13 +8,16 @@ comparison; its membership depends on partitioning.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxscreen import workspace
 from voxscreen.columns import LABEL, RECORDING_KEY, SUBJECT_KEY
 from voxscreen.functions.keys import keyed_fold, keyed_side
-from voxscreen.plans.common import small_frame, voice
+from voxscreen.plans.common import small_frame, voice, voice_path
 from voxscreen.sources.sinks import write_parquet
 
 REBALANCE_PARTITIONS = 128
@@ -42,11 +45,13 @@ def subject_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Seeded 80/20 random split of all rows; row counts per side.  Both
-    sides are ordinary DataFrames with every input column."""
-    train, test = voice(spark, folder).randomSplit([0.8, 0.2], seed=seed)
-    n_train, n_test = train.count(), test.count()
-    return small_frame(spark, [["train", n_train], ["test", n_test]], "split string, n_rows bigint")
+    """Seeded 80/20 random split of all rows; row counts per side.  Sides are
+    drawn once and stored with every input column, one folder per side."""
+    drawn = voice(spark, folder).withColumn("split", F.when(F.rand(seed) < 0.8, "train").otherwise("test"))
+    target = f"{workspace.new_run_dir(spark, 'random_split')}/recordings"
+    write_parquet(drawn, target, partition_by=["split"])
+    sizes = dict(spark.read.schema(drawn.schema).parquet(target).groupBy("split").count().collect())
+    return small_frame(spark, [[side, sizes.get(side, 0)] for side in ("train", "test")], "split string, n_rows bigint")
 
 
 def fold_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +73,31 @@ def write_split(df: DataFrame, path: str, overwrite: bool = False) -> dict[str,
     return {"train": f"{path}/split=train", "test": f"{path}/split=test"}
 
 
+def stored_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored split of this version of the labelled table, partitioned by side.
+
+    It is written when there is none yet.  A split counts only once its path is
+    noted in the list of finished ones, so a write that broke off is never read.
+    """
+    df = voice(spark, folder)
+    base = f"{workspace.root(spark)}/splits/{workspace.table_key(spark, voice_path(folder))}"
+    try:
+        path = spark.read.schema("path string").parquet(f"{base}/finished").agg(F.min("path")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        path = None
+    if path is None:
+        path = f"{base}/{uuid.uuid4().hex}"
+        write_split(df, path)
+        small_frame(spark, [[path]], "path string").write.mode("append").parquet(f"{base}/finished")
+    return spark.read.schema(split_table(df).schema).parquet(path)
+
+
 def materialize_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the training and held-out sides as two stored tables and return
     recording_id, split and label for every input row."""
-    target = f"{workspace.new_run_dir(spark, 'materialize_split')}/recordings"
-    write_split(voice(spark, folder), target)
-    return spark.read.parquet(target).select(RECORDING_KEY, "split", "label")
+    return stored_split(spark, folder).select(RECORDING_KEY, "split", "label")
 
 
 # Reference SQL (DuckDB) stating the same results over the tables, used by

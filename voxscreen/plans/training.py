@@ -11,6 +11,7 @@ stages, one-row reports) come back to the driver.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, PolynomialExpansion, StringIndexer, VectorAssembler
@@ -79,7 +80,9 @@ def _side_counts(data: DataFrame) -> tuple[int, int]:
 def _grid(spark: SparkSession, folder: str, family: str) -> list[Candidate]:
     try:
         found = candidates_from(read_table(spark, folder, "tuning_grid"), family)
-    except Exception:
+    except AnalysisException as error:  # a folder without a grid uses the presets
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         found = []
     return found or [c for c in PRESETS if c.family == family]
 

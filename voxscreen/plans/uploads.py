@@ -21,7 +21,7 @@ from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import voice, voice_features
 from voxscreen.plans.features import LANDED_CELLS_SQL
 from voxscreen.plans.training import family_model
-from voxscreen.sources.sinks import write_lines, write_parquet
+from voxscreen.sources.sinks import write_parquet, write_records
 from voxscreen.sources.tables import read_table
 
 UPLOAD = "upload_id"
@@ -121,6 +121,32 @@ def first_row_disagreement(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("share_disagree")))
 
 
+def person_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """One answer per person: the class that most of their usable line
+    predictions name over all uploads, null on a tie."""
+    usable = _predictions(spark, folder).where(F.col("prediction").isin(0.0, 1.0)).select(*LINE_KEY, "prediction")
+    lines = (_lines(spark, folder).where("subject_id is not null").select(*LINE_KEY, "subject_id")
+             .join(usable, list(LINE_KEY)).dropDuplicates(list(LINE_KEY)))
+    # First per upload, so a person with very many lines is summed up in parts.
+    each = lines.groupBy("subject_id", UPLOAD).agg(F.count_if(F.col("prediction") == 1.0).alias("positive"),
+                                                   F.count_if(F.col("prediction") == 0.0).alias("negative"))
+    per = each.groupBy("subject_id").agg(F.count("*").alias("n_uploads"), F.sum("positive").alias("n_positive"),
+                                         F.sum("negative").alias("n_negative"))
+    more = F.col("n_positive") - F.col("n_negative")
+    return per.withColumn("verdict", F.when(more > 0, "positive").when(more < 0, "negative"))
+
+
+def predictions_by_file_name(spark: SparkSession, folder: str) -> DataFrame:
+    """For every accepted file name the predictions, in line order, of the upload
+    last saved under it, and how many earlier ones that upload replaced."""
+    names = (_accepted(spark, folder).groupBy("file_name")
+             .agg(F.max(F.struct("submitted_at", UPLOAD))[UPLOAD].alias(UPLOAD), (F.count_distinct(UPLOAD) - 1).alias("n_replaced")))
+    lists = (_predictions(spark, folder).join(names.select(UPLOAD), UPLOAD, "left_semi").groupBy(UPLOAD)
+             .agg(F.sort_array(F.collect_list(F.struct("row_no", "prediction")))["prediction"].alias("predictions")))
+    return (names.join(lists, UPLOAD, "left")
+            .select("file_name", UPLOAD, "n_replaced", F.coalesce("predictions", F.array().cast("array<double>")).alias("predictions")))
+
+
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every scorable landed line (any upload status) with the saved
     logistic model; unscorable lines are written to a quarantine table."""
@@ -140,10 +166,10 @@ def score_upload_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     cannot be scored).  Only first lines are scored."""
     features = _features(spark, folder)
     accepted = _accepted(spark, folder).select(UPLOAD, "file_name")
-    lines = _lines(spark, folder).join(accepted.select(UPLOAD), UPLOAD, "left_semi")
-    per_upload = (lines.select(*LINE_KEY).distinct().groupBy(UPLOAD)
+    keys = _lines(spark, folder).select(*LINE_KEY).join(accepted.select(UPLOAD), UPLOAD, "left_semi")
+    per_upload = (keys.distinct().groupBy(UPLOAD)
                   .agg(F.count(F.lit(1)).alias("n_lines"), F.min("row_no").alias("first_row_no")))
-    first_lines = (lines.join(per_upload.select(UPLOAD, F.col("first_row_no").alias("row_no")),
+    first_lines = (_lines(spark, folder).join(per_upload.select(UPLOAD, F.col("first_row_no").alias("row_no")),
                               list(LINE_KEY), "left_semi")
                    .where(all_present(features)))
     scored = (score_lines(family_model(spark, folder, "logistic"), first_lines)
@@ -170,8 +196,7 @@ def score_upload_records(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("_probability", vector_to_array("probability")))
     fields = ", ".join([ident(c) for c in columns] + ["_probability AS probability", "prediction"])
     out = scored.select(*LINE_KEY, F.expr(f"to_json(struct({fields}))").alias("record"))
-    write_lines(out, "record", f"{workspace.new_run_dir(spark, 'score_upload_records')}/records")
-    return out
+    return write_records(out, workspace.new_run_dir(spark, "score_upload_records"))
 
 
 def intake_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,6 +257,25 @@ SELECT f.upload_id, f.first_row_no, p.prediction,
 FROM f JOIN p ON p.upload_id = f.upload_id AND p.row_no = f.first_row_no
 """
 
+PERSON_VERDICTS_SQL = """
+WITH l AS (SELECT DISTINCT upload_id, row_no, subject_id FROM upload_rows WHERE subject_id IS NOT NULL),
+p AS (SELECT DISTINCT upload_id, row_no, prediction FROM row_predictions WHERE prediction IN (0.0, 1.0)),
+s AS (SELECT subject_id, count(DISTINCT upload_id) AS n_uploads, count(*) FILTER (WHERE prediction = 1.0) AS n_positive,
+             count(*) FILTER (WHERE prediction = 0.0) AS n_negative
+      FROM l JOIN p USING (upload_id, row_no) GROUP BY subject_id)
+SELECT *, CASE WHEN n_positive > n_negative THEN 'positive' WHEN n_negative > n_positive THEN 'negative' END AS verdict FROM s
+"""
+
+PREDICTIONS_BY_NAME_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM uploads WHERE upload_id IN (SELECT upload_id FROM ({ACCEPTED_UPLOADS_SQL}))),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY submitted_at DESC NULLS LAST, upload_id DESC) AS place,
+             count(*) OVER (PARTITION BY file_name) - 1 AS n_replaced FROM u),
+p AS (SELECT upload_id, list(prediction ORDER BY row_no) AS predictions
+      FROM (SELECT DISTINCT upload_id, row_no, prediction FROM row_predictions) GROUP BY upload_id)
+SELECT file_name, upload_id, n_replaced, coalesce(predictions, []) AS predictions
+FROM r LEFT JOIN p USING (upload_id) WHERE place = 1
+"""
+
 PREDICTION_COVERAGE_SQL = f"""
 WITH acc AS ({ACCEPTED_UPLOADS_SQL}),
 l AS (SELECT DISTINCT upload_id, row_no FROM upload_rows),

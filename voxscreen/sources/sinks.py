@@ -21,6 +21,15 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
     return path
 
 
+def write_records(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` once to <path>/table, its column `record` from there as text to
+    <path>/records, and return what was written."""
+    write_parquet(df, f"{path}/table")
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+    write_lines(written, "record", f"{path}/records")
+    return written
+
+
 def write_lines(df: DataFrame, column: str, path: str, overwrite: bool = False) -> str:
     """Write one string column as line-delimited text, one file per task."""
     (df.select(column).write.mode("overwrite" if overwrite else "errorifexists").text(path))

@@ -34,6 +34,8 @@ from pyspark.sql.types import StructType
 
 from voxscreen.columns import LINE_KEY
 from voxscreen.functions.checks import all_present, is_accepted, null_count, upload_status, verdict
+from voxscreen.plans.files import score_cells
+from voxscreen.sources.csv_texts import file_lines
 
 UPLOAD = "upload_id"
 
@@ -158,6 +160,34 @@ def run_score_uploads(spark: SparkSession, source: str, schema: StructType, uplo
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
+def run_score_files(spark: SparkSession, source: str, schema: StructType, uploads: DataFrame,
+                    model, features: Sequence[str], table: str, checkpoint: str,
+                    max_files: int | None = None) -> None:
+    """Score every line of accepted CSV files (upload_id, content) as they
+    arrive, each file once.  Under `table`, lines/ holds the parsed lines,
+    scores/ one row per line (null when a cell isn't a finite number) and
+    quarantine/ the unreadable files with the reason.  Without a model the
+    run takes no input."""
+    if model is None:
+        return
+    accepted = uploads.where(is_accepted("file_name")).select(UPLOAD)
+    files = _source(spark, source, schema, max_files).dropDuplicates([UPLOAD])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        mine = batch.join(accepted, UPLOAD, "left_semi")
+        parsed = f"{table}/lines/_batch={batch_id}"
+        file_lines(mine, features, UPLOAD).write.mode("overwrite").parquet(parsed)
+        lines = batch.sparkSession.read.parquet(parsed)
+        (lines.where("status != 'read'").select(UPLOAD, "status")
+         .write.mode("overwrite").parquet(f"{table}/quarantine/_batch={batch_id}"))
+        (lines.where("row_no > 0").select(*LINE_KEY)
+         .join(score_cells(model, lines, features, UPLOAD), list(LINE_KEY), "left")
+         .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+         .write.mode("overwrite").parquet(f"{table}/scores/_batch={batch_id}"))
+
+    _run(files.writeStream.foreachBatch(write), checkpoint)
+
+
 def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, uploads: DataFrame,
                         model, features: Sequence[str], table: str, checkpoint: str,
                         max_files: int | None = None) -> None:
