@@ -14,16 +14,15 @@ def components(links: DataFrame) -> DataFrame:
     `links` has two long columns, in any order and with any repeats.  Rounds
     of two steps hang every node below the smallest neighbour known so far:
     first the larger neighbours of each node, then the smaller ones.  The
-    number of rounds grows with the logarithm of the longest chain.  Each
-    round reads and writes tables on the shared store, and minima are taken
-    before the shuffle, so a node with very many links is no burden to one
-    task.  Nodes without a link to another node don't appear.
+    number of rounds grows with the logarithm of the longest chain; links that
+    already point every node to its root need none.  Each round reads and
+    writes tables on the shared store, and minima are taken before the shuffle,
+    so a node with very many links is no burden to one task.  Nodes without a link to another node don't appear.
     """
     a, b = (F.col(c) for c in links.columns)
     tree = store(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
                  .distinct(), "links")
-    before = _mark(tree)
-    while True:
+    while not _settled(tree):
         least = store(tree.groupBy("node").agg(F.min("root").alias("least")), "least")
         up = least.withColumnRenamed("node", "root")
         larger = (tree.join(up, "root", "left")
@@ -33,12 +32,11 @@ def components(links: DataFrame) -> DataFrame:
         smaller = (larger.join(least, "node").where(F.col("root") != F.col("least"))
                    .select(F.col("root").alias("node"), F.col("least").alias("root")))
         tree = store(smaller.union(least).distinct(), "tree")
-        after = _mark(tree)
-        if after == before:
-            return tree
-        before = after
+    return tree
 
 
-def _mark(tree: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    return tuple(tree.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+def _settled(tree: DataFrame) -> bool:
+    """Whether every node has one root, and no root hangs below another."""
+    ends = tree.select("node", F.lit(1).alias("below"), F.lit(0).alias("above")).union(tree.select("root", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return ends.where("below > 0 and below + above > 1").isEmpty()
