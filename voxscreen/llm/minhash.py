@@ -3,7 +3,10 @@
 Every line's signature is cut into bands; lines that agree in a band are
 candidates, and their exact Jaccard similarity decides.  Links are joined to
 components by a distributed union-find, and one line of each component stays.
-Within a band's lines all are compared with two of them, never all with all.
+Within a band's lines all are compared with a few of them.  Lines that these
+links leave apart are compared with one another where they share one of their
+rarest shingles, as similar lines must, so lines built around the same words
+neither hide near copies nor meet all with all.
 """
 
 from __future__ import annotations
@@ -18,10 +21,16 @@ from pyspark.sql import functions as F
 
 from .common import sized, store, texts
 from .graph import components
+from .jaccard_join import comparable, unconnected
 
 PERCENT = 80
 #: 13 bands of 4 rows miss one in a thousand pairs with a similarity of 0.8.
 ROWS, BANDS = 4, 13
+#: One in so many lines is searched for frequent shingles; how often these occur
+#: there; and how many are sent to the executors.  Results don't depend on them.
+SAMPLED = 10
+FREQUENT = 2
+MAX_FREQUENT = 1_000_000
 
 Shingler = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
@@ -74,6 +83,51 @@ def band_hashes(values: np.ndarray, sizes: np.ndarray, rows: int = ROWS, bands:
     return out.view(np.int64)
 
 
+def rarest_shingles(items: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first of a set of hashes in an order that begins with rare ones, as
+    many as hold one that any similar set has too."""
+    seen = np.zeros(len(items), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)
+        seen = np.where(frequent[at] == items, counts[at], 0)
+    return items[np.lexsort((items, seen))][: len(items) - -(-len(items) * percent // 100) + 1]
+
+
+def _shared_rare_shingles(mixed: DataFrame, content: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+    """Pairs (a, b) of lines of `mixed` in different components that may be similar."""
+    def sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+        values, sizes = shingles(batch["content"].to_pylist())
+        return [np.unique(x) for x in np.split(values, np.cumsum(sizes)[:-1])] if len(sizes) else []
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *sets(batch)]).view(np.int64))], names=["shingle"])
+
+    roots = sized(store(mixed.select("id", "root").distinct(), "apart"))
+    lines = store(content.join(roots, content["unit"] == roots["id"]).select("id", "root", "content"), "lines")
+    counted = (lines.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("content").mapInArrow(each, "shingle long")
+               .groupBy("shingle").count().where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).toArrow())
+    hashes = counted["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = content.sparkSession.sparkContext.broadcast((hashes[order], counted["count"].to_numpy()[order]))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                found = sets(batch)
+                first = [rarest_shingles(x, *frequent.value, percent) for x in found]
+                many = [len(x) for x in first]
+                owner = pa.array(np.repeat(np.arange(len(many)), many))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(first).view(np.int64)), batch["id"].take(owner), batch["root"].take(owner),
+                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in many])),
+                     pa.array(np.repeat([len(x) for x in found], many))], names=["signature", "id", "root", "before", "n"])
+
+    ranked = store(lines.mapInArrow(rare, "signature long, id long, root long, before int, n long"), "ranked")
+    return comparable(ranked.drop("n"), sized(ranked.where("before = 0").select("id", "n")), percent)
+
+
 def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingles, percent: int = PERCENT,
                          least_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that repeats another, exactly or nearly, the one kept included:
@@ -133,21 +187,28 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     places = store(rows.mapInArrow(locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
-    rows.select("text").mapInArrow(sign, "band long, unit long").createOrReplaceTempView(view := f"bands_{id(rows)}")
-    pairs = store(docs.sparkSession.sql(f"""
-        select distinct least(unit, other) as a, greatest(unit, other) as b from (
-            select unit, explode(array(low, high)) as other from (
-                select unit, min(unit) over (partition by band) as low, max(unit) over (partition by band) as high from {view})
-            where low < high)
-        where unit != other"""), "pairs")
-    docs.sparkSession.catalog.dropTempView(view)
-    wanted = sized(store(pairs.select(F.col("a").alias("unit")).union(pairs.select("b")).distinct(), "wanted"))
+    signed = store(rows.select("text").mapInArrow(sign, "band long, unit long"), "signed")
+    dice = [F.expr(f"min_by(unit, xxhash64(unit, {k}))") for k in range(2)]
+    ends = (signed.groupBy("band").agg(F.array(F.min("unit"), F.max("unit"), *dice).alias("pivots"), F.count("*").alias("n"))
+            .where("pivots[0] < pivots[1]"))
+    met = store(signed.join(sized(store(ends, "ends")), "band"), "met")
+    wanted = sized(store(met.select("unit").distinct(), "wanted"))
     content = store(rows.select("text").mapInArrow(spell, "unit long, content binary").join(wanted, "unit", "left_semi")
                     .groupBy("unit").agg(F.first("content").alias("content")), "content")
-    links = (pairs.join(content.select(F.col("unit").alias("a"), F.col("content").alias("content_a")), "a")
-             .join(content.select(F.col("unit").alias("b"), F.col("content").alias("content_b")), "b")
-             .mapInArrow(similar, "a long, b long"))
-    roots = components(links).withColumnRenamed("node", "unit")
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(content.select(F.col("unit").alias("a"), F.col("content").alias("content_a")), "a")
+                .join(content.select(F.col("unit").alias("b"), F.col("content").alias("content_b")), "b")
+                .mapInArrow(similar, "a long, b long"))
+
+    stars = met.select("unit", F.explode("pivots").alias("other")).where("unit != other")
+    roots = components(link(stars.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct()))
+    # of up to three lines, the smallest and largest have met all others
+    crowded = met.where("n > 3").select(F.col("band").alias("signature"), F.col("unit").alias("id"), F.lit(0).alias("before")).distinct()
+    mixed = unconnected(crowded, roots)
+    if not mixed.isEmpty():
+        roots = components(roots.union(link(_shared_rare_shingles(mixed, content, shingles, percent))))
+    roots = roots.withColumnRenamed("node", "unit")
 
     placed = store(places.join(sized(roots), "unit", "left").withColumn("component", F.coalesce("root", "unit")).drop("unit", "root"), "placed")
     groups = store(placed.groupBy("component").agg(F.count("*").alias("members"), F.min(F.struct("id", "line", "fp")).alias("keep"))
