@@ -17,12 +17,11 @@ from .exact_dedup import find_exact_duplicates
 from .jaccard_join import similar_groups
 from .minhash import near_duplicate_lines, word_shingles
 from .packing import pack_documents
+from .passages import repeated_passages
 from .quality import AdditiveModel, fit_quality
 from .secret_search import BASE_RULES, find_secrets, spans_text
 from .toxicity import ToxicityModel, fit_toxicity
 
-#: Words a line needs to count as a paragraph.
-PARAGRAPH_WORDS = 25
 KEEP_QUALITY = 0.7
 TOXIC = 0.5
 
@@ -41,8 +40,15 @@ def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def paragraph_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of `documents` that repeats another one, exactly or with
-    some words changed, and the paragraph of its group that is kept."""
-    found = near_duplicate_lines(read_table(spark, folder, "documents"), word_shingles, least_words=PARAGRAPH_WORDS)
+    some words changed, and every passage of 50 words or more that occurs
+    elsewhere word for word, wherever its lines break; and which of each group is kept.
+
+    Passages have a `start`, their first byte in the text, and `paragraph` is
+    the one they begin in; whole paragraphs have none.
+    """
+    docs = read_table(spark, folder, "documents")
+    whole = near_duplicate_lines(docs, word_shingles).withColumns({"start": F.lit(None).cast("int"), "keep_start": F.lit(None).cast("int")})
+    found = whole.unionByName(repeated_passages(docs))
     return found.withColumnRenamed("id", "doc_id").withColumnRenamed("line", "paragraph").drop("fp")
 
 
