@@ -130,12 +130,16 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
 
 def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 3, within: int = 20) -> DataFrame:
     """(item_id, id, fp, position): places of an item's rarest word that have
-    its `terms` rarest words, in any order, at most `within` words away."""
+    its `terms` rarest words, in any order, at most `within` words away.
+
+    Words that no document has are passed over, so copies with changed words
+    match; items with fewer than `terms` others (or than all their words) don't."""
     counts = index.where("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("n"))
-    rare = (items.where("size(terms) > 0").select("item_id", F.explode(F.array_distinct("terms")).alias("term"))
-            .join(counts, "term", "left")
-            .groupBy("item_id").agg(F.sort_array(F.collect_set(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
-            .select("item_id", F.slice("all", 1, terms).alias("rare")))
+    rare = (items.where("size(terms) > 0").select("item_id", F.least(F.size(F.array_distinct("terms")), F.lit(terms)).alias("least"),
+                                                  F.explode(F.array_distinct("terms")).alias("term"))
+            .join(counts, "term")
+            .groupBy("item_id").agg(F.sort_array(F.collect_set(F.struct("n", "term"))).alias("all"), F.max("least").alias("least"))
+            .where("size(all) >= least").select("item_id", F.slice("all", 1, terms).alias("rare")))
     wanted = sized(store(rare.select("item_id", F.size("rare").alias("wanted"), F.posexplode("rare").alias("rank", "of"))
                          .select("item_id", "wanted", "rank", "of.term"), "rare"))
     lists = index.join(wanted, "term").groupBy("item_id", "wanted", "id", "fp").agg(
@@ -147,8 +151,10 @@ def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 3, within
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row per row of `docs`: (id, fp, n_words, n_hit, n_items, item_ids).
+                  item_id_col: str = "item_id", item_text_col: str = "text",
+                  nearby: bool = False) -> DataFrame:
+    """One row per row of `docs`: (id, fp, n_words, n_hit, n_items, item_ids),
+    and with `nearby` near_item_ids, the items with proximity matches.
 
     `n_hit` counts the words inside any phrase match, `item_ids` are the items
     matched, sorted as strings.  Null and empty texts have no words; null item
@@ -166,7 +172,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
                     F.expr("size(array_distinct(flatten(transform(runs, r -> sequence(r.start, r.start + r.length - 1)))))").alias("n")))
     hits = sized(store(hits, "hits"))
     rows = index.where("term is null").select("id", "fp", F.col("positions")[0].cast("long").alias("n_words"))
-    return (rows.join(hits, rows["id"].eqNullSafe(hits["doc"]) & (rows["fp"] == hits["doc_fp"]), "left")
+    found = (rows.join(hits, rows["id"].eqNullSafe(hits["doc"]) & (rows["fp"] == hits["doc_fp"]), "left")
             .select("id", "fp", "n_words", F.coalesce("n", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
+    if not nearby:
+        return found
+    near = proximity_matches(index, items).groupBy("id", "fp").agg(F.array_sort(F.collect_set("item_id")).alias("near_item_ids"))
+    near = sized(store(near.toDF("near_id", "near_fp", "near_item_ids"), "near"), 200_000)
+    return (found.join(near, found["id"].eqNullSafe(near["near_id"]) & (found["fp"] == near["near_fp"]), "left").drop("near_id", "near_fp")
+            .withColumn("near_item_ids", F.coalesce("near_item_ids", F.array().cast("array<string>"))))

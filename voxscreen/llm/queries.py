@@ -54,10 +54,11 @@ def paragraph_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of ten words that it
-    shares with `benchmark`, and with which items."""
-    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    shares with `benchmark`, and with which items; `near_item_ids` are the items
+    whose rarest words it has close together, as changed copies do."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), nearby=True)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", "n_items",
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_item_ids")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
