@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from ..workspace import new_run_dir
-from . import warc
+from . import byte_pairs, warc
+from .conversation_repair import edit_report, find_edits, repaired_turns
 from .decontamination import contamination
+from .digests import joined_digests
 from .exact_dedup import find_exact_duplicates
 from .jaccard_join import similar_groups
 from .minhash import near_duplicate_lines, word_shingles
@@ -135,3 +137,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = similar_groups(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, counted and digested, and a digest of what they decode to."""
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", byte_pairs.encode(F.col("text")).alias("ids"))
+    coded = coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), byte_pairs.decode(F.col("ids")).alias("decoded"))
+    return coded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest edits of every conversation in `conversations` (one
+    column of ids), and a digest of its repaired turns; zeros for those without turns."""
+    edits = find_edits(turns)
+    spoken = repaired_turns(turns, edits).select("conv_id", "position", F.concat_ws(":", "role", "text").alias("piece"))
+    digests = joined_digests(spoken, ["conv_id"], "position", "\n").withColumnRenamed("sha256", "repaired_sha256")
+    zeros = {c: 0 for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    found = conversations.toDF("conv_id").distinct().join(edit_report(edits), "conv_id", "left").join(digests, "conv_id", "left")
+    return found.fillna(zeros | {"audit": ""}).withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)))
