@@ -26,10 +26,10 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Parts of up to so many bytes are merged many at a time, and remembered; longer ones one by one.
 WIDTHS = (8, 16, 32)
 #: How many parts are remembered; beyond it all are forgotten.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 250_000
 _NONE = 1 << 40
 #: Texts turned into Arrow arrays at once, which bounds a worker's memory.
-SLICE = 500
+SLICE = 250
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -174,7 +174,8 @@ class Encoder:
 def _by_slices(convert: Callable[[pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([convert(batch.slice(k, SLICE)) for k in range(0, max(1, len(batch)), SLICE)])
+            for start in range(0, max(1, len(batch)), SLICE):
+                yield convert(batch.slice(start, SLICE))
 
     return run
 
