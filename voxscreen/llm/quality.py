@@ -10,7 +10,7 @@ few table entries, so it can be read and explained entry by entry.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -66,13 +66,15 @@ class AdditiveModel:
     def score(self, text: Column) -> Column:
         """The score in [0, 1] of a text column, higher for better texts; null
         and empty texts are scored alike."""
-        sent = SparkSession.active().sparkContext.broadcast(self)
+        # plain arrays, which executors can read without this package
+        sent = SparkSession.active().sparkContext.broadcast(astuple(self))
 
         @F.pandas_udf("double")
         def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = AdditiveModel(*sent.value)
             for texts in parts:
                 x = np.array([quality_features(t) for t in texts], float).reshape(-1, len(FEATURES))
-                yield pd.Series(1 / (1 + np.exp(-np.clip(sent.value.margins(x), -500, 500))))
+                yield pd.Series(1 / (1 + np.exp(-np.clip(model.margins(x), -500, 500))))
 
         return scored(text)
 
@@ -81,15 +83,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
                 text_col: str = "text") -> AdditiveModel:
     """Fit on the texts of `docs` that `labels` marks 1 (good) or 0.
 
-    Rows without an id or a label are left out.  Without any row, or with one
+    Rows without an id or a label are left out; repeated rows count each time,
+    and of several texts or labels with one id all pairs do.  Other columns are
+    not read, whatever their names.  Without any row, or with one
     kind of label only, every text gets the (smoothed) share of good ones.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
     known = known.select(F.col(id_col).alias("picked"), F.col(label_col).cast("int").alias("label"))
     known = F.broadcast(known.orderBy(F.xxhash64("picked"), "picked", "label").limit(MAX_LABELLED))
     read = F.udf(quality_features, "array<double>")
-    rows = (docs.join(known, docs[id_col] == known["picked"])
-            .select("picked", "label", read(docs[text_col]).alias("x")).collect())
+    texts = docs.select(docs[id_col].alias("picked"), docs[text_col].alias("text"))
+    rows = texts.join(known, "picked").select("picked", "label", read("text").alias("x")).collect()
     rows.sort(key=lambda r: (r["picked"], r["label"], r["x"]))
     return fit_tables(np.array([r["x"] for r in rows], float).reshape(-1, len(FEATURES)), np.array([r["label"] for r in rows], float))
 

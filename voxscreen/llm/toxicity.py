@@ -79,7 +79,8 @@ def fit_toxicity(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, p
     """Fit on the texts of `docs` with the ids in `positives` (confirmed toxic)
     and `unlabelled` (any mixture); each has the id column only.
 
-    `prior` is the share of toxic texts among the unlabelled.  Without
+    `prior` is the share of toxic texts among the unlabelled.  Repeated ids
+    count each time; other columns of `docs` are not read, whatever their names.  Without
     positives or unlabelled texts the model gives every text the prior.
     """
     def sample(ids: DataFrame, most: int, kind: int) -> DataFrame:
@@ -88,8 +89,8 @@ def fit_toxicity(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, p
 
     picked = F.broadcast(sample(positives, MAX_POSITIVE, 1).union(sample(unlabelled, MAX_UNLABELLED, 0)))
     read = F.udf(lambda text: text_features(text).tobytes(), "binary")
-    rows = (docs.join(picked, docs[id_col] == picked["picked"])
-            .select("picked", "kind", read(docs[text_col]).alias("features")).collect())
+    texts = docs.select(docs[id_col].alias("picked"), docs[text_col].alias("text"))
+    rows = texts.join(picked, "picked").select("picked", "kind", read("text").alias("features")).collect()
     rows.sort(key=lambda r: (r["picked"], r["kind"], bytes(r["features"])))
     sides = [[np.frombuffer(r["features"], np.int32) for r in rows if r["kind"] == kind] for kind in (1, 0)]
     return fit_weights(*sides, prior)
