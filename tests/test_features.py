@@ -104,3 +104,19 @@ def test_upload_drift_brute_force(spark, sf001):
         below = sum(1 for r in lines if r["x"][i] < lo)
         above = sum(1 for r in lines if r["x"][i] > hi)
         assert got[name] == (len(lines), below, above)
+
+
+def test_axes_are_those_of_greatest_variance(spark):
+    """As a decomposition of the centred rows gives them, in order."""
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from voxscreen.operators.pca import fit_pca
+
+    dice = np.random.default_rng(8)
+    rows = dice.normal(size=(300, 5)) @ dice.normal(size=(5, 40)) + 0.1 * dice.normal(size=(300, 40))
+    model = fit_pca(spark.createDataFrame([(Vectors.dense(r),) for r in rows], ["scaled"]), 8)
+    _, sizes, axes = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
+    assert np.allclose(np.abs((model.pc.toArray() * axes[:8].T).sum(axis=0)), 1)
+    assert np.allclose(model.explainedVariance.toArray(), (sizes**2 / (sizes**2).sum())[:8])
+    assert model.getK() == 8 and model.pc.toArray()[np.abs(model.pc.toArray()).argmax(axis=0), range(8)].min() > 0

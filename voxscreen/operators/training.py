@@ -144,8 +144,8 @@ def chain(c: Candidate, input_col: str = "features", seed: int = SEED) -> Pipeli
 
 
 def fit_chain(c: Candidate, rows: DataFrame, input_col: str = "features", seed: int = SEED) -> PipelineModel:
-    """Fit `chain(c)` on `rows`: scaling, then PCA (one fit at a time per
-    process, see `voxscreen.operators.pca`), then the classifier."""
+    """Fit `chain(c)` on `rows`: scaling, then components (see
+    `voxscreen.operators.pca`), then the classifier."""
     scaler = MinMaxScaler(inputCol=input_col, outputCol="scaled").fit(rows)
     scaled = scaler.transform(rows)
     pca = fit_pca(scaled, c.pca_k)
