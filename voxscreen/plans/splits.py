@@ -8,9 +8,6 @@ comparison; its membership depends on partitioning.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from voxscreen import workspace
 from voxscreen.columns import LABEL, RECORDING_KEY, SUBJECT_KEY
 from voxscreen.functions.keys import keyed_fold, keyed_side
 from voxscreen.plans.common import small_frame, voice, voice_path
-from voxscreen.sources.sinks import write_parquet
+from voxscreen.sources.sinks import write_once, write_parquet
 
 REBALANCE_PARTITIONS = 128
 
@@ -74,24 +71,10 @@ def write_split(df: DataFrame, path: str, overwrite: bool = False) -> dict[str,
 
 
 def stored_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored split of this version of the labelled table, partitioned by side.
-
-    It is written when there is none yet.  A split counts only once its path is
-    noted in the list of finished ones, so a write that broke off is never read.
-    """
-    df = voice(spark, folder)
+    """The stored split of this version of the labelled table, partitioned by
+    side; it is written when there is none yet."""
     base = f"{workspace.root(spark)}/splits/{workspace.table_key(spark, voice_path(folder))}"
-    try:
-        path = spark.read.schema("path string").parquet(f"{base}/finished").agg(F.min("path")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        path = None
-    if path is None:
-        path = f"{base}/{uuid.uuid4().hex}"
-        write_split(df, path)
-        small_frame(spark, [[path]], "path string").write.mode("append").parquet(f"{base}/finished")
-    return spark.read.schema(split_table(df).schema).parquet(path)
+    return write_once(split_table(voice(spark, folder)), base, partition_by=["split"])
 
 
 def materialize_split(spark: SparkSession, folder: str) -> DataFrame:

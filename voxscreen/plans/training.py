@@ -48,7 +48,9 @@ from voxscreen.operators.training import (
     training_frame,
 )
 from voxscreen.plans.common import parallelism, small_frame, voice, voice_features, voice_path
+from voxscreen.plans.splits import rebalance
 from voxscreen.sources.models import load_model, publish, published_model, registry_path, save_model
+from voxscreen.sources.sinks import write_once
 from voxscreen.sources.tables import read_table, table_path
 
 LOGISTIC = PRESETS[0]
@@ -96,11 +98,25 @@ def _fold_stages(spark: SparkSession, folder: str) -> tuple[str, int]:
     return f"{workspace.root(spark)}/fold_stages/v{__version__}/{key}/k{k_fit}", k_fit
 
 
-def _prepared(spark: SparkSession, folder: str, side_key: str | None = None):
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable recordings, assembled for fitting (see `training_frame`) and
+    stored in blocks of equal size, whatever the layout of the labelled table.
+
+    The wide table is read once for each of its versions; every fit reads these rows.
+    """
     df = voice(spark, folder)
-    features = voice_features(df)
-    data = training_frame(df, features, side_key=side_key).persist(StorageLevel.MEMORY_AND_DISK)
-    return df, features, data
+    base = f"{workspace.root(spark)}/training_rows/v{__version__}/{workspace.table_key(spark, voice_path(folder))}"
+    return write_once(rebalance(training_frame(df, voice_features(df))), base)
+
+
+def training_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows that models are fitted on; held-out ones are left out."""
+    return training_rows(spark, folder).where("side = 'train'")
+
+
+def _prepared(spark: SparkSession, folder: str):
+    df = voice(spark, folder)
+    return df, voice_features(df), training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def holdout_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from voxscreen import workspace
 from voxscreen.columns import LINE_KEY
 from voxscreen.functions.checks import all_present, is_accepted, upload_status, verdict
 from voxscreen.functions.sqltext import ident
+from voxscreen.operators.linear import fold, probability
 from voxscreen.operators.rows import one_per_key
 from voxscreen.plans.common import voice, voice_features
 from voxscreen.plans.features import LANDED_CELLS_SQL
@@ -53,9 +54,13 @@ SCORED_SCHEMA = "upload_id bigint, row_no int, probability double, prediction do
 
 def score_lines(model, lines: DataFrame) -> DataFrame:
     """Apply a fitted scoring model: key, class-1 probability, prediction.
-    Without a model (nothing to train on) no line is scored."""
+    A linear chain is applied as one sum over the features.  Without a model
+    (nothing to train on) no line is scored."""
     if model is None:
         return lines.sparkSession.createDataFrame([], SCORED_SCHEMA)
+    if (linear := fold(model)) is not None:
+        scored = lines.select(*LINE_KEY, probability(linear.margin()).alias("probability"))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
     return model.transform(lines).select(
         *LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction")
 

@@ -133,7 +133,7 @@ def header_status(headers: DataFrame, required: Sequence[str], sep: str = ",") -
     the header has other names (a blank one included), else 'reordered' when
     their order differs, else 'ok'; `missing` counts absent names."""
     req = F.expr("array(" + ", ".join(string_lit(r) for r in required) + ")")
-    names = F.split(F.col("header"), sep, -1)
+    names = F.udf(lambda header: header_names(header, sep), "array<string>")("header")
     missing = F.size(F.array_except(req, names))
     extra = F.size(F.filter(names, lambda n: ~F.array_contains(req, n)))
     in_order = F.filter(names, lambda n: F.array_contains(req, n))
