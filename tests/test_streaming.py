@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from voxscreen.plans.uploads import score_lines
 from voxscreen.streaming import jobs
 
 T0 = dt.datetime(2026, 1, 1)
@@ -89,8 +91,10 @@ def test_scoring_streams_equal_batch(spark, scratch_dir):
                                  p["verdicts"], p["c2"])
     scores = {(r["upload_id"], r["row_no"]): r["probability"] for r in spark.read.parquet(p["scores"]).collect()}
     lines = spark.createDataFrame(first + late, LINE_SCHEMA).dropDuplicates(["upload_id", "row_no"])
-    batch = {(r["upload_id"], r["row_no"]): r["probability"][1] for r in
-             model.transform(lines.where("upload_id IN (1, 2) AND m1 IS NOT NULL")).collect()}
+    usable = lines.where("upload_id IN (1, 2) AND m1 IS NOT NULL")
+    batch = {(r["upload_id"], r["row_no"]): r["probability"] for r in score_lines(model, usable).collect()}
+    chain = {(r["upload_id"], r["row_no"]): r["probability"][1] for r in model.transform(usable).collect()}
+    assert batch == pytest.approx(chain, abs=1e-12)
     assert scores == batch
     verdicts = {r["upload_id"]: (r["first_row_no"], r["probability"], r["verdict"])
                 for r in jobs.current_upload_verdicts(spark, p["verdicts"]).collect()}

@@ -10,11 +10,13 @@ Outputs are written per micro-batch into `<table>/_batch=<id>` with
 overwrite, so replaying a batch after a failure rewrites the same files
 (idempotent), and readers see each batch once.
 
-Per-upload results that change as lines arrive (a file's first line, its
-line count) are kept as per-batch partial results that merge associatively
-(minimum of (row_no, value), sum of counts).  The current table is the merge
-of all batches, so a late line with a smaller row_no replaces the verdict
-without rewriting earlier output and without per-upload state.
+Per-upload results that change as lines arrive (a file's first line, its line
+count) are updated in place (`streaming/verdict_table.py`): there is one stored
+row per upload after every batch, and a late line with a smaller row_no
+replaces the verdict.
+
+One upload may bring a large share of all lines.  Joins with the uploads table
+therefore deal each upload's lines to several tasks (`of_uploads`).
 
 Repeated deliveries are removed with streaming `dropDuplicates` on the line
 key, whose state (one key per line, hash-partitioned over the shuffle
@@ -26,7 +28,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,23 @@ from pyspark.sql.types import StructType
 from voxscreen.columns import LINE_KEY
 from voxscreen.functions.checks import all_present, is_accepted, null_count, upload_status, verdict
 from voxscreen.plans.files import score_cells
+from voxscreen.plans.uploads import score_lines
 from voxscreen.sources.csv_texts import file_lines
+from voxscreen.streaming.verdict_table import read_current, upsert
 
 UPLOAD = "upload_id"
+#: Tasks that the lines of one upload are dealt to in a join.
+SHARES = 32
+FIRST_PREDICTION = "upload_id bigint, first struct<row_no: int, prediction: double>, n_lines bigint"
+FIRST_VERDICT = "upload_id bigint, first struct<row_no: int, probability: double, prediction: double>"
+
+
+def of_uploads(lines: DataFrame, uploads: DataFrame, how: str = "inner") -> DataFrame:
+    """`lines` with the columns of their upload in `uploads` (one narrow row
+    each); each upload's lines are dealt to SHARES tasks by their row number."""
+    lines = lines.withColumn("_share", F.pmod(F.xxhash64("row_no"), F.lit(SHARES)).cast("int"))
+    copies = uploads.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return lines.join(copies, [UPLOAD, "_share"], how).drop("_share")
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -92,7 +107,7 @@ def run_land_lines(spark: SparkSession, source: str, schema: StructType, uploads
     lines = _source(spark, source, schema, max_files).dropDuplicates(list(LINE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.join(status, UPLOAD, "left").withColumn("status", F.coalesce("status", F.lit("unknown")))
+        tagged = of_uploads(batch, status, "left").withColumn("status", F.coalesce("status", F.lit("unknown")))
         tagged.where(F.col("status") == "accepted").drop("status") \
             .write.mode("overwrite").parquet(f"{landing}/_batch={batch_id}")
         tagged.where(F.col("status") != "accepted") \
@@ -113,28 +128,25 @@ def landed_lines(spark: SparkSession, landing: str, measurements: Sequence[str])
 def run_first_row_verdicts(spark: SparkSession, source: str, schema: StructType, table: str,
                            checkpoint: str, max_files: int | None = None) -> None:
     """Keep each upload's first predicted line current as predictions stream
-    in, in any order and with repeats.  Each batch appends, per upload, the
-    smallest (row_no, prediction) among its new lines and how many new
-    distinct lines it brought."""
+    in, in any order and with repeats.  Each batch merges the smallest
+    (row_no, prediction) and the number of new distinct lines of its uploads
+    into the stored rows."""
     lines = _source(spark, source, schema, max_files).dropDuplicates(list(LINE_KEY))
+    merge = ["min(first) AS first", "sum(n_lines) AS n_lines"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(UPLOAD)
-         .agg(F.min(F.struct("row_no", "prediction")).alias("first"), F.count(F.lit(1)).alias("n_lines"))
-         .write.mode("overwrite").parquet(f"{table}/_batch={batch_id}"))
+        new = batch.select(UPLOAD, F.struct("row_no", "prediction").alias("first"), F.lit(1).cast("bigint").alias("n_lines"))
+        upsert(new, table, batch_id, UPLOAD, merge)
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_first_row_verdicts(spark: SparkSession, table: str) -> DataFrame:
-    """The verdict table: per upload, first_row_no, its prediction and
-    verdict, and the number of distinct lines, merged over all batches."""
-    parts = spark.read.parquet(table)
-    merged = parts.groupBy(UPLOAD).agg(F.min("first").alias("first"), F.sum("n_lines").alias("n_lines"))
-    return merged.select(UPLOAD, F.col("first.row_no").alias("first_row_no"),
-                         F.col("first.prediction").alias("prediction"),
-                         verdict("first.prediction").alias("verdict"),
-                         F.col("n_lines").cast("bigint").alias("n_lines"))
+    """The verdict table: per upload, first_row_no, its prediction and verdict,
+    and the number of distinct lines."""
+    return read_current(spark, table, FIRST_PREDICTION).select(
+        UPLOAD, F.col("first.row_no").alias("first_row_no"), F.col("first.prediction").alias("prediction"),
+        verdict("first.prediction").alias("verdict"), "n_lines")
 
 
 # --- scoring ----------------------------------------------------------------
@@ -152,9 +164,8 @@ def run_score_uploads(spark: SparkSession, source: str, schema: StructType, uplo
     lines = _source(spark, source, schema, max_files).dropDuplicates(list(LINE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ready = batch.join(accepted, UPLOAD, "left_semi").where(all_present(features))
-        (model.transform(ready)
-         .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction")
+        ready = of_uploads(batch.where(all_present(features)), accepted, "left_semi")
+        (score_lines(model, ready)
          .write.mode("overwrite").parquet(f"{output}/_batch={batch_id}"))
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
@@ -192,27 +203,24 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
                         model, features: Sequence[str], table: str, checkpoint: str,
                         max_files: int | None = None) -> None:
     """Keep each accepted upload's first-line verdict current as lines land.
-    Each batch takes, per upload, its smallest new row_no and scores only
-    that line (null when it has a null or NaN feature); merging batches by
-    minimum row_no lets an earlier line that lands late take over.  Without a
-    model the run takes no input."""
+    Each batch takes, per upload, its smallest new row_no, scores only that line
+    (null when it has a null or NaN feature) and merges it into the stored rows,
+    so an earlier line that lands late takes over.  Without a model the run
+    takes no input."""
     if model is None:
         return
     accepted = uploads.where(is_accepted("file_name")).select(UPLOAD)
     lines = _source(spark, source, schema, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mine = batch.join(accepted, UPLOAD, "left_semi")
-        firsts = mine.groupBy(UPLOAD).agg(F.min("row_no").alias("row_no"))
-        first_lines = mine.join(firsts, list(LINE_KEY), "left_semi").dropDuplicates(list(LINE_KEY))
+        # a first line is one row of its upload, so these joins have no hot keys
+        firsts = batch.groupBy(UPLOAD).agg(F.min("row_no").alias("row_no")).join(accepted, UPLOAD, "left_semi")
+        first_lines = batch.join(firsts, list(LINE_KEY), "left_semi")
         ok = all_present(features)
-        scored = (model.transform(first_lines.where(ok))
-                  .select(*LINE_KEY, vector_to_array("probability")[1].alias("probability"), "prediction"))
-        unscored = first_lines.where(~ok).select(*LINE_KEY, F.lit(None).cast("double").alias("probability"),
-                                                 F.lit(None).cast("double").alias("prediction"))
-        (scored.unionByName(unscored)
-         .select(UPLOAD, F.struct("row_no", "probability", "prediction").alias("first"))
-         .write.mode("overwrite").parquet(f"{table}/_batch={batch_id}"))
+        scored = score_lines(model, first_lines.where(ok))
+        unscored = first_lines.where(~ok).select(*LINE_KEY, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"))
+        new = scored.unionByName(unscored).select(UPLOAD, F.struct("row_no", "probability", "prediction").alias("first"))
+        upsert(new, table, batch_id, UPLOAD, ["min(first) AS first"])
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
@@ -220,9 +228,7 @@ def run_upload_verdicts(spark: SparkSession, source: str, schema: StructType, up
 def current_upload_verdicts(spark: SparkSession, table: str) -> DataFrame:
     """Per accepted upload with a landed line: first_row_no, that line's
     probability and verdict ('positive' exactly when predicted 1)."""
-    schema = "upload_id bigint, first struct<row_no: int, probability: double, prediction: double>"
-    merged = read_batches(spark, table, schema).groupBy(UPLOAD).agg(F.min("first").alias("first"))
     p = F.col("first.prediction")
-    return merged.select(UPLOAD, F.col("first.row_no").alias("first_row_no"),
-                         F.col("first.probability").alias("probability"),
-                         F.when(p == 1.0, "positive").when(p == 0.0, "negative").alias("verdict"))
+    return read_current(spark, table, FIRST_VERDICT).select(
+        UPLOAD, F.col("first.row_no").alias("first_row_no"), F.col("first.probability").alias("probability"),
+        F.when(p == 1.0, "positive").when(p == 0.0, "negative").alias("verdict"))
