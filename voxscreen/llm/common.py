@@ -17,6 +17,9 @@ from ..workspace import new_run_dir
 #: Tables of keys with up to this many rows (about 16 bytes each) are sent to
 #: every executor; larger ones are joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
+#: Most rows of texts or sets that are sent to a Python worker at once.
+MAX_BATCH_ROWS = 1000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -29,10 +32,17 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder on the shared store and read it back.
 
     This cuts the lineage, survives lost executors, and lets later joins see
-    plain tables, whose hot keys adaptive execution can split.
+    plain tables, whose hot keys adaptive execution can split.  Meanwhile rows
+    go to Python in small batches, as whole texts may be long.
     """
     path = f"{new_run_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, min(int(before), MAX_BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -59,7 +59,7 @@ class ToxicityModel:
             """Weight of each word, looked up once per task; cleared when large."""
 
             def __missing__(self, word: str) -> float:
-                if len(self) > 500_000:
+                if len(self) > 200_000:
                     self.clear()
                 self[word] = value = float(sent.value[word_features(word)].sum())
                 return value
