@@ -56,7 +56,8 @@ def test_job_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
-CASES_ADDED = [(evaluation.calibration_by_model, evaluation.CALIBRATION_SQL),
+CASES_ADDED = [(uploads.field_accuracy, uploads.FIELD_ACCURACY_SQL),
+               (evaluation.calibration_by_model, evaluation.CALIBRATION_SQL),
                (features.upload_drift, features.UPLOAD_DRIFT_SQL)]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxscreen import workspace
-from voxscreen.columns import LINE_KEY
+from voxscreen.columns import LABEL, LINE_KEY
 from voxscreen.functions.checks import all_present, is_accepted, upload_status, verdict
 from voxscreen.functions.sqltext import ident
 from voxscreen.operators.linear import fold, probability
@@ -141,6 +141,22 @@ def person_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("verdict", F.when(more > 0, "positive").when(more < 0, "negative"))
 
 
+def field_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of scoring: how many people with a known diagnosis uploaded how
+    many lines, and the mean share of right answers over the people of either
+    class.  A person whose recordings carry both diagnoses has none.  Lines are
+    counted per person first, so everyone weighs the same."""
+    known = (voice(spark, folder).where(F.col(LABEL).isin(0, 1)).groupBy("subject_id")
+             .agg(F.min(LABEL).alias("known"), F.max(LABEL).alias("_most")).where("known = _most").drop("_most"))
+    answers = _predictions(spark, folder).where(F.col("prediction").isin(0.0, 1.0))
+    lines = answers.join(_lines(spark, folder).select(*LINE_KEY, "subject_id").dropDuplicates(list(LINE_KEY)), list(LINE_KEY))
+    each = (lines.groupBy(F.date_format("scored_at", "yyyy-MM").alias("month"), "subject_id")
+            .agg(F.count("*").alias("n"), F.avg("prediction").alias("positive")).join(known, "subject_id"))
+    return each.groupBy("month").agg(
+        F.count("*").alias("n_people"), F.sum("n").alias("n_lines"), F.avg(F.when(F.col("known") == 1, F.col("positive"))).alias("sensitivity"),
+        F.avg(F.when(F.col("known") == 0, 1 - F.col("positive"))).alias("specificity"))
+
+
 def predictions_by_file_name(spark: SparkSession, folder: str) -> DataFrame:
     """For every accepted file name the predictions, in line order, of the upload
     last saved under it, and how many earlier ones that upload replaced."""
@@ -318,3 +334,14 @@ c AS (SELECT l.upload_id, count(*) AS n_lines, count(*) FILTER (WHERE bad.row_no
 SELECT s.upload_id, s.status, coalesce(c.n_lines, 0) AS n_lines, coalesce(c.n_scorable, 0) AS n_scorable
 FROM ({SUBMISSION_STATUS_SQL}) s LEFT JOIN c ON c.upload_id = s.upload_id
 """
+
+FIELD_ACCURACY_SQL = """
+WITH d AS (SELECT subject_id, min(class) AS class FROM voice_train WHERE class IN (0, 1) GROUP BY 1 HAVING min(class) = max(class)),
+l AS (SELECT DISTINCT upload_id, row_no, subject_id FROM upload_rows),
+p AS (SELECT DISTINCT upload_id, row_no, prediction, scored_at FROM row_predictions WHERE prediction IN (0.0, 1.0)),
+s AS (SELECT strftime(scored_at, '%Y-%m') AS month, subject_id, class, count(*) AS n, avg((prediction = class)::INT) AS share
+      FROM p JOIN l USING (upload_id, row_no) JOIN d USING (subject_id) GROUP BY ALL)
+SELECT month, count(*) AS n_people, sum(n)::BIGINT AS n_lines, avg(share) FILTER (WHERE class = 1) AS sensitivity,
+       avg(share) FILTER (WHERE class = 0) AS specificity
+FROM s GROUP BY month
+"""
