@@ -16,8 +16,8 @@ from voxscreen.plans.common import voice, voice_features
 
 
 @pytest.fixture(scope="module")
-def folder(sf001):
-    return sf001
+def folder():
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_incomplete_lines_are_bounded(spark, folder, model):
         values = np.array([np.nan if r[c] is None else r[c] for c in linear.features], float)
         if np.isnan(values).any():
             lines[r.upload_id, r.row_no] = values
-    assert set(found) == set(lines)
+    assert set(found) == set(lines) and lines
     for key, values in lines.items():
         gone, r = np.isnan(values), found[key]
         best = np.where(linear.weights > 0, ranges.high, ranges.low)
