@@ -25,11 +25,11 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of up to so many bytes are merged many at a time, and remembered; longer ones one by one.
 WIDTHS = (8, 16, 32)
-#: How many parts are remembered; beyond it all are forgotten.
-MAX_KNOWN = 250_000
+#: How many parts are remembered; beyond it only those in use are kept.
+MAX_KNOWN = 300_000
 _NONE = 1 << 40
 #: Texts turned into Arrow arrays at once, which bounds a worker's memory.
-SLICE = 250
+SLICE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -161,8 +161,7 @@ class Encoder:
         used = set().union(*cut)
         new = used.difference(self.known)
         if len(self.known) + len(new) > MAX_KNOWN:
-            self.known.clear()
-            new = used
+            self.known = {part: self.known[part] for part in used.difference(new)}
         self._learn(new)
         out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         for part in new:
