@@ -345,8 +345,9 @@ def stored_fold_scores(spark: SparkSession, folder: str) -> tuple[list[Candidate
         rows = spark.read.parquet(path).collect()
         return candidates, [FoldScore(r["candidate_id"], r["fold"], r["n_fit"], r["n_validate"], r["auc"])
                             for r in rows]
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     _, _, data = _prepared(spark, folder)
     stages_dir, k_fit = _fold_stages(spark, folder)
     try:
@@ -358,8 +359,9 @@ def stored_fold_scores(spark: SparkSession, folder: str) -> tuple[list[Candidate
                         FOLD_SCORES_SCHEMA)
     try:
         table.coalesce(1).write.parquet(path)
-    except Exception:
-        pass
+    except AnalysisException as error:  # another job stored the same scores first
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     return candidates, scores
 
 
