@@ -10,6 +10,6 @@ uploaded files in batch or as a stream.  Every job is a Spark DataFrame, MLlib
 or Structured Streaming plan; only model-sized results reach the driver.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
 
 __all__ = ["columns", "workspace"]

@@ -120,10 +120,10 @@ def usable(df: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFr
 
 def training_frame(df: DataFrame, features: Sequence[str], label: str = LABEL,
                    key: str = RECORDING_KEY, side_key: str | None = None,
-                   folds: int = 3) -> DataFrame:
+                   folds: int = 3, extra: Sequence[str] = ()) -> DataFrame:
     """Narrow table for fitting: key, label, side ('train'/'test' by a hash of
-    `side_key`, default the key), fold (hash of the key) and the assembled
-    feature vector.  Only usable rows; repeats kept.
+    `side_key`, default the key), fold (hash of the key), the assembled
+    feature vector and the `extra` columns.  Only usable rows; repeats kept.
 
     Carrying one vector instead of hundreds of columns keeps later plans small
     and inside whole-stage code generation.
@@ -133,7 +133,7 @@ def training_frame(df: DataFrame, features: Sequence[str], label: str = LABEL,
             .select(key, binary_label(label),
                     keyed_side(side_col).alias("side"),
                     keyed_fold(key, folds).alias("fold"),
-                    feature_vector(features).alias("features")))
+                    feature_vector(features).alias("features"), *extra))
 
 
 def chain(c: Candidate, input_col: str = "features", seed: int = SEED) -> Pipeline:

@@ -8,7 +8,7 @@ reads them once through a score histogram (`voxscreen.operators.metrics`).
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxscreen import workspace
@@ -16,11 +16,12 @@ from voxscreen.columns import LABEL, RECORDING_KEY
 from voxscreen.functions.checks import all_present
 from voxscreen.functions.keys import keyed_side
 from voxscreen.operators import metrics
+from voxscreen.operators.score_points import condense
 from voxscreen.operators.training import FAMILIES
 from voxscreen.plans.common import small_frame, voice, voice_features
 from voxscreen.plans.splits import stored_split
 from voxscreen.plans.training import family_model
-from voxscreen.sources.sinks import write_records
+from voxscreen.sources.sinks import write_parquet, write_records
 from voxscreen.sources.tables import read_table
 
 MODEL = "model_name"
@@ -43,6 +44,41 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.auc_by_group(_histogram(spark, folder), [MODEL])
 
 
+def score_summaries(scores: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Per model and month of recording a small summary of its labelled scores:
+    (model_name, month, score, n_pos, n_neg); see `voxscreen.operators.score_points`."""
+    months = recordings.groupBy(RECORDING_KEY).agg(F.date_format(F.min("recorded_at"), "yyyy-MM").alias("month"))
+    counted = metrics.score_histogram(scores.join(months, RECORDING_KEY), [MODEL, "month"], LABEL, "score")
+    return condense(counted.select(MODEL, "month", "score", "n_pos", "n_neg"), [MODEL, "month"])
+
+
+def auc_by_month(summaries: DataFrame) -> DataFrame:
+    """AUC of each model in each month and over all months up to it, from
+    stored summaries alone.  Months are 'YYYY-MM', so they sort as text."""
+    ends = summaries.select(MODEL, F.col("month").alias("end")).distinct()
+    spans = summaries.join(ends, MODEL).where("month <= end").groupBy(MODEL, "end", "score")
+    to_date = spans.agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg")).withColumnRenamed("end", "month")
+    both = summaries.withColumn("whole", F.lit(False)).unionByName(to_date.withColumn("whole", F.lit(True)))
+    found = metrics.auc_by_group(both.groupBy(MODEL, "month", "whole", "score").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg")),
+                                 [MODEL, "month", "whole"]).withColumn("n", F.col("n_pos") + F.col("n_neg"))
+
+    def pick(column: str, whole: bool) -> Column:
+        return F.max(F.when(F.col("whole") == whole, F.col(column)))
+
+    return found.groupBy(MODEL, "month").agg(pick("n", False).alias("n"), pick("n", True).alias("n_to_date"),
+                                             pick("auc", False).alias("auc"), pick("auc", True).alias("auc_to_date"))
+
+
+def auc_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved model's AUC by month of recording and to date.  The scores are
+    read once, into a stored summary per model and month; a later batch adds
+    its own summaries, and no earlier score is read again."""
+    path = f"{workspace.new_run_dir(spark, 'auc_over_time')}/summaries"
+    found = score_summaries(_scores(spark, folder), voice(spark, folder))
+    write_parquet(found, path)
+    return auc_by_month(spark.read.schema(found.schema).parquet(path))
+
+
 def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Class-share weighted F1 of each model's predictions."""
     return metrics.summary_by_group(_class_counts(spark, folder), [MODEL]).select(MODEL, "n", "f1")

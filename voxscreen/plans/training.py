@@ -89,6 +89,11 @@ def _grid(spark: SparkSession, folder: str, family: str) -> list[Candidate]:
     return found or [c for c in PRESETS if c.family == family]
 
 
+def logistic_settings(spark: SparkSession, folder: str) -> Candidate:
+    """The settings of the logistic model: the first that the folder's grid names, or the preset."""
+    return _grid(spark, folder, "logistic")[0]
+
+
 def _fold_stages(spark: SparkSession, folder: str) -> tuple[str, int]:
     """Where fitted per-fold scaling and components of this folder's
     labelled table are kept, and the k they are fitted with: the largest k
@@ -106,7 +111,7 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = voice(spark, folder)
     base = f"{workspace.root(spark)}/training_rows/v{__version__}/{workspace.table_key(spark, voice_path(folder))}"
-    return write_once(rebalance(training_frame(df, voice_features(df))), base)
+    return write_once(rebalance(training_frame(df, voice_features(df), extra=["recorded_at"])), base)
 
 
 def training_side(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +225,7 @@ def family_model(spark: SparkSession, folder: str, family: str):
                 rows = data.where(F.col("side") == "train")
                 if rows.isEmpty():
                     return None
-                fitted = fit_chain(_grid(spark, folder, "logistic")[0], rows)
+                fitted = fit_chain(logistic_settings(spark, folder), rows)
             finally:
                 data.unpersist()
             return scoring_model(features, fitted)

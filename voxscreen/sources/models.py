@@ -8,6 +8,10 @@ The registry keeps, per training table and family, the model a training job
 published, so scoring and evaluation jobs load the same fitted chain instead
 of refitting.  When nothing was published yet, the registry trains the
 family's preset once and publishes it.
+
+A service folder names the model that answers now.  Models are saved elsewhere
+and never changed; a release adds one row with the model's path to the folder's
+list, so readers find the old model or the new one, never a part of either.
 """
 
 from __future__ import annotations
@@ -17,9 +21,12 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from voxscreen import __version__, workspace
 
+RELEASE_SCHEMA = "number bigint, path string"
+
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     """Save a fitted chain; fails if `path` exists unless `overwrite`."""
@@ -78,3 +85,26 @@ def publish(model: PipelineModel, path: str) -> None:
         save_model(model, path)
     except Exception:
         load_model(path)
+
+
+def model_in_service(spark: SparkSession, service: str) -> str | None:
+    """Path of the model last released in the `service` folder, if any."""
+    release = _last_release(spark, service)
+    return release and release["path"]
+
+
+def release_model(spark: SparkSession, service: str, path: str) -> None:
+    """Put the model saved at `path` into service, in one step."""
+    release = _last_release(spark, service)
+    row = ((release["number"] if release else 0) + 1, path)
+    spark.createDataFrame([row], RELEASE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{service}/releases")
+
+
+def _last_release(spark: SparkSession, service: str):
+    try:
+        releases = spark.read.schema(RELEASE_SCHEMA).parquet(f"{service}/releases")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return releases.agg(F.max(F.struct("number", "path")).alias("last")).first()["last"]
