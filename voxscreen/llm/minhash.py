@@ -83,6 +83,35 @@ def band_hashes(values: np.ndarray, sizes: np.ndarray, rows: int = ROWS, bands:
     return out.view(np.int64)
 
 
+def _distinct(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The distinct hashes of each line in order, the line's number in the first
+    12 bits; for up to 4096 lines."""
+    keys = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(52), sizes) | values >> np.uint64(12))
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
+def _per_line(keys: np.ndarray, lines: int) -> np.ndarray:
+    return np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=lines)
+
+
+def set_traits(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's number of distinct hashes, and for each of 256 cells whether
+    an odd number of them falls in it, as four integers.  Two sets differ in at
+    least as many elements as they have unequal cells."""
+    keys = _distinct(values, sizes)
+    cells = (keys >> np.uint64(52)) << np.uint64(8) | keys & np.uint64(255)
+    odd = np.bincount(cells.astype(np.int64), minlength=256 * len(sizes)) & 1
+    return _per_line(keys, len(sizes)), np.packbits(odd).view(np.int64).reshape(-1, 4)
+
+
+def similar_sets(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """For each pair of lines, given the hashes of both sides, whether their sets are similar enough."""
+    lines = len(a[1])
+    a, b = _distinct(*a), _distinct(*b)
+    both = _per_line(np.intersect1d(a, b, assume_unique=True), lines)
+    return 100 * both >= percent * (_per_line(a, lines) + _per_line(b, lines) - both)
+
+
 def rarest_shingles(items: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The first of a set of hashes in an order that begins with rare ones, as
     many as hold one that any similar set has too."""
@@ -177,14 +206,20 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
             new = distinct_lines(batch, seen)
             yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.binary())], names=["unit", "content"])
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                n, odd = set_traits(*shingles(batch["content"].to_pylist()))
+                yield pa.RecordBatch.from_arrays([batch["unit"], batch["content"], pa.array(n), *[pa.array(x) for x in odd.T.copy()]],
+                                                 names=["unit", "content", "n", "odd0", "odd1", "odd2", "odd3"])
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["content_a"].to_pylist(), batch["content_b"].to_pylist()):
-                values, sizes = shingles([a, b])
-                a, b = (set(x.tolist()) for x in np.split(values, sizes[:1]))
-                keep.append(100 * len(a & b) >= percent * len(a | b))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                keep = similar_sets(*(shingles(batch[c].to_pylist()) for c in ("content_a", "content_b")), percent)
+                yield batch.filter(pa.array(keep)).select(["a", "b"])
 
     places = store(rows.mapInArrow(locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
     signed = store(rows.select("text").mapInArrow(sign, "band long, unit long"), "signed")
@@ -194,12 +229,14 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
     met = store(signed.join(sized(store(ends, "ends")), "band"), "met")
     wanted = sized(store(met.select("unit").distinct(), "wanted"))
     content = store(rows.select("text").mapInArrow(spell, "unit long, content binary").join(wanted, "unit", "left_semi")
-                    .groupBy("unit").agg(F.first("content").alias("content")), "content")
+                    .groupBy("unit").agg(F.first("content").alias("content"))
+                    .mapInArrow(measure, "unit long, content binary, n long, odd0 long, odd1 long, odd2 long, odd3 long"), "content")
 
     def link(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(content.select(F.col("unit").alias("a"), F.col("content").alias("content_a")), "a")
-                .join(content.select(F.col("unit").alias("b"), F.col("content").alias("content_b")), "b")
-                .mapInArrow(similar, "a long, b long"))
+        a, b = (content.select(*[F.col(c).alias(f"{c}_{side}") for c in content.columns]).withColumnRenamed(f"unit_{side}", side) for side in "ab")
+        differ = " + ".join(f"bit_count(odd{k}_a ^ odd{k}_b)" for k in range(4))
+        return (pairs.join(a, "a").join(b, "b").where(f"({differ}) * {100 + percent} <= (n_a + n_b) * {100 - percent}")
+                .select("a", "b", "content_a", "content_b").mapInArrow(similar, "a long, b long"))
 
     stars = met.select("unit", F.explode("pivots").alias("other")).where("unit != other")
     roots = components(link(stars.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct()))
