@@ -9,9 +9,10 @@ they are too many to send to every executor; then all terms are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +115,13 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
     used = sized(places.select("term").distinct())
     lists = store(index.join(used, "term", "left_semi")
                   .join(found_in, index["id"].eqNullSafe(found_in["id"]) & (index["fp"] == found_in["fp"]), "left_semi"), "lists")
-    expected = (starts.join(sized(items), "item")
-                .select("item_id", "terms", F.col("id").alias("doc"), F.col("fp").alias("doc_fp"), "start", F.posexplode("terms").alias("at", "word")))
+    # all starts of a document are looked up in a list at once, so long lists are read once
+    expected = (starts.groupBy("item", "id", "fp").agg(F.collect_list("start").alias("starts")).join(sized(items), "item")
+                .select("item_id", "terms", F.col("id").alias("doc"), F.col("fp").alias("doc_fp"), "starts", F.posexplode("terms").alias("at", "word")))
     agreed = (expected.join(lists, (F.col("word") == F.col("term")) & F.col("doc").eqNullSafe(F.col("id")) & (F.col("doc_fp") == F.col("fp")))
-              .where("array_contains(positions, start + at)")
-              .groupBy("item_id", F.size("terms").alias("length"), "id", "fp", "start")
+              .select("item_id", F.size("terms").alias("length"), "id", "fp", "at",
+                      F.explode(F.expr("array_intersect(transform(starts, s -> s + at), positions)")).alias("place"))
+              .groupBy("item_id", "length", "id", "fp", (F.col("place") - F.col("at")).alias("start"))
               .agg(F.sort_array(F.collect_set("at")).alias("at")))
     length = f"least({window}, length)"
     return (agreed.where(f"size(at) >= {length}")
@@ -128,6 +131,15 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
             .select("item_id", "id", "fp", (F.col("start") + F.col("at")).alias("start"), "length").distinct())
 
 
+def places_near(lists: Sequence[np.ndarray], within: int) -> np.ndarray:
+    """The positions of the first sorted list that have one of each other list at most `within` away."""
+    places = np.asarray(lists[0])
+    for other in lists[1:]:
+        after = np.searchsorted(other, places - within)
+        places = places[(after < len(other)) & (np.take(other, after, mode="clip") <= places + within)]
+    return places
+
+
 def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 3, within: int = 20) -> DataFrame:
     """(item_id, id, fp, position): places of an item's rarest word that have
     its `terms` rarest words, in any order, at most `within` words away.
@@ -144,10 +156,13 @@ def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 3, within
                          .select("item_id", "wanted", "rank", "of.term"), "rare"))
     lists = index.join(wanted, "term").groupBy("item_id", "wanted", "id", "fp").agg(
         F.sort_array(F.collect_set(F.struct("rank", "positions"))).alias("lists"))
+
+    @F.pandas_udf("array<int>")
+    def places(positions: pd.Series) -> pd.Series:
+        return positions.map(lambda found: places_near(found, within))
+
     return (lists.where("size(lists) = wanted")
-            .select("item_id", "id", "fp", F.explode(F.expr(f"""
-                filter(lists[0].positions, p -> forall(lists, l -> exists(l.positions, q -> abs(q - p) <= {within})))"""))
-                    .alias("position")))
+            .select("item_id", "id", "fp", F.explode(places(F.col("lists")["positions"])).alias("position")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
@@ -169,7 +184,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"),
                  F.collect_set(F.struct("start", "length")).alias("runs"))
             .select(F.col("id").alias("doc"), F.col("fp").alias("doc_fp"), "item_ids",
-                    F.expr("size(array_distinct(flatten(transform(runs, r -> sequence(r.start, r.start + r.length - 1)))))").alias("n")))
+                    F.expr("""aggregate(array_sort(runs), struct(0 as n, 0 as end), (done, r) -> struct(
+                        done.n + greatest(0, r.start + r.length - greatest(done.end, r.start)) as n,
+                        greatest(done.end, r.start + r.length) as end), done -> done.n)""").alias("n")))
     hits = sized(store(hits, "hits"))
     rows = index.where("term is null").select("id", "fp", F.col("positions")[0].cast("long").alias("n_words"))
     found = (rows.join(hits, rows["id"].eqNullSafe(hits["doc"]) & (rows["fp"] == hits["doc_fp"]), "left")
