@@ -26,6 +26,8 @@ from .jaccard_join import comparable, unconnected
 PERCENT = 80
 #: 13 bands of 4 rows miss one in a thousand pairs with a similarity of 0.8.
 ROWS, BANDS = 4, 13
+#: 7 bands of 2 rows do too.  Different texts seldom share runs of words, so these are enough for them.
+WORD_ROWS, WORD_BANDS = 2, 7
 #: One in so many lines is searched for frequent shingles; how often these occur
 #: there; and how many are sent to the executors.  Results don't depend on them.
 SAMPLED = 10
@@ -33,6 +35,12 @@ FREQUENT = 2
 MAX_FREQUENT = 1_000_000
 
 Shingler = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+Cutter = Callable[[bytes], list[tuple[int, bytes]]]
+
+
+def split_lines(text: bytes) -> list[tuple[int, bytes]]:
+    """The lines of a text that have words, with their numbers from 0."""
+    return [(i, line) for i, line in enumerate(text.split(b"\n")) if line.strip()]
 
 
 def character_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,21 +166,24 @@ def _shared_rare_shingles(mixed: DataFrame, content: DataFrame, shingles: Shingl
 
 
 def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingles, percent: int = PERCENT,
-                         least_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         bands: tuple[int, int] = (ROWS, BANDS), cut: Cutter = split_lines,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that repeats another, exactly or nearly, the one kept included:
     (id, fp, line, n_bytes, component, members, keep_id, keep_line, kept).
 
-    Lines end at a line feed and are numbered from 0; those with
-    fewer than `least_words` words take no part.
+    Lines end at a line feed and are numbered from 0; those without words take
+    no part.  `cut` may divide texts into other pieces, and gives their numbers.
+    `bands` are the rows of a band and the number of bands.
     Of a component, the line with the smallest id and number is kept.  Rows
     alike in id and text repeat each other's lines under the same numbers, and
-    those of one of the rows count as kept.  Null texts have no lines.
+    those of one of the rows count as kept.  Null texts have no lines, and an
+    empty table gives an empty result.
     """
     rows = texts(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
 
     def lines(text: pa.Scalar) -> list[tuple[int, bytes]]:
-        return [(i, line) for i, line in enumerate(text.as_buffer().to_pybytes().split(b"\n")) if len(line.split()) >= least_words]
+        return cut(text.as_buffer().to_pybytes())
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +207,7 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 if new := distinct_lines(whole.slice(start, 500), seen):
-                    hashes = band_hashes(*shingles(list(new.values())))
+                    hashes = band_hashes(*shingles(list(new.values())), *bands)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel()), pa.array(np.repeat(np.fromiter(new, np.int64), hashes.shape[1]))],
                                                      names=["band", "unit"])
 
@@ -223,10 +234,11 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
 
     places = store(rows.mapInArrow(locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
     signed = store(rows.select("text").mapInArrow(sign, "band long, unit long"), "signed")
+    # most bands hold one line only, so these go before anything else is worked out
+    shared = store(signed.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).where("low < high").select("band"), "shared")
+    met = store(signed.join(sized(shared), "band"), "met")
     dice = [F.expr(f"min_by(unit, xxhash64(unit, {k}))") for k in range(2)]
-    ends = (signed.groupBy("band").agg(F.array(F.min("unit"), F.max("unit"), *dice).alias("pivots"), F.count("*").alias("n"))
-            .where("pivots[0] < pivots[1]"))
-    met = store(signed.join(sized(store(ends, "ends")), "band"), "met")
+    pivots = sized(store(met.groupBy("band").agg(F.array(F.min("unit"), F.max("unit"), *dice).alias("pivots"), F.count("*").alias("n")), "pivots"), 500_000)
     wanted = sized(store(met.select("unit").distinct(), "wanted"))
     content = store(rows.select("text").mapInArrow(spell, "unit long, content binary").join(wanted, "unit", "left_semi")
                     .groupBy("unit").agg(F.first("content").alias("content"))
@@ -238,10 +250,10 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
         return (pairs.join(a, "a").join(b, "b").where(f"({differ}) * {100 + percent} <= (n_a + n_b) * {100 - percent}")
                 .select("a", "b", "content_a", "content_b").mapInArrow(similar, "a long, b long"))
 
-    stars = met.select("unit", F.explode("pivots").alias("other")).where("unit != other")
+    stars = met.join(pivots, "band").select("unit", F.explode("pivots").alias("other")).where("unit != other")
     roots = components(link(stars.select(F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b")).distinct()))
     # of up to three lines, the smallest and largest have met all others
-    crowded = met.where("n > 3").select(F.col("band").alias("signature"), F.col("unit").alias("id"), F.lit(0).alias("before")).distinct()
+    crowded = met.join(pivots.where("n > 3"), "band").select(F.col("band").alias("signature"), F.col("unit").alias("id"), F.lit(0).alias("before")).distinct()
     mixed = unconnected(crowded, roots)
     if not mixed.isEmpty():
         roots = components(roots.union(link(_shared_rare_shingles(mixed, content, shingles, percent))))

@@ -1,9 +1,11 @@
-"""Passages that occur word for word in several places, wherever lines break.
-
-Every run of WORDS words is known by the smallest hash among the shorter runs
-within it.  Equal runs agree in that mark, and neighbours mostly share one, so
-a small table of marks tells where repeats can be; only there are all runs
-compared.  Repeated runs that follow one another are joined to passages.
+"""Passages that occur in several places, exactly or with some words changed,
+wherever lines break and whatever surrounds them.
+
+Every window of WORDS words is marked by the smallest hash among the runs of
+RUN words within it.  Places that share a passage mostly share a mark, so a
+small table of marks tells which regions of the texts can repeat anything.
+These regions are cut at words chosen by their content, which gives the same
+pieces wherever a passage stands, and the pieces are compared by MinHash.
 """
 
 from __future__ import annotations
@@ -17,82 +19,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import same_row, sized, store, texts
+from .minhash import PERCENT, WORD_BANDS, WORD_ROWS, near_duplicate_lines, word_shingles
 
 WORDS = 50
+RUN = 16
+#: A cut has the smallest hash among this many word pairs on each side, so
+#: pieces have more words than this, and about twice as many on average.  Of passages of
+#: 51 words, 1 in 700 has no whole piece; longer ones practically always have.
+REACH = 5
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-def _runs(data: bytes, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each run of `words` words (an even number) of a text, the number
-    of the shorter run that marks it, and the hashes of the shorter runs."""
-    half = words // 2
-    found = data.split()
-    if len(found) < words:
-        return (np.zeros(0, np.int64),) * 3
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    short = np.zeros(len(each) - half + 1, np.uint64)
-    for k in range(half):
-        short = (short ^ each[k : k + len(short)]) * np.uint64(0x9E3779B97F4A7C15)
-        short ^= short >> np.uint64(29)
-    whole = (short[:-half] * np.uint64(0xD6E8FEB86659FD93)) ^ short[half:]
-    return whole.view(np.int64), np.lib.stride_tricks.sliding_window_view(short, half + 1).argmin(axis=1) + np.arange(len(whole)), short.view(np.int64)
-
-
-def repeated_passages(docs: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage of at least `words` words that occurs elsewhere too, the one kept included:
-    (id, fp, line, start, n_bytes, component, members, keep_id, keep_line, keep_start, kept).
-
-    `start` is the passage's first byte in the text and `line` the line it
-    begins in.  The place with the smallest id is kept.  A passage ends where
-    the places that share it change.  Rows alike in id and text give one row,
-    and count as several members.
-    """
+def _run_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """Hash of each run of `size` words."""
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    mixed = np.zeros(max(0, len(each) - size + 1), np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ each[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends."""
+    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def window_marks(text: bytes, words: int = WORDS, run: int = RUN) -> np.ndarray:
+    """The mark of each window of `words` words; none for shorter texts."""
+    hashes = _run_hashes(text.split(), run)
+    if len(hashes) <= words - run:
+        return np.zeros(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(hashes, words - run + 1).min(axis=1).view(np.int64)
+
+
+def content_pieces(text: bytes, reach: int = REACH) -> list[tuple[int, bytes]]:
+    """A text cut before words chosen by their content: each piece of more than
+    `reach` words with its first byte's place."""
+    begin, end = _edges(text)
+    if len(begin) <= reach:
+        return []
+    pairs = np.pad(_run_hashes(text.split(), 2), reach, constant_values=np.uint64(2**64 - 1))
+    around = np.lib.stride_tricks.sliding_window_view(pairs, 2 * reach + 1)
+    cuts = np.flatnonzero(around.argmin(axis=1) == reach)
+    first = np.unique(np.concatenate([[0], cuts]))
+    last = np.append(first[1:], len(begin)) - 1
+    return [(int(begin[a]), text[begin[a] : end[b]]) for a, b in zip(first, last) if b - a >= reach]
+
+
+def repeated_regions(docs: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(place, text): the parts of texts in which each window of `words` words
+    has a mark that occurs elsewhere too.  `place` holds the row's id and fp and the
+    part's first byte."""
     rows = texts(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [short[np.unique(at)] for _, at, short in (_runs(t.as_buffer().to_pybytes(), words) for t in batch["text"])]
+            # a mark that a text has in two separate places counts twice
+            found = []
+            for text in batch["text"]:
+                marks = window_marks(text.as_buffer().to_pybytes(), words)
+                found.append(marks[np.flatnonzero(np.diff(marks, prepend=~marks[:1]))])
             owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
             yield pa.RecordBatch.from_arrays([batch["id"].take(owner), batch["fp"].take(owner), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))],
                                              names=["id", "fp", "mark"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 200):
-                batch = whole.slice(first, 200)
-                parts = []
-                for row, (text, marks) in enumerate(zip(batch["text"], batch["marks"])):
-                    data = text.as_buffer().to_pybytes()
-                    run, at, short = _runs(data, words)
-                    place = np.flatnonzero(np.isin(short[at], marks.values.to_numpy()))
-                    letters = np.frombuffer(data, np.uint8)
-                    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
-                    begin = edges[::2][place]
-                    line = np.searchsorted(np.flatnonzero(letters == 10), begin)
-                    parts.append((np.full(len(place), row), run[place], place, begin, edges[1::2][place + words - 1], line))
-                owner, run, place, begin, end, line = map(np.concatenate, zip(*parts))
-                owner = pa.array(owner)
-                yield pa.RecordBatch.from_arrays([batch["id"].take(owner), batch["fp"].take(owner), pa.array(run), *[pa.array(x, pa.int32()) for x in (place, begin, end, line)]],
-                                                 names=["id", "fp", "run", "place", "begin", "end", "line"])
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, start, part = [], [], []
+            for row, (text, marks) in enumerate(zip(batch["text"], batch["marks"])):
+                data = text.as_buffer().to_pybytes()
+                begin, end = _edges(data)
+                at = np.flatnonzero(np.isin(window_marks(data, words), marks.values.to_numpy()))
+                for windows in np.split(at, np.flatnonzero(np.diff(at) > words) + 1):
+                    owner.append(row)
+                    start.append(begin[windows[0]])
+                    part.append(data[start[-1] : end[windows[-1] + words - 1]].decode())
+            taken = pa.array(owner, pa.int64())
+            place = pa.StructArray.from_arrays([batch["id"].take(taken), batch["fp"].take(taken), pa.array(start, pa.int32())], names=["id", "fp", "start"])
+            yield pa.RecordBatch.from_arrays([place, pa.array(part, pa.string())], names=["place", "text"])
 
     marks = store(rows.mapInArrow(mark, f"id {kind}, fp long, mark long"), "marks")
     repeated = sized(store(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated"))
     near = sized(store(marks.join(repeated, "mark", "left_semi").groupBy("id", "fp").agg(F.collect_set("mark").alias("marks")), "near"), 200_000)
     found = rows.join(near, same_row(rows, near)).select(rows["id"], rows["fp"], "text", "marks")
-    runs = store(found.mapInArrow(compare, f"id {kind}, fp long, run long, place int, begin int, end int, line int"), "runs")
-
-    # two sums tell runs with the same places, each moved by as much, from others
-    weight = F.pmod(F.xxhash64("id", "fp"), F.lit(1 << 20))
-    groups = store(runs.groupBy("run").agg(F.count("*").alias("members"), F.min(F.struct("id", "place", "fp", "begin", "line")).alias("keep"),
-                                           F.sum(weight).alias("who"), F.sum(weight * F.col("place")).alias("where"))
-                   .where("members > 1").withColumn("where", F.expr("`where` - who * keep.place")), "groups")
-    placed = runs.join(groups, "run").withColumn("moved", F.expr("place - keep.place")).withColumn("keep_fp", F.col("keep.fp")).withColumn("keep_of", F.col("keep.id"))
-    same = ["id", "fp", "keep_of", "keep_fp", "moved", "members", "who", "where"]
-    placed = placed.withColumn("island", F.expr(f"place - dense_rank() over (partition by {', '.join(f'`{c}`' for c in same)} order by place)"))
-    joined = placed.groupBy(*same, "island").agg(F.min(F.struct("place", "begin", "line", "run", "keep")).alias("first"), F.max("end").alias("end"))
-    return joined.select("id", "fp", "first.line", F.col("first.begin").alias("start"), (F.col("end") - F.col("first.begin")).alias("n_bytes"),
-                         F.col("first.run").alias("component"), "members", F.col("keep_of").alias("keep_id"), F.col("first.keep.line").alias("keep_line"),
-                         F.col("first.keep.begin").alias("keep_start"),
-                         (F.col("id").eqNullSafe(F.col("keep_of")) & (F.col("fp") == F.col("keep_fp")) & (F.col("moved") == 0)).alias("kept"))
+    return store(found.mapInArrow(extract, f"place struct<id: {kind}, fp: long, start: int>, text string"), "regions")
+
+
+def repeated_passages(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per piece of a passage of at least `words` words that occurs elsewhere too, the one kept included:
+    (id, fp, start, n_bytes, component, members, keep_id, keep_start, kept).
+
+    `start` is the piece's first byte in the text.  Pieces are linked when they
+    share `percent` of their five-word runs, and the place with the smallest
+    id is kept.  Rows alike in id and text repeat each other's pieces.  Null, empty and
+    short texts have no passages, and an empty table gives an empty result.
+    """
+    found = near_duplicate_lines(repeated_regions(docs, words, id_col, text_col), word_shingles, percent, (WORD_ROWS, WORD_BANDS),
+                                 content_pieces, id_col="place")
+    return found.select("id.id", "id.fp", (F.col("id.start") + F.col("line")).alias("start"), "n_bytes", "component", "members",
+                        F.col("keep_id.id").alias("keep_id"), (F.col("keep_id.start") + F.col("keep_line")).alias("keep_start"), "kept")

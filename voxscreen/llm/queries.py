@@ -17,7 +17,7 @@ from .decontamination import contamination
 from .digests import joined_digests
 from .exact_dedup import find_exact_duplicates
 from .jaccard_join import similar_groups
-from .minhash import near_duplicate_lines, word_shingles
+from .minhash import WORD_BANDS, WORD_ROWS, near_duplicate_lines, word_shingles
 from .packing import pack_documents
 from .passages import repeated_passages
 from .quality import AdditiveModel, fit_quality
@@ -42,16 +42,17 @@ def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def paragraph_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of `documents` that repeats another one, exactly or with
-    some words changed, and every passage of 50 words or more that occurs
-    elsewhere word for word, wherever its lines break; and which of each group is kept.
+    some words changed, and every piece of a longer passage that does, wherever
+    its lines break; and which of each group is kept.
 
-    Passages have a `start`, their first byte in the text, and `paragraph` is
-    the one they begin in; whole paragraphs have none.
+    Whole paragraphs have their number in `paragraph`; pieces of passages have
+    their first byte's place in `start` instead.
     """
     docs = read_table(spark, folder, "documents")
-    whole = near_duplicate_lines(docs, word_shingles).withColumns({"start": F.lit(None).cast("int"), "keep_start": F.lit(None).cast("int")})
-    found = whole.unionByName(repeated_passages(docs))
-    return found.withColumnRenamed("id", "doc_id").withColumnRenamed("line", "paragraph").drop("fp")
+    whole = near_duplicate_lines(docs, word_shingles, bands=(WORD_ROWS, WORD_BANDS))
+    whole = whole.withColumnsRenamed({"line": "paragraph", "keep_line": "keep_paragraph"})
+    found = whole.unionByName(repeated_passages(docs), allowMissingColumns=True)
+    return found.withColumnRenamed("id", "doc_id").drop("fp")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
