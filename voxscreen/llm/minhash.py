@@ -12,6 +12,7 @@ neither hide near copies nor meet all with all.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -166,55 +167,68 @@ def _shared_rare_shingles(mixed: DataFrame, content: DataFrame, shingles: Shingl
 
 
 def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingles, percent: int = PERCENT,
-                         bands: tuple[int, int] = (ROWS, BANDS), cut: Cutter = split_lines,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         bands: tuple[int, int] = (ROWS, BANDS), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that repeats another, exactly or nearly, the one kept included:
     (id, fp, line, n_bytes, component, members, keep_id, keep_line, kept).
 
     Lines end at a line feed and are numbered from 0; those without words take
-    no part.  `cut` may divide texts into other pieces, and gives their numbers.
+    no part.
     `bands` are the rows of a band and the number of bands.
     Of a component, the line with the smallest id and number is kept.  Rows
     alike in id and text repeat each other's lines under the same numbers, and
     those of one of the rows count as kept.  Null texts have no lines, and an
     empty table gives an empty result.
     """
-    rows = texts(docs, id_col, text_col)
-    kind = rows.schema["id"].dataType.simpleString()
+    return near_duplicate_pieces([(texts(docs, id_col, text_col), split_lines)], shingles, percent, bands)
 
-    def lines(text: pa.Scalar) -> list[tuple[int, bytes]]:
-        return cut(text.as_buffer().to_pybytes())
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def near_duplicate_pieces(sources: list[tuple[DataFrame, Cutter]], shingles: Shingler, percent: int, bands: tuple[int, int]) -> DataFrame:
+    """As near_duplicate_lines, for several tables (id, fp, text) at once, each
+    with its way to cut texts into numbered pieces.  Pieces are compared only
+    with those of the same table."""
+    kind = sources[0][0].schema["id"].dataType.simpleString()
+
+    def gather(columns: list[str], task: Callable[[Cutter, int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """What `task` gives for the texts of all tables; it gets the number of the table."""
+        def part(rows: DataFrame, cut: Cutter, table: int) -> DataFrame:
+            return rows.select(*columns).mapInArrow(lambda batches: task(cut, table, batches), schema)
+
+        return reduce(DataFrame.union, [part(rows, cut, table) for table, (rows, cut) in enumerate(sources)])
+
+    def lines(cut: Cutter, table: int, text: pa.Scalar) -> list[tuple[int, int, bytes]]:
+        """Number, hash and bytes of each piece."""
+        return [(i, xxhash.xxh3_64_intdigest(line, table) - 2**63, line) for i, line in cut(text.as_buffer().to_pybytes())]
+
+    def locate(cut: Cutter, table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, i, len(line), xxhash.xxh3_64_intdigest(line) - 2**63) for row, t in enumerate(batch["text"]) for i, line in lines(t)]
+            found = [(row, i, len(line), unit) for row, t in enumerate(batch["text"]) for i, unit, line in lines(cut, table, t)]
             owner, at, size, unit = list(zip(*found)) or [()] * 4
             owner = pa.array(owner, pa.int64())
             yield pa.RecordBatch.from_arrays([batch["id"].take(owner), batch["fp"].take(owner), pa.array(at, pa.int32()),
                                               pa.array(size, pa.int32()), pa.array(unit, pa.int64())], names=["id", "fp", "line", "n_bytes", "unit"])
 
-    def distinct_lines(batch: pa.RecordBatch, seen: set[int]) -> dict[int, bytes]:
+    def distinct_lines(cut: Cutter, table: int, batch: pa.RecordBatch, seen: set[int]) -> dict[int, bytes]:
         """Lines not seen by this task before; it forgets the oldest when there are many."""
-        new = {xxhash.xxh3_64_intdigest(line) - 2**63: line for t in batch["text"] for _, line in lines(t)}
+        new = {unit: line for t in batch["text"] for _, unit, line in lines(cut, table, t)}
         new = {unit: line for unit, line in new.items() if unit not in seen}
         if len(seen) > 1_000_000:
             seen.clear()
         seen.update(new)
         return new
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(cut: Cutter, table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                if new := distinct_lines(whole.slice(start, 500), seen):
-                    hashes = band_hashes(*shingles(list(new.values())), *bands)
+                if new := distinct_lines(cut, table, whole.slice(start, 500), seen):
+                    hashes = band_hashes(*shingles(list(new.values())), *bands) ^ np.int64(table)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel()), pa.array(np.repeat(np.fromiter(new, np.int64), hashes.shape[1]))],
                                                      names=["band", "unit"])
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(cut: Cutter, table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            new = distinct_lines(batch, seen)
+            new = distinct_lines(cut, table, batch, seen)
             yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.binary())], names=["unit", "content"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,15 +246,15 @@ def near_duplicate_lines(docs: DataFrame, shingles: Shingler = character_shingle
                 keep = similar_sets(*(shingles(batch[c].to_pylist()) for c in ("content_a", "content_b")), percent)
                 yield batch.filter(pa.array(keep)).select(["a", "b"])
 
-    places = store(rows.mapInArrow(locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
-    signed = store(rows.select("text").mapInArrow(sign, "band long, unit long"), "signed")
+    places = store(gather(["id", "fp", "text"], locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
+    signed = store(gather(["text"], sign, "band long, unit long"), "signed")
     # most bands hold one line only, so these go before anything else is worked out
     shared = store(signed.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).where("low < high").select("band"), "shared")
     met = store(signed.join(sized(shared), "band"), "met")
     dice = [F.expr(f"min_by(unit, xxhash64(unit, {k}))") for k in range(2)]
     pivots = sized(store(met.groupBy("band").agg(F.array(F.min("unit"), F.max("unit"), *dice).alias("pivots"), F.count("*").alias("n")), "pivots"), 500_000)
     wanted = sized(store(met.select("unit").distinct(), "wanted"))
-    content = store(rows.select("text").mapInArrow(spell, "unit long, content binary").join(wanted, "unit", "left_semi")
+    content = store(gather(["text"], spell, "unit long, content binary").join(wanted, "unit", "left_semi")
                     .groupBy("unit").agg(F.first("content").alias("content"))
                     .mapInArrow(measure, "unit long, content binary, n long, odd0 long, odd1 long, odd2 long, odd3 long"), "content")
 

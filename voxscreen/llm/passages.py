@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import same_row, sized, store, texts
-from .minhash import PERCENT, WORD_BANDS, WORD_ROWS, near_duplicate_lines, word_shingles
+from .minhash import PERCENT, WORD_BANDS, WORD_ROWS, near_duplicate_pieces, split_lines, word_shingles
 
 WORDS = 50
 RUN = 16
@@ -110,15 +110,24 @@ def repeated_regions(docs: DataFrame, words: int = WORDS, id_col: str = "doc_id"
 
 
 def repeated_passages(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece of a passage of at least `words` words that occurs elsewhere too, the one kept included:
-    (id, fp, start, n_bytes, component, members, keep_id, keep_start, kept).
-
-    `start` is the piece's first byte in the text.  Pieces are linked when they
-    share `percent` of their five-word runs, and the place with the smallest
-    id is kept.  Rows alike in id and text repeat each other's pieces.  Null, empty and
-    short texts have no passages, and an empty table gives an empty result.
+    """One row per paragraph, and per piece of a passage of at least `words` words, that occurs elsewhere too, the one kept included:
+    (id, fp, paragraph, start, n_bytes, component, members, keep_id, keep_paragraph, keep_start, kept).
+
+    A paragraph is a line, numbered from 0 in `paragraph`; pieces of passages have
+    their first byte's place in `start` instead.  Each kind is compared with
+    its own.  They are linked when they share `percent` of their five-word runs,
+    and the place with the smallest id is kept.  Rows alike in id and text repeat
+    each other's pieces.  Null, empty and short texts have no passages, and an
+    empty table gives an empty result.
     """
-    found = near_duplicate_lines(repeated_regions(docs, words, id_col, text_col), word_shingles, percent, (WORD_ROWS, WORD_BANDS),
-                                 content_pieces, id_col="place")
-    return found.select("id.id", "id.fp", (F.col("id.start") + F.col("line")).alias("start"), "n_bytes", "component", "members",
-                        F.col("keep_id.id").alias("keep_id"), (F.col("keep_id.start") + F.col("keep_line")).alias("keep_start"), "kept")
+    rows = texts(docs, id_col, text_col)
+    whole = rows.select(F.struct("id", "fp", F.lit(None).cast("int").alias("start")).alias("place"), "text")
+    found = near_duplicate_pieces([(texts(whole, "place"), split_lines), (texts(repeated_regions(docs, words, id_col, text_col), "place"), content_pieces)],
+                                  word_shingles, percent, (WORD_ROWS, WORD_BANDS))
+
+    def place(of: str, number: str) -> tuple[Column, Column]:
+        return F.when(F.col(f"{of}.start").isNull(), F.col(number)), F.col(f"{of}.start") + F.col(number)
+
+    (paragraph, start), (keep_paragraph, keep_start) = place("id", "line"), place("keep_id", "keep_line")
+    return found.select("id.id", "id.fp", paragraph.alias("paragraph"), start.alias("start"), "n_bytes", "component", "members",
+                        F.col("keep_id.id").alias("keep_id"), keep_paragraph.alias("keep_paragraph"), keep_start.alias("keep_start"), "kept")

@@ -17,7 +17,7 @@ from .decontamination import contamination
 from .digests import joined_digests
 from .exact_dedup import find_exact_duplicates
 from .jaccard_join import similar_groups
-from .minhash import WORD_BANDS, WORD_ROWS, near_duplicate_lines, word_shingles
+from .minhash import near_duplicate_lines
 from .packing import pack_documents
 from .passages import repeated_passages
 from .quality import AdditiveModel, fit_quality
@@ -48,10 +48,7 @@ def paragraph_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     Whole paragraphs have their number in `paragraph`; pieces of passages have
     their first byte's place in `start` instead.
     """
-    docs = read_table(spark, folder, "documents")
-    whole = near_duplicate_lines(docs, word_shingles, bands=(WORD_ROWS, WORD_BANDS))
-    whole = whole.withColumnsRenamed({"line": "paragraph", "keep_line": "keep_paragraph"})
-    found = whole.unionByName(repeated_passages(docs), allowMissingColumns=True)
+    found = repeated_passages(read_table(spark, folder, "documents"))
     return found.withColumnRenamed("id", "doc_id").drop("fp")
 
 
