@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,16 +62,15 @@ def word_shingles(lines: list[bytes], size: int = 5) -> tuple[np.ndarray, np.nda
     """Hashes of the runs of five words of each line and their numbers.  Of
     fewer words all are one run."""
     words = [line.split() for line in lines]
-    known = {w: xxhash.xxh3_64_intdigest(w) for w in set().union(*words)}
-    values = []
-    for line in words:
-        each = np.fromiter(map(known.__getitem__, line), np.uint64, len(line))
-        width = min(size, len(line))
-        mixed = np.full(max(0, len(each) - width + 1) if width else 0, width, np.uint64)
-        for k in range(width):
-            mixed = _mix(mixed ^ each[k : k + len(mixed)])
-        values.append(mixed)
-    return np.concatenate([np.zeros(0, np.uint64), *values]), np.array([len(v) for v in values], np.int64)
+    many = np.fromiter(map(len, words), np.int64, len(words))
+    each = np.pad(np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, many.sum()), (0, size))
+    sizes = np.maximum(many - size + 1, np.minimum(many, 1))
+    starts = np.repeat(np.cumsum(many) - many - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    width = np.repeat(np.minimum(many, size), sizes)
+    mixed = width.astype(np.uint64)
+    for k in range(size):
+        mixed = np.where(width > k, _mix(mixed ^ each[starts + k]), mixed)
+    return mixed, sizes
 
 
 def _mix(x: np.ndarray) -> np.ndarray:

@@ -28,45 +28,61 @@ RUN = 16
 #: 51 words, 1 in 700 has no whole piece; longer ones practically always have.
 REACH = 5
 
-_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_SPACE = bytes(byte in b" \t\n\r\x0b\x0c" for byte in range(256))
 
 
 def _run_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Hash of each run of `size` words."""
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = np.zeros(max(0, len(each) - size + 1), np.uint64)
-    for k in range(size):
-        mixed = (mixed ^ each[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+    """Hash of each run of `size` words, a power of two."""
+    mixed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = 1
+    while width < size:
+        mixed = (mixed[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ mixed[width:]
         mixed ^= mixed >> np.uint64(29)
+        width *= 2
     return mixed
 
 
+def _least_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each `size` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return values
+
+
 def _edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and ends."""
-    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    space = np.frombuffer((b" " + text + b" ").translate(_SPACE), bool)
+    edges = np.flatnonzero(space[1:] != space[:-1])
     return edges[::2], edges[1::2]
 
 
 def window_marks(text: bytes, words: int = WORDS, run: int = RUN) -> np.ndarray:
     """The mark of each window of `words` words; none for shorter texts."""
-    hashes = _run_hashes(text.split(), run)
-    if len(hashes) <= words - run:
+    found = text.split()
+    if len(found) < words:
         return np.zeros(0, np.int64)
-    return np.lib.stride_tricks.sliding_window_view(hashes, words - run + 1).min(axis=1).view(np.int64)
+    return _least_of(_run_hashes(found, run), words - run + 1).view(np.int64)
 
 
 def content_pieces(text: bytes, reach: int = REACH) -> list[tuple[int, bytes]]:
     """A text cut before words chosen by their content: each piece of more than
     `reach` words with its first byte's place."""
-    begin, end = _edges(text)
-    if len(begin) <= reach:
+    words = text.split()
+    if len(words) <= reach:
         return []
-    pairs = np.pad(_run_hashes(text.split(), 2), reach, constant_values=np.uint64(2**64 - 1))
-    around = np.lib.stride_tricks.sliding_window_view(pairs, 2 * reach + 1)
-    cuts = np.flatnonzero(around.argmin(axis=1) == reach)
-    first = np.unique(np.concatenate([[0], cuts]))
+    begin, end = _edges(text)
+    pairs = np.pad(_run_hashes(words, 2), reach, constant_values=np.uint64(2**64 - 1))
+    around = _least_of(pairs, reach)
+    here = pairs[reach:-reach]
+    cuts = np.flatnonzero((here < around[: len(here)]) & (here <= around[reach + 1 :]))
+    first = np.concatenate([[0], cuts[cuts > 0]])
     last = np.append(first[1:], len(begin)) - 1
-    return [(int(begin[a]), text[begin[a] : end[b]]) for a, b in zip(first, last) if b - a >= reach]
+    long = last - first >= reach
+    begin = begin[first[long]].tolist()
+    return [(a, text[a:b]) for a, b in zip(begin, end[last[long]].tolist())]
 
 
 def repeated_regions(docs: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
