@@ -30,10 +30,8 @@ PERCENT = 80
 ROWS, BANDS = 4, 13
 #: 7 bands of 2 rows do too.  Different texts seldom share runs of words, so these are enough for them.
 WORD_ROWS, WORD_BANDS = 2, 7
-#: One in so many lines is searched for frequent shingles; how often these occur
-#: there; and how many are sent to the executors.  Results don't depend on them.
-SAMPLED = 10
-FREQUENT = 2
+#: So many of the most frequent shingles are sent to the executors with their
+#: counts.  Results don't depend on it.
 MAX_FREQUENT = 1_000_000
 
 Shingler = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -143,8 +141,8 @@ def _shared_rare_shingles(mixed: DataFrame, content: DataFrame, shingles: Shingl
 
     roots = sized(store(mixed.select("id", "root").distinct(), "apart"))
     lines = store(content.join(roots, content["unit"] == roots["id"]).select("id", "root", "content"), "lines")
-    counted = (lines.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("content").mapInArrow(each, "shingle long")
-               .groupBy("shingle").count().where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).toArrow())
+    counted = (lines.select("content").mapInArrow(each, "shingle long")
+               .groupBy("shingle").count().where(F.col("count") > 1).orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).toArrow())
     hashes = counted["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent = content.sparkSession.sparkContext.broadcast((hashes[order], counted["count"].to_numpy()[order]))
