@@ -9,6 +9,9 @@ so their names may clash with any used here.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, at most `most` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, most):
+            yield batch.slice(start, most)
+
+
 def few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> bool:
     """Whether a stored table of keys is small enough to be broadcast."""
     return keys.limit(most + 1).count() <= most

@@ -6,9 +6,9 @@ shingles are dealt to more than k parts; the two sets must agree on the rest
 of the parts, and each part of a set gives a signature.  Parts with few
 shingles say little and are left out; sets with too many such parts also give
 their smallest shingles as signatures, which keeps the guarantee (two sets
-that only agree on such parts both have too many of them).  Shingles frequent
-in a sample are left to the second kind of signature, so passages that many
-documents share bring no one together.
+that only agree on such parts both have too many of them).  Shingles that many
+documents hold are left to the second kind of signature, so passages that they
+share bring no one together.
 
 Within a signature's documents a few are compared with all others.  Documents
 that these links leave apart are compared with one another only where their
@@ -25,17 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import few, same_row, sized, store, texts
+from .common import same_row, sized, slices, store, texts
 from .graph import components
 
 SHINGLE = 5
 PERCENT = 80
-#: One in so many documents is searched for frequent shingles; how often these
-#: occur there; and how many, the most frequent ones, are sent to the executors.
-#: Results don't depend on them.
-SAMPLED = 10
-FREQUENT = 4
+#: A shingle is frequent if so many documents hold it.  So many of them, the most
+#: frequent ones, are sent to the executors.  Results don't depend on them.
+FREQUENT = 40
 MAX_FREQUENT = 1_000_000
+#: Shingles that a task counts at once, about.
+COUNTED = 4_000_000
 PARITIES = 2048
 #: Words whose hashes a worker remembers, and texts whose sets it holds at once.
 MAX_WORDS = 250_000
@@ -76,9 +76,11 @@ def band_starts(percent: int, most: int) -> list[int]:
     return starts
 
 
-def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT, least: int = 2,
+               bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of one set of hashes, and for those that are a single
     shingle how many of the set come before it in the order; 0 for others.
+    `frequent` holds the first `bits` bits of hashes, in order.
 
     For the set's band of sizes and the one below, k is the largest number of
     elements in which similar sets differ; the rest of the 1.5 k + 2 parts agree.
@@ -90,7 +92,8 @@ def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT,
     band = len(starts) - 2
     common = np.zeros(n, bool)
     if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)] == items
+        begin = items >> np.uint64(64 - bits)
+        common = frequent[np.minimum(np.searchsorted(frequent, begin), len(frequent) - 1)] == begin
     own = items[~common]
     high = own >> np.uint64(32)
     sums_of = own * np.uint64(0xD6E8FEB86659FD93) ^ own >> np.uint64(31)
@@ -130,18 +133,11 @@ def parities(items: np.ndarray) -> bytes:
     return np.packbits(np.bincount((items >> np.uint64(20)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1).tobytes()
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, SLICE at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, SLICE):
-            yield batch.slice(start, SLICE)
-
-
 def _set_rows(rows: DataFrame, size: int) -> DataFrame:
     """(id, fp, n, digest, odd) of every row: the size of its set, a 128-bit hash of it, and its parities."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Shingles(size)
-        for batch in _slices(batches):
+        for batch in slices(batches, SLICE):
             sets = [read(t.as_buffer().to_pybytes()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["fp"], pa.array(map(len, sets), pa.int64()),
@@ -151,18 +147,44 @@ def _set_rows(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, fp long, n long, digest binary, odd binary")
 
 
-def _frequent(rows: DataFrame, size: int) -> np.ndarray:
-    """Hashes of shingles that at least FREQUENT of the sampled documents hold."""
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = Shingles(size)
-        for batch in _slices(batches):
-            sets = [read(t.as_buffer().to_pybytes()).view(np.int64) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *sets]))], names=["shingle"])
+def _frequent(rows: DataFrame, size: int, shingles: int) -> tuple[np.ndarray, int]:
+    """The first bits of the hashes of all shingles that at least FREQUENT of the
+    rows hold, in order, and how many bits these are.
 
-    sample = rows.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(SAMPLED)) == 0)
-    counted = sample.mapInArrow(each, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
-    counted = counted.orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT)
-    return np.sort(np.array([r[0] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
+    `shingles` is about how many the rows hold together.  Hashes that begin alike
+    are counted by one task, which gets 32 further bits of each.
+    """
+    shared = max(0, shingles // COUNTED).bit_length()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, held, many = Shingles(size), [], 0
+
+        def dealt() -> pa.RecordBatch:
+            begin = np.sort(np.concatenate([np.zeros(0, np.uint64), *held]) >> np.uint64(32 - shared))
+            part = (begin >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            rest = [x.tobytes() for x in np.split(begin.astype("<u4"), first[1:])] if len(first) else []
+            return pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(rest, pa.binary())], names=["part", "rest"])
+
+        for batch in slices(batches, SLICE):
+            held += [read(t.as_buffer().to_pybytes()) for t in batch["text"]]
+            many += sum(map(len, held[-batch.num_rows:]))
+            if many > COUNTED // 4:
+                yield dealt()
+                held, many = [], 0
+        yield dealt()
+
+    def count(part: tuple[pa.Scalar, ...], found: pa.Table) -> pa.Table:
+        rest = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in found["rest"]]))
+        first = np.flatnonzero(np.concatenate([[True], rest[1:] != rest[:-1]]))
+        times = np.diff(np.append(first, len(rest)))
+        often = times >= FREQUENT
+        return pa.table({"shingle": rest[first[often]].astype(np.int64) + (part[0].as_py() << 32), "times": times[often].astype(np.int64)})
+
+    dealt_out = rows.select("text").mapInArrow(deal, "part long, rest binary")
+    counted = store(dealt_out.groupBy("part").applyInArrow(count, "shingle long, times long"), "frequent")
+    most = counted.orderBy(F.desc("times"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow()
+    return np.sort(most["shingle"].to_numpy().astype(np.uint64)), 32 + shared
 
 
 def _possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
@@ -241,12 +263,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
 
     gone = sized(copies.select("id", "fp"))
     unique = rows.where("id is not null").join(gone, same_row(rows, gone), "left_anti")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(unique, size))
+    held = measured.agg(F.sum("n")).first()[0] or 0
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(unique, size, held))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = Shingles(size)
-        for part in _slices(batches):
-            made, before = zip(*[signatures(read(t.as_buffer().to_pybytes()), frequent.value, percent) for t in part["text"]])
+        read, (often, bits) = Shingles(size), frequent.value
+        for part in slices(batches, SLICE):
+            made, before = zip(*[signatures(read(t.as_buffer().to_pybytes()), often, percent, bits=bits) for t in part["text"]])
             owner = pa.array(np.repeat(np.arange(len(made)), [len(m) for m in made]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(made).view(np.int64)), part["id"].take(owner), pa.array(np.concatenate(before).astype(np.int32))],
@@ -262,7 +285,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Shingles(size)  # 40 bits of each hash tell the shingles of two documents apart
-        for batch in _slices(batches):
+        for batch in slices(batches, SLICE):
             sets = [np.ascontiguousarray(read(t.as_buffer().to_pybytes()).view(np.uint8).reshape(-1, 8)[:, 2:7]).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], names=["id", "items"])
 
