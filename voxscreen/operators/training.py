@@ -36,6 +36,9 @@ from voxscreen.operators.pca import fit_pca
 from voxscreen.sources.models import model_exists
 
 SEED = 1
+#: Rows that one task of a boosted fit gets, at least.  Each task sends its sums for all
+#: nodes, components and bins through the shuffle at every level of every tree.
+BOOSTED_TASK_ROWS = 100_000
 FAMILIES = ("logistic", "forest", "boosted")
 
 
@@ -106,6 +109,15 @@ def classifier(c: Candidate, features_col: str = "components", label_col: str =
     raise ValueError(f"unknown model family {c.family!r}")
 
 
+def fit_classifier(estimator, rows: DataFrame):
+    """`estimator` fitted on `rows`; boosted trees get few partitions, which
+    leaves the trees as they are."""
+    if isinstance(estimator, GBTClassifier):
+        rows = rows.select(estimator.getLabelCol(), estimator.getFeaturesCol())
+        rows = rows.coalesce(-(-rows.count() // BOOSTED_TASK_ROWS) or 1)
+    return estimator.fit(rows)
+
+
 def binary_label(label: str = LABEL) -> "F.Column":
     """The class as a double `label` carrying two-valued nominal metadata, so
     every classifier sees two classes even on a one-class sample."""
@@ -285,7 +297,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], folds: int
         part = prepared[f]
         auc = None
         if part.n_fit > 0 and part.n_validate > 0:
-            model = classifier(c, "components").fit(_leading(part.fit_rows, c.pca_k, k_stage))
+            model = fit_classifier(classifier(c, "components"), _leading(part.fit_rows, c.pca_k, k_stage))
             auc = holdout_auc(model, _leading(part.val_rows, c.pca_k, k_stage))
         return FoldScore(c.candidate_id, f, part.n_fit, part.n_validate, auc)
 
