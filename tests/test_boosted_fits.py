@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from voxscreen.operators.training import Candidate, binary_label, cross_validate
+from voxscreen.operators.training import Candidate, binary_label, cross_validate, fit_chain
 
 
 @pytest.fixture()
@@ -35,3 +35,8 @@ BOOSTED = Candidate(1, "boosted", 2, max_iter=2, max_depth=2)
 def test_validation_fits_boosted_trees_on_few_partitions(rows, fitted_on):
     scores = cross_validate(rows, [BOOSTED], parallelism=1)
     assert [n for n, _ in fitted_on] == [1, 1, 1] and all(s.auc > 0.6 for s in scores)
+
+
+def test_chain_fits_boosted_trees_on_few_partitions(rows, fitted_on):
+    assert fit_chain(BOOSTED, rows).stages[-1].getNumTrees == 2
+    assert [n for n, _ in fitted_on] == [1]

@@ -161,7 +161,7 @@ def fit_chain(c: Candidate, rows: DataFrame, input_col: str = "features", seed:
     scaler = MinMaxScaler(inputCol=input_col, outputCol="scaled").fit(rows)
     scaled = scaler.transform(rows)
     pca = fit_pca(scaled, c.pca_k)
-    clf = classifier(c, "components", seed=seed).fit(pca.transform(scaled))
+    clf = fit_classifier(classifier(c, "components", seed=seed), pca.transform(scaled))
     return PipelineModel(stages=[scaler, pca, clf])
 
 
