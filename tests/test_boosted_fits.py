@@ -40,3 +40,8 @@ def test_validation_fits_boosted_trees_on_few_partitions(rows, fitted_on):
 def test_chain_fits_boosted_trees_on_few_partitions(rows, fitted_on):
     assert fit_chain(BOOSTED, rows).stages[-1].getNumTrees == 2
     assert [n for n, _ in fitted_on] == [1]
+
+
+def test_chain_stores_the_components(rows, fitted_on):
+    fit_chain(Candidate(1, "forest", 2, max_depth=2, num_trees=2), rows)
+    assert fitted_on == [(30, True)]

@@ -161,7 +161,11 @@ def fit_chain(c: Candidate, rows: DataFrame, input_col: str = "features", seed:
     scaler = MinMaxScaler(inputCol=input_col, outputCol="scaled").fit(rows)
     scaled = scaler.transform(rows)
     pca = fit_pca(scaled, c.pca_k)
-    clf = fit_classifier(classifier(c, "components", seed=seed), pca.transform(scaled))
+    reduced = pca.transform(scaled).select("label", "components").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clf = fit_classifier(classifier(c, "components", seed=seed), reduced)
+    finally:
+        reduced.unpersist()
     return PipelineModel(stages=[scaler, pca, clf])
 
 
