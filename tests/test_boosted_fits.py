@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from voxscreen.operators.training import Candidate, binary_label, cross_validate, fit_chain
+from voxscreen.operators.training import Candidate, binary_label, cross_validate, fit_chain, fit_on_all
 
 
 @pytest.fixture()
@@ -45,3 +45,9 @@ def test_chain_fits_boosted_trees_on_few_partitions(rows, fitted_on):
 def test_chain_stores_the_components(rows, fitted_on):
     fit_chain(Candidate(1, "forest", 2, max_depth=2, num_trees=2), rows)
     assert fitted_on == [(30, True)]
+
+
+def test_refit_fits_boosted_trees_on_few_partitions(rows, fitted_on):
+    fit_on_all(BOOSTED, rows)
+    fit_on_all(BOOSTED, rows, k_fit=3)
+    assert [n for n, _ in fitted_on] == [1, 1]

@@ -325,13 +325,13 @@ def refit(best: Candidate, full: Reduced, train: DataFrame, seed: int = SEED) ->
             return None
         k_have = full.reducer.stages[1].getK()
         if k_have == best.pca_k:
-            clf = classifier(best, "components", seed=seed).fit(full.fit_rows)
+            clf = fit_classifier(classifier(best, "components", seed=seed), full.fit_rows)
             return PipelineModel(stages=[*full.reducer.stages, clf])
         if k_have > best.pca_k:
             # The leading k of a larger decomposition are PCA(k)'s components.
             leading = VectorSlicer(inputCol="components", outputCol="leading", indices=list(range(best.pca_k)))
             rows = leading.transform(full.fit_rows)
-            clf = classifier(best, "leading", seed=seed).fit(rows)
+            clf = fit_classifier(classifier(best, "leading", seed=seed), rows)
             return PipelineModel(stages=[*full.reducer.stages, leading, clf])
         return fit_chain(best, train, seed=seed)
     finally:

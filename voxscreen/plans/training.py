@@ -41,6 +41,7 @@ from voxscreen.operators.training import (
     holdout_auc,
     mean_scores,
     fit_chain,
+    fit_classifier,
     fit_on_all,
     refit,
     run_concurrently,
@@ -278,8 +279,7 @@ def _tree_fit(spark: SparkSession, folder: str, estimator) -> tuple:
         n_train, n_test = _side_counts(data)
         if n_train == 0:
             return None, n_train, n_test, None
-        model = estimator.setFeaturesCol("features").setLabelCol("label").fit(
-            data.where(F.col("side") == "train"))
+        model = fit_classifier(estimator.setFeaturesCol("features").setLabelCol("label"), data.where(F.col("side") == "train"))
         auc = holdout_auc(model, data.where(F.col("side") == "test"))
     finally:
         data.unpersist()
