@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import store
+from .common import slices, store
 
 #: How the byte-level vocabulary cuts a text into parts that are encoded alone.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +30,9 @@ SPECIAL = {"<|endoftext|>": 50256}
 #: A space before other white space or the end belongs to no word.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 END_ID = 2
+#: Words whose ids a worker remembers, and texts whose ids it holds at once.
+MAX_WORDS = 250_000
+SLICE = 250
 CAPACITY = 1024
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 50_000
@@ -41,7 +44,7 @@ class TextIds:
     Words with their leading space are encoded alone, which gives the same ids
     as the whole text, so each word is encoded once and looked up afterwards.
     The words new in a list of texts are encoded in one call; their ids part
-    where a token starts with a space.  Holds up to about two million words.
+    where a token starts with a space.  Holds about MAX_WORDS words.
     """
 
     def __init__(self, ranks_file: str):
@@ -64,7 +67,7 @@ class TextIds:
             first, *words = text.split(" ")
             new = list(set(words).difference(self.words))
             if new:
-                if len(self.words) > 2_000_000:
+                if len(self.words) > MAX_WORDS:
                     self.words.clear()
                     new = list(set(words))
                 ids = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), "<u4")
@@ -88,7 +91,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = TextIds(ranks_file)
-        for batch in batches:
+        for batch in slices(batches, SLICE):
             rows = []
             for row, ids in enumerate(ids_of([t or "" for t in batch["text"].to_pylist()])):
                 ids += end
