@@ -227,6 +227,13 @@ def unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
     return store(placed.join(mixed.select("signature"), "signature", "left_semi"), "mixed")
 
 
+def closest(mixed: DataFrame, turn: int) -> DataFrame:
+    """(signature, b): for each signature the document `b.id` to compare with all
+    others.  Of changed copies, the one with the fewest shingles of its own is
+    the closest to the others; `turn` decides between equals."""
+    return mixed.groupBy("signature").agg(F.expr(f"min(struct(before, root, xxhash64(id, signature, {turn}) as dice, id))").alias("b"))
+
+
 def comparable(mixed: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in different components that share a signature
     and may be similar.
@@ -302,8 +309,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     roots = components(link(stars))
     mixed = unconnected(met, roots)
     for turn in range(2):  # others of the same component may be closer than the first two
-        pivot = mixed.groupBy("signature").agg(F.expr(f"min(struct(root, xxhash64(id, signature, {turn}) as dice, id))").alias("b"))
-        near = mixed.join(store(pivot, "pivot"), "signature").where("root != b.root").select("id", "b.id")
+        near = mixed.join(store(closest(mixed, turn), "pivot"), "signature").where("root != b.root").select("id", "b.id")
         near = near.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         roots = components(roots.union(link(near)))
         mixed = unconnected(mixed.drop("root"), roots)
