@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from voxscreen.llm import jaccard_join
-from voxscreen.llm.jaccard_join import FREQUENT, Shingles
+from voxscreen.llm.jaccard_join import FREQUENT, Members, Shingles
 
 
 def test_every_document_counts(spark):
@@ -16,3 +16,14 @@ def test_every_document_counts(spark):
     for shingles in (500, 20 * jaccard_join.COUNTED):  # counted by one task and by many
         found, bits = jaccard_join._frequent(rows, 5, shingles)
         assert found.tolist() == np.sort(Shingles()(often.encode()) >> np.uint64(64 - bits)).tolist()
+
+
+def test_members_of_a_table_are_told():
+    rng = np.random.default_rng(4)
+    held, others = (rng.integers(0, 2**64, n, np.uint64) for n in (3000, 2000))
+    others[:500] = held[:500] ^ np.uint64(1 << 32)  # these begin with the same 24 bits
+    for bits in (32, 35):
+        table = np.unique(held >> np.uint64(64 - bits))
+        items = np.sort(np.concatenate([held[:1000], others]))
+        assert Members(table, bits)(items).tolist() == np.isin(items >> np.uint64(64 - bits), table).tolist()
+    assert not Members(table[:0], 32)(items).any() and Members(table, 35)(items[:0]).tolist() == []

@@ -37,8 +37,7 @@ MAX_FREQUENT = 1_000_000
 #: Shingles that a task counts at once, about.
 COUNTED = 4_000_000
 PARITIES = 2048
-#: Words whose hashes a worker remembers, and texts whose sets it holds at once.
-MAX_WORDS = 250_000
+#: Texts whose sets a worker holds at once.
 SLICE = 250
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -48,24 +47,38 @@ class Shingles:
     """The set of word shingles of a text as sorted 64-bit hashes."""
 
     def __init__(self, size: int = SHINGLE):
-        self.size, self.hashes = size, {}
+        self.size = size
 
     def __call__(self, data: bytes) -> np.ndarray:
         words = data.translate(_LOWER).split()
-        if len(self.hashes) > MAX_WORDS:
-            self.hashes.clear()
-        known = self.hashes
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.size, len(words))
         if not width:
             return each
         mixed = np.full(len(each) - width + 1, width, np.uint64)
         for k in range(width):
-            mixed = (mixed ^ each[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= each[k : k + len(mixed)]
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
+        mixed.sort()
+        return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
+
+
+class Members:
+    """Tells which of some hashes are in a table that holds the first `bits`
+    bits of hashes, in order."""
+
+    def __init__(self, table: np.ndarray, bits: int):
+        self.table, self.bits = table, bits
+        self.begun = np.zeros(1 << 24, bool)  # most hashes are ruled out by their first 24 bits
+        self.begun[(table >> np.uint64(bits - 24)).astype(np.int64)] = True
+
+    def __call__(self, items: np.ndarray) -> np.ndarray:
+        found = self.begun[(items >> np.uint64(40)).astype(np.int64)]
+        at = np.flatnonzero(found)
+        begin = items[at] >> np.uint64(64 - self.bits)
+        found[at] = self.table[np.minimum(np.searchsorted(self.table, begin), len(self.table) - 1)] == begin if len(at) else False
+        return found
 
 
 def band_starts(percent: int, most: int) -> list[int]:
@@ -76,11 +89,10 @@ def band_starts(percent: int, most: int) -> list[int]:
     return starts
 
 
-def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT, least: int = 2,
-               bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def signatures(items: np.ndarray, common: np.ndarray, percent: int = PERCENT, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of one set of hashes, and for those that are a single
     shingle how many of the set come before it in the order; 0 for others.
-    `frequent` holds the first `bits` bits of hashes, in order.
+    `common` tells which of the hashes are frequent ones.
 
     For the set's band of sizes and the one below, k is the largest number of
     elements in which similar sets differ; the rest of the 1.5 k + 2 parts agree.
@@ -90,10 +102,6 @@ def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT,
         return items, items
     starts = band_starts(percent, n)
     band = len(starts) - 2
-    common = np.zeros(n, bool)
-    if len(frequent):
-        begin = items >> np.uint64(64 - bits)
-        common = frequent[np.minimum(np.searchsorted(frequent, begin), len(frequent) - 1)] == begin
     own = items[~common]
     high = own >> np.uint64(32)
     sums_of = own * np.uint64(0xD6E8FEB86659FD93) ^ own >> np.uint64(31)
@@ -118,8 +126,7 @@ def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT,
         ranked = np.concatenate([own, items[common]])[: n - -(-n * percent // 100) + 1]
         out.append(_mix(ranked + np.uint64(1)))
         before = np.append(before, np.arange(len(ranked), dtype=np.uint64))
-    made, first = np.unique(np.concatenate(out), return_index=True)
-    return made, before[first]
+    return np.concatenate(out), before
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -274,9 +281,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(unique, size, held))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, (often, bits) = Shingles(size), frequent.value
+        read, often = Shingles(size), Members(*frequent.value)
         for part in slices(batches, SLICE):
-            made, before = zip(*[signatures(read(t.as_buffer().to_pybytes()), often, percent, bits=bits) for t in part["text"]])
+            sets = [read(t.as_buffer().to_pybytes()) for t in part["text"]]
+            made, before = zip(*[signatures(s, often(s), percent) for s in sets])
             owner = pa.array(np.repeat(np.arange(len(made)), [len(m) for m in made]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(made).view(np.int64)), part["id"].take(owner), pa.array(np.concatenate(before).astype(np.int32))],
