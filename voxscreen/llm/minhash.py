@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import sized, store, texts
+from .common import sized, slices, store, texts
 from .graph import components
 from .jaccard_join import comparable, unconnected
 
@@ -33,6 +33,10 @@ WORD_ROWS, WORD_BANDS = 2, 7
 #: So many of the most frequent shingles are sent to the executors with their
 #: counts.  Results don't depend on it.
 MAX_FREQUENT = 1_000_000
+#: Shingles that are hashed at once.
+CACHED = 131_072
+#: Band hashes that a task sorts at once, about.
+SORTED = 250_000
 
 Shingler = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 Cutter = Callable[[bytes], list[tuple[int, bytes]]]
@@ -78,18 +82,64 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def band_hashes(values: np.ndarray, sizes: np.ndarray, rows: int = ROWS, bands: int = BANDS) -> np.ndarray:
     """One row of band hashes for each line; every line has a shingle."""
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    ends = np.cumsum(sizes)
     narrow = values.astype(np.uint32)
     odd = np.random.default_rng(1).integers(0, 2**31, (bands, rows, 2), np.uint32) * np.uint32(2) + np.uint32(1)
+    least = np.empty((bands, rows, len(sizes)), np.uint32)
+    first = 0
+    while first < len(sizes):  # so few lines at a time that their shingles stay in the processor's cache
+        begin = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + CACHED, "right")))
+        part, starts = narrow[begin : ends[last - 1]], ends[first:last] - sizes[first:last] - begin
+        mixed = np.empty_like(part)
+        for band in range(bands):
+            for row, (seed, factor) in enumerate(odd[band]):
+                np.bitwise_xor(part, seed, out=mixed)
+                np.multiply(mixed, factor, out=mixed)
+                np.minimum.reduceat(mixed, starts, out=least[band, row, first:last])
+        first = last
     out = np.empty((len(sizes), bands), np.uint64)
     for band in range(bands):
         made = np.full(len(sizes), band + 1, np.uint64)
-        for seed, factor in odd[band]:
-            made = _mix(made ^ np.minimum.reduceat((narrow ^ seed) * factor, starts))
+        for row in least[band]:
+            made = _mix(made ^ row)
         out[:, band] = made
     return out.view(np.int64)
 
 
+def deal_bands(bands: np.ndarray, units: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Band hashes and their lines, dealt to 2**bits parts: (part, ends, inner).
+
+    Of the lines that share a band here, two go to the band's part (`ends`),
+    which is enough to tell there that the band is shared.  The others are known
+    to share it and are dealt by line (`inner`), so no part gets all lines of a
+    very common band.
+    """
+    order = np.argsort(bands)
+    bands, units = bands[order], units[order]
+    new = np.concatenate([[True], bands[1:] != bands[:-1], [True]])[: len(bands) + 1]
+    end = new[:-1] | new[1:]
+    rows = np.stack([bands, units], axis=1)
+    sides = []
+    for chosen, key in ((end, bands), (~end, _mix(units.view(np.uint64)).view(np.int64))):
+        part = (key[chosen].view(np.uint64) >> np.uint64(32)).astype(np.int64) >> (32 - bits)
+        by_part = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[by_part], np.arange(1, 1 << bits))
+        sides.append([x.tobytes() for x in np.split(rows[chosen][by_part], cuts)])
+    return pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int64()), *[pa.array(x, pa.binary()) for x in sides]], names=["part", "ends", "inner"])
+
+
+def shared_bands(dealt: pa.Table) -> pa.Table:
+    """(band, unit) of one part for the bands of more than one line."""
+    ends, inner = (np.frombuffer(b"".join(dealt[c].to_pylist()), np.int64).reshape(-1, 2) for c in ("ends", "inner"))
+    ends = ends[np.lexsort((ends[:, 1], ends[:, 0]))]
+    first = np.flatnonzero(np.concatenate([[True], ends[1:, 0] != ends[:-1, 0]])) if len(ends) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(first, len(ends)))
+    several = ends[first, 1] != ends[first + sizes - 1, 1]
+    found = np.concatenate([ends[np.repeat(several, sizes)], inner])
+    return pa.table({"band": found[:, 0], "unit": found[:, 1]})
+
+
 def _distinct(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The distinct hashes of each line in order, the line's number in the first
     12 bits; for up to 4096 lines."""
@@ -216,12 +266,17 @@ def near_duplicate_pieces(sources: list[tuple[DataFrame, Cutter]], shingles: Shi
 
     def sign(cut: Cutter, table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                if new := distinct_lines(cut, table, whole.slice(start, 500), seen):
-                    hashes = band_hashes(*shingles(list(new.values())), *bands) ^ np.int64(table)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel()), pa.array(np.repeat(np.fromiter(new, np.int64), hashes.shape[1]))],
-                                                     names=["band", "unit"])
+        held, many = [], 0
+        for batch in slices(batches, 500):
+            if new := distinct_lines(cut, table, batch, seen):
+                hashes = band_hashes(*shingles(list(new.values())), *bands) ^ np.int64(table)
+                held.append((hashes.ravel(), np.repeat(np.fromiter(new, np.int64), hashes.shape[1])))
+                many += hashes.size
+            if many > 4 * SORTED:
+                yield deal_bands(*map(np.concatenate, zip(*held)), bits)
+                held, many = [], 0
+        if held:
+            yield deal_bands(*map(np.concatenate, zip(*held)), bits)
 
     def spell(cut: Cutter, table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -245,10 +300,10 @@ def near_duplicate_pieces(sources: list[tuple[DataFrame, Cutter]], shingles: Shi
                 yield batch.filter(pa.array(keep)).select(["a", "b"])
 
     places = store(gather(["id", "fp", "text"], locate, f"id {kind}, fp long, line int, n_bytes int, unit long"), "places")
-    signed = store(gather(["text"], sign, "band long, unit long"), "signed")
     # most bands hold one line only, so these go before anything else is worked out
-    shared = store(signed.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).where("low < high").select("band"), "shared")
-    met = store(signed.join(sized(shared), "band"), "met")
+    bits = (places.count() * bands[1] // SORTED).bit_length()
+    dealt = gather(["text"], sign, "part long, ends binary, inner binary")
+    met = store(dealt.groupBy("part").applyInArrow(shared_bands, "band long, unit long"), "met")
     dice = [F.expr(f"min_by(unit, xxhash64(unit, {k}))") for k in range(2)]
     pivots = sized(store(met.groupBy("band").agg(F.array(F.min("unit"), F.max("unit"), *dice).alias("pivots"), F.count("*").alias("n")), "pivots"), 500_000)
     wanted = sized(store(met.select("unit").distinct(), "wanted"))
