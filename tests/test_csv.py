@@ -58,6 +58,32 @@ def test_landing_quotes_and_unparsable_cells(spark, scratch_dir):
     assert rejected.count() == 0
 
 
+def test_landing_reads_staged_text_once(spark, scratch_dir):
+    for i in range(4):
+        _write(scratch_dir, f"{i}.csv", "g,x\n1,2\n" if i % 2 else "x,g\n2,1\n\n2,1\n")
+    lines, _ = csvs.read_landing(spark, scratch_dir, ["g", "x"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("value:string") == 1 and "hashpartitioning" not in plan
+    # a blank line is a line without values
+    assert sorted(tuple(r)[1:] for r in lines.collect() if r["file_name"] == "0.csv") == [(1, 1.0, 2.0), (2, None, None), (3, 1.0, 2.0)]
+
+
+def test_landing_of_split_and_of_no_files(spark, scratch_dir):
+    lines, rejected = csvs.read_landing(spark, scratch_dir, ["n"])
+    assert lines.count() == rejected.count() == 0
+    for name, header in (("a", "n,pad"), ("b", "pad,n"), ("c", "pad,m")):
+        body = (f"{i},{'x' * 50}" if name == "a" else f"{'x' * 50},{i}" for i in range(1, 1001))
+        _write(scratch_dir, f"{name}.csv", "\n".join([header, *body]) + "\n")
+    _write(scratch_dir, "empty.csv", "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines, rejected = csvs.read_landing(spark, scratch_dir, ["n"])
+        assert sorted(map(tuple, lines.collect())) == [(f, i, float(i)) for f in ("a.csv", "b.csv") for i in range(1, 1001)]
+        assert [tuple(r) for r in rejected.collect()] == [("c.csv", "n")]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_line_numbers_across_splits(spark, scratch_dir):
     body = "".join(f"{i},{'x' * 50}\n" for i in range(1, 5001))
     _write(scratch_dir, "big.csv", "n,pad\n" + body)

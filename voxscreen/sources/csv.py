@@ -8,9 +8,10 @@ missing measurement).  Binding by position would silently swap values, so
 1. All '.csv' files are read once as text.  Each line gets its file, its
    split start and a row id taken right at the scan, and lines are numbered
    within their file from those (`number_lines`), with no per-file window
-   over the lines themselves.  The numbered lines are staged as Parquet.
+   over the lines themselves.  The numbered lines are staged as Parquet,
+   each with its file's layout.
 2. Line 0 of each file is its header.  Distinct headers (layouts; few) come
-   to the driver; the file-to-layout map stays distributed.
+   to the driver.
 3. Every line is split into its fields by Spark's CSV parser (`from_csv`)
    once, and each required column is taken from its position in the line's
    layout, so all layouts are parsed in one pass.  Files missing a required
@@ -70,8 +71,8 @@ def describe_types(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every line of matching files with file_path, file_name and its line
-    number in the file (0 for the header line)."""
+    """Every line of matching files with file_path, file_name, its line number
+    in the file (0 for the header line) and the file's layout."""
     text = (spark.read.option("pathGlobFilter", pattern).text(folder)
             .select("value",
                     F.col("_metadata.file_path").alias("file_path"),
@@ -82,20 +83,24 @@ def scan_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
 
 
 def number_lines(df: DataFrame) -> DataFrame:
-    """Add `line_no`, each line's 0-based position in its file.
+    """Add `line_no`, each line's 0-based position in its file, and `layout`,
+    the hash of its file's header line.
 
     Row ids are consecutive within a file split, so a line's number is the
     number of lines in earlier splits of its file plus its offset in its own
     split.  The window runs over one row per split, never over lines.
     """
     splits = df.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
-                                                   F.min("_row_id").alias("_first"))
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+                                                   F.min("_row_id").alias("_first"),
+                                                   F.min_by(F.xxhash64("value"), "_row_id").alias("_hash"))
+    in_order = Window.partitionBy("file_path").orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                            F.first("_hash").over(in_order).alias("layout"))
     numbered = df.join(offsets, ["file_path", "_block"])
     return numbered.select(*[c for c in df.columns if not c.startswith("_")],
-                           (F.col("_offset") + F.col("_row_id") - F.col("_first")).alias("line_no"))
+                           (F.col("_offset") + F.col("_row_id") - F.col("_first")).alias("line_no"), "layout")
 
 
 def header_names(header: str, sep: str = ",") -> list[str]:
@@ -165,28 +170,27 @@ def read_landing(spark: SparkSession, folder: str, required: Sequence[str], sep:
         staging = f"{workspace.new_run_dir(spark, 'landing_lines')}/lines"
     write_parquet(scan_lines(spark, folder), staging)
     lines = spark.read.parquet(staging)
-    headers = file_headers(lines).withColumn("_layout", F.xxhash64("header"))
-    layouts = headers.groupBy("_layout").agg(F.first("header").alias("header")).collect()
+    headers = file_headers(lines).withColumn("layout", F.xxhash64("header"))
+    layouts = headers.groupBy("layout").agg(F.first("header").alias("header")).collect()
     accepted, rejected = [], []
     for layout in layouts:
         names = header_names(layout["header"], sep)
         absent = [r for r in required if r not in names]
         if absent:
-            rejected.append((layout["_layout"], ",".join(absent)))
+            rejected.append((layout["layout"], ",".join(absent)))
         else:
-            accepted.append((layout["_layout"], [names.index(r) for r in required], len(names)))
+            accepted.append((layout["layout"], [names.index(r) for r in required], len(names)))
     out_schema = ", ".join(["file_name string", "row_no int"] + [f"`{c}` {value_type}" for c in required])
     if accepted:
         width = max(w for _, _, w in accepted)
         positions = spark.createDataFrame([(lid, pos) for lid, pos, _ in accepted],
-                                          "_layout bigint, _positions array<int>")
+                                          "layout bigint, _positions array<int>")
         # Parse each line once into a struct of strings, turn it into an
         # array once, then index it; the parse is referenced many times, so
         # Spark keeps it in its own projection instead of repeating it.
         fields = F.from_csv("value", ", ".join(f"_f{i} string" for i in range(width)), {"sep": sep})
         parsed = (lines.where(F.col("line_no") > 0)
-                  .join(headers.select("file_path", "_layout"), "file_path")
-                  .join(positions, "_layout")
+                  .join(F.broadcast(positions), "layout")
                   .select("file_name", F.col("line_no").cast("int").alias("row_no"), "_positions",
                           fields.alias("_r")))
         cells = parsed.select("file_name", "row_no", "_positions",
@@ -196,7 +200,7 @@ def read_landing(spark: SparkSession, folder: str, required: Sequence[str], sep:
                              for i, c in enumerate(required)])
     else:
         out = spark.createDataFrame([], out_schema)
-    bad = spark.createDataFrame(rejected or [(0, "")], "_layout bigint, missing_columns string")
-    rejected_files = headers.join(bad.where(F.col("missing_columns") != ""), "_layout") \
+    bad = spark.createDataFrame(rejected or [(0, "")], "layout bigint, missing_columns string")
+    rejected_files = headers.join(bad.where(F.col("missing_columns") != ""), "layout") \
                             .select("file_name", "missing_columns")
     return out, rejected_files
