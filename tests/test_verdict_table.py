@@ -51,3 +51,13 @@ def test_lines_of_a_hot_upload_are_spread(spark, shuffled):
     sizes = [r["count"] for r in joined.where("upload_id = 1").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and joined.count() == 3000
     assert len(sizes) == 8 and max(sizes) < 1000
+
+
+def test_few_files_are_written_for_each_bucket(spark, scratch_dir, shuffled):
+    table = f"{scratch_dir}/table"
+    rows = [(k, k % 7, 1) for k in range(500)] + [(None, 3, 1), (None, None, 1), (4, None, 1)]
+    for batch in range(2):
+        upsert(spark.createDataFrame(rows, SCHEMA), table, batch, "upload_id", MERGE, buckets=8)
+        assert len(spark.read.parquet(f"{table}/rows/{batch}").inputFiles()) == 8
+    got = {r["upload_id"]: (r["first"], r["n"]) for r in read_current(spark, table, SCHEMA).collect()}
+    assert got == {k: (k % 7, 2) for k in range(500)} | {None: (3, 4), 4: (4, 4)}

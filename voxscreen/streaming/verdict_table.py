@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Buckets of a new table.  A batch that touches all keys rewrites all of them.
 BUCKETS = 64
+#: Of so many tasks, one writes into a given bucket. More would leave fewer files, but less even tasks.
+TASKS_PER_FILE = 8
 
 
 def _current(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
@@ -53,8 +55,12 @@ def upsert(updates: DataFrame, table: str, batch_id: int, key: str, merge: list[
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     known = _current(spark, table, batch_id)
     stored = _read(spark, table, {b: known[b] for b in touched if b in known}, updates.schema)
-    merged = stored.unionByName(new.drop("bucket")).groupBy(key).agg(*map(F.expr, merge))
-    (merged.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    # By now a key has two rows at most. They are dealt by bucket, as every task writes a file for each bucket it has rows of.
+    shares = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // TASKS_PER_FILE)
+    rows = (stored.unionByName(new.drop("bucket"))
+            .withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+            .withColumn("_share", F.pmod(F.hash(key), F.lit(shares))))
+    (rows.repartition("bucket", "_share").groupBy("bucket", "_share", key).agg(*map(F.expr, merge)).drop("_share")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/rows/{batch_id}"))
     notes = list((known | dict.fromkeys(touched, batch_id)).items())
     spark.createDataFrame(notes, "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(f"{table}/current/noted={batch_id}")
